@@ -153,3 +153,27 @@ def distinct_counts(df: DataFrame, keys: list[str], columns: list[str]) -> DataF
             cols.append(F.count_distinct(F.col(c)).alias(c))
     wide = df.groupBy(*keys).agg(*cols)
     return wide.unpivot(keys, columns, "feature", "n_distinct")
+
+
+def training_fills(rows: DataFrame, numeric: list[str], text: list[str]) -> tuple[dict, dict]:
+    """Fill values learned from labelled rows: exact medians and modes (a few values per column)."""
+    med = {r.column_name: r.fill_value for r in median_fills(rows, numeric).collect()} if numeric else {}
+    mode = {r.column_name: r.fill_value for r in mode_fills(rows, text).collect()} if text else {}
+    return med, mode
+
+
+def clean_training_rows(raw: DataFrame, numeric: list[str] = schemas.NUMERIC_FEATURES,
+                        text: list[str] = schemas.TEXT_FEATURES, keep: list[str] | None = None,
+                        status_col: str = schemas.LABEL_COLUMN) -> tuple[DataFrame, dict, dict]:
+    """Labelled rows with the label as 0/1 in ``status_col``, identifiers dropped and features filled.
+
+    Numeric features become double and take their exact median; text features take their
+    mode. Columns in ``keep`` (for example row identifiers) are carried along unchanged.
+    """
+    keep = keep or []
+    rows = labelled(raw, status_col, "_label")
+    med, mode = training_fills(rows, numeric, text)
+    filled = apply_fills(rows, med, mode)
+    features = [c for c in raw.columns if c in set(numeric) | set(text)]
+    out = filled.select(*keep, F.col("_label").alias(status_col), *[F.col(c) for c in features])
+    return out, med, mode

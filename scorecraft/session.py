@@ -91,6 +91,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is an existing folder."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty if it does not exist)."""
     jvm = spark.sparkContext._jvm
@@ -103,5 +111,5 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
 
 __all__ = [
     "build_session", "shared_dir", "stage_path", "fresh_path", "ensure_checkpoint_dir",
-    "local_path", "path_exists", "list_dir",
+    "local_path", "path_exists", "is_dir", "list_dir",
 ]
