@@ -15,18 +15,29 @@ from pyspark.sql import functions as F
 DEFAULT_RANGES = 64
 
 
+# Up to this many rows in total, one window per group is safe: no task can get more.
+SINGLE_WINDOW_MAX_ROWS = 1_000_000
+
+
 def running_totals(df: DataFrame, keys: list[str], order_col: str, value_cols: list[str],
                    descending: bool = False, ranges: int = DEFAULT_RANGES,
-                   prefix: str = "cum_") -> DataFrame:
+                   prefix: str = "cum_", small: bool | None = False) -> DataFrame:
     """Add ``cum_<v>``: the sum of ``v`` over rows of the same key group at or before this row.
 
     Rows must be unique per ``keys + [order_col]`` (aggregate first). ``order_col`` must be
-    numeric; ``descending`` accumulates from the largest value down.
+    numeric; ``descending`` accumulates from the largest value down. ``small=None`` counts
+    ``df`` (pass a persisted frame) and uses one window per group when it has at most
+    ``SINGLE_WINDOW_MAX_ROWS`` rows; ``small=False`` always splits groups into ranges.
     """
     o = F.col(order_col).cast("double")
     x = df.withColumn("_ord", -o if descending else o)
     if not keys:
         x, keys = x.withColumn("_all", F.lit(0)), ["_all"]
+    if small is None:
+        small = df.count() <= SINGLE_WINDOW_MAX_ROWS
+    if small:
+        upto = Window.partitionBy(*keys).orderBy("_ord").rowsBetween(Window.unboundedPreceding, 0)
+        return x.select(*[c for c in df.columns], *[F.sum(v).over(upto).alias(prefix + v) for v in value_cols])
     fractions = [i / ranges for i in range(1, ranges)]
     # groups × (ranges - 1) doubles: bounded by the number of groups, not by rows.
     bounds = x.groupBy(*keys).agg(F.percentile_approx("_ord", fractions, 1000).alias("_bounds"))

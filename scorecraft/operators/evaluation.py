@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from scorecraft.functions.metrics import f_beta, metric_columns
 from scorecraft.operators.cumulative import running_totals
+from scorecraft.session import materialize
 
 GRID_FIRST, GRID_LAST = 10, 89      # cutoffs k / 100 for k = 10..89
 GRID_SIZE = GRID_LAST - GRID_FIRST + 1
@@ -34,8 +35,9 @@ def class_totals(df: DataFrame, keys: list[str], label: str = "label") -> DataFr
 
 
 def score_histogram(df: DataFrame, keys: list[str], score: str = "lr_proba", label: str = "label") -> DataFrame:
-    return df.groupBy(*keys, score).agg(F.count_if(F.col(label) == 1).alias("pos"),
-                                        F.count_if(F.col(label) == 0).alias("neg"))
+    """(keys, score) -> pos, neg, materialized: at most one row per distinct score and group."""
+    return materialize(df.groupBy(*keys, score).agg(F.count_if(F.col(label) == 1).alias("pos"),
+                                                    F.count_if(F.col(label) == 0).alias("neg")))
 
 
 def _with_descending_cums(hist: DataFrame, keys: list[str], score: str) -> DataFrame:
@@ -46,23 +48,23 @@ def _with_descending_cums(hist: DataFrame, keys: list[str], score: str) -> DataF
 def roc_points(df: DataFrame, keys: list[str], score: str = "lr_proba", label: str = "label") -> DataFrame:
     """One row per distinct score (fpr, tpr at ``score >= s``) plus the origin; all points kept."""
     hist = score_histogram(df, keys, score, label)
-    totals = hist.groupBy(*keys).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")) \
-        .where((F.col("P") > 0) & (F.col("N") > 0))
+    totals = hist.groupBy(*keys).agg(F.sum("pos").alias("_tot_p"), F.sum("neg").alias("_tot_n")) \
+        .where((F.col("_tot_p") > 0) & (F.col("_tot_n") > 0))
     cums = _with_descending_cums(hist, keys, score).join(totals, keys)
     points = cums.select(*keys, F.col(score).cast("double").alias("threshold"),
-                         (F.col("cum_neg") / F.col("N")).alias("fpr"), (F.col("cum_pos") / F.col("P")).alias("tpr"))
+                         (F.col("cum_neg") / F.col("_tot_n")).alias("fpr"),
+                         (F.col("cum_pos") / F.col("_tot_p")).alias("tpr"))
     origin = totals.select(*keys, F.lit(None).cast("double").alias("threshold"),
                            F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
     return origin.unionByName(points)
 
 
-def roc_auc(df: DataFrame, keys: list[str], score: str = "lr_proba", label: str = "label") -> DataFrame:
-    """Exact AUC per group: P(pos scores above neg) + ½ P(tie); null when a class is absent.
+def auc_from_histogram(hist: DataFrame, keys: list[str], score: str = "lr_proba") -> DataFrame:
+    """Exact AUC per group from a (keys, score) -> pos, neg histogram.
 
     The numerator sum(neg · (2 · pos_above + pos)) is kept in decimal so it is exact and
-    cannot overflow; only the final division is floating point.
+    cannot overflow; only the final division is floating point. Null when a class is absent.
     """
-    hist = score_histogram(df, keys, score, label)
     cums = _with_descending_cums(hist, keys, score)
     dec = "decimal(38,0)"
     above = (F.col("cum_pos") - F.col("pos")).cast(dec)
@@ -75,6 +77,11 @@ def roc_auc(df: DataFrame, keys: list[str], score: str = "lr_proba", label: str
                       F.col("n_neg").cast("bigint").alias("n_neg"), auc.alias("auc"))
 
 
+def roc_auc(df: DataFrame, keys: list[str], score: str = "lr_proba", label: str = "label") -> DataFrame:
+    """Exact AUC per group: P(pos scores above neg) + ½ P(tie); null when a class is absent."""
+    return auc_from_histogram(score_histogram(df, keys, score, label), keys, score)
+
+
 def approx_roc_auc(df: DataFrame, keys: list[str], score: str = "lr_proba", label: str = "label",
                    buckets: int = 100_000) -> DataFrame:
     """AUC from scores rounded down onto a fixed grid of ``buckets`` cells in [0, 1].
@@ -94,25 +101,31 @@ def grid_index(score):
     return F.least(F.greatest(k - (GRID_FIRST - 1), F.lit(0)), F.lit(GRID_SIZE))
 
 
-def threshold_sweep(df: DataFrame, keys: list[str], score: str = "lr_proba", label: str = "label") -> DataFrame:
+def sweep_from_histogram(hist: DataFrame, keys: list[str], score: str = "lr_proba") -> DataFrame:
     """tp, fp, fn, tn, f1, f2 per group at each cutoff k/100, k = 10..89 (80 rows per group)."""
-    cells = df.groupBy(*keys, grid_index(F.col(score)).alias("b")).agg(
-        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
-    totals = cells.groupBy(*keys).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    grid = totals.select(*keys, "P", "N", F.explode(F.sequence(F.lit(0), F.lit(GRID_SIZE))).alias("b"))
+    cells = hist.groupBy(*keys, grid_index(F.col(score)).alias("b")).agg(
+        F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    totals = cells.groupBy(*keys).agg(F.sum("pos").alias("_tot_p"), F.sum("neg").alias("_tot_n"))
+    grid = totals.select(*keys, "_tot_p", "_tot_n", F.explode(F.sequence(F.lit(0), F.lit(GRID_SIZE))).alias("b"))
     full = grid.join(cells, keys + ["b"], "left").fillna(0, ["pos", "neg"])
     # At most GRID_SIZE + 1 rows per group: a bounded window.
     at_or_above = Window.partitionBy(*keys).orderBy(F.col("b").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    full = full.select(*keys, "b", "P", "N", F.sum("pos").over(at_or_above).alias("tp"),
+    full = full.select(*keys, "b", "_tot_p", "_tot_n", F.sum("pos").over(at_or_above).alias("tp"),
                        F.sum("neg").over(at_or_above).alias("fp"))
     out = full.where(F.col("b") >= 1).select(
         *keys, ((F.col("b") + (GRID_FIRST - 1)).cast("double") / 100).alias("threshold"),
         F.col("tp").cast("bigint").alias("tp"), F.col("fp").cast("bigint").alias("fp"),
-        (F.col("P") - F.col("tp")).cast("bigint").alias("fn"), (F.col("N") - F.col("fp")).cast("bigint").alias("tn"))
+        (F.col("_tot_p") - F.col("tp")).cast("bigint").alias("fn"),
+        (F.col("_tot_n") - F.col("fp")).cast("bigint").alias("tn"))
     return out.withColumns({"f1": f_beta(F.col("tp"), F.col("fp"), F.col("fn"), 1.0),
                             "f2": f_beta(F.col("tp"), F.col("fp"), F.col("fn"), 2.0)})
 
 
+def threshold_sweep(df: DataFrame, keys: list[str], score: str = "lr_proba", label: str = "label") -> DataFrame:
+    """tp, fp, fn, tn, f1, f2 per group at each cutoff k/100, k = 10..89 (80 rows per group)."""
+    return sweep_from_histogram(score_histogram(df, keys, score, label), keys, score)
+
+
 def best_thresholds(sweep: DataFrame, keys: list[str]) -> DataFrame:
     """Per group, the cutoff with the greatest f1 and the one with the greatest f2 (lowest wins ties)."""
     long = sweep.select(*keys, "threshold", F.lit("best_f1").alias("threshold_type"), F.col("f1").alias("score")) \
@@ -124,15 +137,19 @@ def best_thresholds(sweep: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def evaluation_table(scored: DataFrame, keys: list[str], score: str = "lr_proba", label: str = "label") -> DataFrame:
-    """Per group: rows for 'default' (0.5), 'best_f1' and 'best_f2' with AUC, metrics and counts."""
-    sweep = threshold_sweep(scored, keys, score, label)
+    """Per group: rows for 'default' (0.5), 'best_f1' and 'best_f2' with AUC, metrics and counts.
+
+    Sweep and AUC both derive from one score histogram; Spark reuses its exchange.
+    """
+    hist = score_histogram(scored, keys, score, label)
+    sweep = sweep_from_histogram(hist, keys, score)
     best = best_thresholds(sweep, keys).select(*keys, "threshold_type", "threshold")
-    default = sweep.select(*keys).distinct().select(*keys, F.lit("default").alias("threshold_type"),
-                                                    F.lit(0.5).alias("threshold"))
+    default = sweep.where(F.col("threshold") == 0.5).select(*keys, F.lit("default").alias("threshold_type"),
+                                                            F.col("threshold"))
     chosen = default.unionByName(best)
     rows = chosen.join(sweep.drop("f1", "f2"), keys + ["threshold"])
     rows = rows.withColumns(metric_columns())
-    auc = roc_auc(scored, keys, score, label).select(*keys, "auc")
+    auc = auc_from_histogram(hist, keys, score).select(*keys, "auc")
     return rows.join(auc, keys, "left").select(
         *keys, "threshold_type", "threshold", "auc", "accuracy", "precision", "recall", "f1", "f2",
         "tp", "tn", "fp", "fn")

@@ -78,6 +78,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         shared_dir(spark)
 
 
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and read it back (cuts lineage).
+
+    Used for small intermediate results that several branches of a plan read, so that the
+    expensive work before them runs and compiles once; it also survives executor loss.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so local-only helpers (tests) can use ``os`` functions."""
     return path[5:] if path.startswith("file:") else path
@@ -110,6 +120,6 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
 
 
 __all__ = [
-    "build_session", "shared_dir", "stage_path", "fresh_path", "ensure_checkpoint_dir",
+    "build_session", "materialize", "shared_dir", "stage_path", "fresh_path", "ensure_checkpoint_dir",
     "local_path", "path_exists", "is_dir", "list_dir",
 ]
