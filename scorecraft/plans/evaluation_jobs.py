@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scorecraft.functions.metrics import auc_grade as grade_of, metric_columns
 from scorecraft.operators import evaluation as ev
 from scorecraft.plans import common
+from scorecraft.plans.model_scoring import SCORED_ENROLMENTS
 from scorecraft.session import stage_path
 
 
@@ -108,3 +109,67 @@ def auc_by_load_month(spark: SparkSession, data_dir: str) -> DataFrame:
                                                       F.avg("label").cast("double").alias("positive_rate"))
     auc = ev.roc_auc(rows, ["load_month", "segment"]).select("load_month", "segment", "auc")
     return stats.join(auc, ["load_month", "segment"], "left").select("load_month", "segment", "n", "positive_rate", "auc")
+
+
+# -- reference SQL (DuckDB) --------------------------------------------------------------------
+
+_LAB = SCORED_ENROLMENTS + """,
+lab AS (SELECT * FROM (SELECT segment, lr_proba, best_f1,
+                              CASE WHEN service_status = 'Complete' THEN 1 WHEN service_status = 'Quit' THEN 0 END
+                              AS label FROM rows) WHERE label IS NOT NULL)"""
+
+CONFUSION_MATRIX_SQL = "WITH RECURSIVE " + _LAB + """
+SELECT segment, any_value(best_f1) AS threshold,
+       count(*) FILTER (WHERE lr_proba >= best_f1 AND label = 1) AS tp,
+       count(*) FILTER (WHERE lr_proba >= best_f1 AND label = 0) AS fp,
+       count(*) FILTER (WHERE NOT lr_proba >= best_f1 AND label = 1) AS fn,
+       count(*) FILTER (WHERE NOT lr_proba >= best_f1 AND label = 0) AS tn
+FROM lab GROUP BY segment"""
+
+THRESHOLD_METRICS_SQL = "WITH RECURSIVE " + _LAB + """,
+c AS (SELECT segment, count(*) FILTER (WHERE lr_proba >= 0.5 AND label = 1) AS tp,
+             count(*) FILTER (WHERE lr_proba >= 0.5 AND label = 0) AS fp,
+             count(*) FILTER (WHERE NOT lr_proba >= 0.5 AND label = 1) AS fn,
+             count(*) FILTER (WHERE NOT lr_proba >= 0.5 AND label = 0) AS tn FROM lab GROUP BY segment)
+SELECT segment,
+       CASE WHEN tp + tn + fp + fn > 0 THEN (tp + tn) / (tp + tn + fp + fn) ELSE 0 END AS accuracy,
+       CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END AS precision,
+       CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END AS recall,
+       CASE WHEN 2 * tp + fn + fp > 0 THEN 2 * tp / (2 * tp + fn + fp) ELSE 0 END AS f1,
+       CASE WHEN 5 * tp + 4 * fn + fp > 0 THEN 5 * tp / (5 * tp + 4 * fn + fp) ELSE 0 END AS f2
+FROM c"""
+
+ROC_AUC_SQL = "WITH RECURSIVE " + _LAB + """,
+h AS (SELECT segment, lr_proba AS s, count(*) FILTER (WHERE label = 1) AS pos,
+             count(*) FILTER (WHERE label = 0) AS neg FROM lab GROUP BY segment, lr_proba),
+c AS (SELECT *, coalesce(sum(pos) OVER (PARTITION BY segment ORDER BY s DESC
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS above FROM h)
+SELECT segment, CAST(sum(pos) AS BIGINT) AS n_pos, CAST(sum(neg) AS BIGINT) AS n_neg,
+       CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+            THEN CAST(sum(neg * (2 * above + pos)) AS DOUBLE) / (2.0 * sum(pos) * sum(neg)) END AS auc
+FROM c GROUP BY segment"""
+
+AUC_GRADE_SQL = "SELECT segment, auc, CASE WHEN auc IS NULL THEN NULL WHEN auc >= 0.8 THEN 'Excellent' " \
+    "WHEN auc >= 0.7 THEN 'Good' WHEN auc >= 0.6 THEN 'Fair' ELSE 'Poor' END AS grade FROM (" + ROC_AUC_SQL + ")"
+
+THRESHOLD_SWEEP_SQL = "WITH RECURSIVE " + _LAB + """,
+grid AS (SELECT range / 100 AS threshold FROM range(10, 90)),
+segs AS (SELECT DISTINCT segment FROM lab),
+c AS (
+  SELECT s.segment, g.threshold,
+         (SELECT count(*) FROM lab l WHERE l.segment = s.segment AND l.lr_proba >= g.threshold AND l.label = 1) AS tp,
+         (SELECT count(*) FROM lab l WHERE l.segment = s.segment AND l.lr_proba >= g.threshold AND l.label = 0) AS fp,
+         (SELECT count(*) FROM lab l WHERE l.segment = s.segment AND NOT l.lr_proba >= g.threshold AND l.label = 1) AS fn
+  FROM segs s, grid g)
+SELECT segment, threshold, tp, fp, fn,
+       CASE WHEN 2 * tp + fn + fp > 0 THEN 2 * tp / (2 * tp + fn + fp) ELSE 0 END AS f1,
+       CASE WHEN 5 * tp + 4 * fn + fp > 0 THEN 5 * tp / (5 * tp + 4 * fn + fp) ELSE 0 END AS f2
+FROM c"""
+
+BEST_THRESHOLD_SQL = """
+WITH sweep AS (""" + THRESHOLD_SWEEP_SQL + """),
+long AS (SELECT segment, threshold, 'best_f1' AS threshold_type, f1 AS score FROM sweep
+         UNION ALL SELECT segment, threshold, 'best_f2', f2 FROM sweep),
+r AS (SELECT *, row_number() OVER (PARTITION BY segment, threshold_type ORDER BY score DESC, threshold) AS rk
+      FROM long)
+SELECT segment, threshold_type, threshold, score FROM r WHERE rk = 1"""

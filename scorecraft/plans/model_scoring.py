@@ -304,3 +304,172 @@ def labelled_segment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled enrolments with segment (exact rule), for stage jobs."""
     rows, _ = common.routed_enrolments(spark, data_dir, "exact")
     return labelled(rows)
+
+
+# -- reference SQL (DuckDB) --------------------------------------------------------------------
+# The stored model applied in SQL: fill from model_features, walk tree_nodes with a recursive
+# CTE, encode with bin_rules (list functions) and sum matching scorecard_terms.
+_NUMBER_TEXT = ("CASE WHEN {c} IS NULL OR isnan(CAST({c} AS DOUBLE)) THEN NULL "
+                "WHEN CAST({c} AS DOUBLE) = floor(CAST({c} AS DOUBLE)) THEN CAST(CAST({c} AS BIGINT) AS VARCHAR) "
+                "ELSE CAST({c} AS VARCHAR) END")
+
+
+def _value_rows(table: str) -> str:
+    parts = []
+    for f in schemas.FEATURES:
+        if f in schemas.NUMERIC_FEATURES:
+            num = f"CASE WHEN isnan(CAST({f} AS DOUBLE)) THEN NULL ELSE CAST({f} AS DOUBLE) END"
+            txt = _NUMBER_TEXT.format(c=f)
+        else:
+            num, txt = "CAST(NULL AS DOUBLE)", f
+        parts.append(f"SELECT rid, '{f}' AS feature, {num} AS num, {txt} AS txt FROM base")
+    return " UNION ALL ".join(parts)
+
+
+def _scoring_ctes(table: str, rule: str) -> str:
+    high = ("l.positives * r.n >= r.positives * l.n" if rule == "exact"
+            else "CAST(l.positives AS DOUBLE) / l.n >= a.split_threshold")
+    return f"""
+active AS (SELECT model_id, split_threshold FROM model_versions WHERE status = 'active'),
+mf AS (SELECT f.* FROM model_features f JOIN active USING (model_id)),
+tn AS (SELECT t.* FROM tree_nodes t JOIN active USING (model_id)),
+br AS (SELECT b.* FROM bin_rules b JOIN active USING (model_id)),
+terms AS (SELECT s.* FROM scorecard_terms s JOIN active USING (model_id)),
+base AS (SELECT row_number() OVER () AS rid, * FROM {table}),
+vals AS ({_value_rows(table)}),
+filled AS (
+  SELECT v.rid, v.feature,
+         CASE WHEN mf.role = 'continuous' THEN coalesce(v.num, mf.fill_number) ELSE v.num END AS num_f,
+         CASE WHEN mf.role = 'continuous' THEN v.txt ELSE coalesce(v.txt, mf.fill_text) END AS txt_f
+  FROM vals v LEFT JOIN mf USING (feature)),
+walk AS (
+  SELECT rid, 0 AS node_id FROM base
+  UNION ALL
+  SELECT w.rid, c.node_id
+  FROM walk w
+  JOIN tn p ON p.node_id = w.node_id AND p.feature IS NOT NULL
+  JOIN filled f ON f.rid = w.rid AND f.feature = p.feature
+  JOIN tn c ON c.parent_id = p.node_id AND c.branch = CASE
+      WHEN p.cut IS NOT NULL AND NOT isnan(p.cut) THEN CASE WHEN f.num_f <= p.cut THEN 'left' ELSE 'right' END
+      ELSE CASE WHEN f.txt_f = p.level THEN 'right' ELSE 'left' END END),
+leaf AS (
+  SELECT w.rid, w.node_id AS leaf_id, CAST(l.positives AS DOUBLE) / l.n AS dt_proba,
+         CASE WHEN {high} THEN 'High' ELSE 'Low' END AS segment
+  FROM walk w JOIN tn l ON l.node_id = w.node_id AND l.feature IS NULL
+  CROSS JOIN (SELECT * FROM tn WHERE node_id = 0) r CROSS JOIN active a),
+enc AS (
+  SELECT f.rid, s.segment, b.feature,
+         CASE b.kind
+           WHEN 'bins' THEN CASE WHEN f.num_f IS NULL THEN NULL
+                                 ELSE 'Bin_' || CAST(len(list_filter(b.cuts, lambda c: c < f.num_f)) AS VARCHAR) END
+           WHEN 'above_median' THEN CASE WHEN f.num_f >= b.median THEN 'AboveMedian' END
+           WHEN 'levels' THEN CASE WHEN list_contains(b.levels, f.txt_f) THEN f.txt_f END
+         END AS level
+  FROM leaf s JOIN filled f USING (rid) JOIN br b ON b.segment = s.segment AND b.feature = f.feature),
+contrib AS (
+  SELECT e.rid, list(t.coefficient ORDER BY e.feature) AS cs
+  FROM enc e JOIN terms t ON t.segment = e.segment AND t.feature = e.feature AND t.level = e.level
+  GROUP BY e.rid),
+scored AS (
+  SELECT s.*,
+         1.0 / (1.0 + exp(-list_reduce(list_prepend(i.coefficient, coalesce(c.cs, [])), lambda a, b: a + b)))
+           AS lr_proba,
+         coalesce((SELECT k.threshold FROM cutoffs k JOIN active USING (model_id)
+                   WHERE k.segment = s.segment AND k.threshold_type = 'best_f1'), 0.5) AS best_f1
+  FROM leaf s
+  LEFT JOIN contrib c USING (rid)
+  LEFT JOIN terms i ON i.segment = s.segment AND i.variable = 'Intercept'),
+rows AS (SELECT base.*, scored.* EXCLUDE (rid) FROM base JOIN scored USING (rid))"""
+
+
+SCORED_ENROLMENTS_EXACT = _scoring_ctes("enrolments", "exact")
+SCORED_ENROLMENTS = _scoring_ctes("enrolments", "threshold")
+SCORED_APPLICANTS = _scoring_ctes("applicants", "threshold")
+_LABEL = "CASE WHEN service_status = 'Complete' THEN 1 WHEN service_status = 'Quit' THEN 0 END"
+
+TREE_SCORE_SQL = "WITH RECURSIVE " + SCORED_ENROLMENTS_EXACT + """
+SELECT enrolment_id, loaded_at, CAST(leaf_id AS INTEGER) AS leaf_id, dt_proba FROM rows"""
+
+SEGMENT_SPLIT_SQL = "WITH RECURSIVE " + SCORED_ENROLMENTS_EXACT + """
+SELECT enrolment_id, loaded_at, segment FROM rows"""
+
+SEGMENT_SUMMARY_SQL = "WITH RECURSIVE " + SCORED_ENROLMENTS_EXACT + f""",
+lab AS (SELECT segment, dt_proba, {_LABEL} AS label FROM rows),
+per AS (SELECT segment, count(*) AS n, avg(label) AS positive_rate, avg(dt_proba) AS mean_proba
+        FROM lab WHERE label IS NOT NULL GROUP BY segment)
+SELECT segment, n, n / sum(n) OVER () AS share, positive_rate, mean_proba,
+       CASE WHEN count(*) OVER () > 1 THEN max(positive_rate) OVER () - min(positive_rate) OVER () ELSE 0 END
+         AS rate_gap
+FROM per"""
+
+RESOURCE_ALLOCATION_SQL = "WITH RECURSIVE " + SCORED_ENROLMENTS_EXACT + f""",
+lab AS (SELECT segment, {_LABEL} AS label FROM rows),
+per AS (SELECT segment, count(*) AS n, avg(label) AS positive_rate,
+               CAST(count(*) FILTER (WHERE label = 0) AS DOUBLE) AS at_risk
+        FROM lab WHERE label IS NOT NULL GROUP BY segment)
+SELECT segment, n, positive_rate, at_risk, at_risk / sum(at_risk) OVER () AS resource_share,
+       CASE WHEN segment = 'Low' THEN 0.3 * at_risk END AS expected_recovery
+FROM per"""
+
+LOGIT_SCORE_SQL = "WITH RECURSIVE " + SCORED_ENROLMENTS + """
+SELECT enrolment_id, loaded_at, segment, lr_proba FROM rows"""
+
+SCORE_APPLICANTS_SQL = "WITH RECURSIVE " + SCORED_APPLICANTS + """
+SELECT applicant_id, segment, dt_proba, lr_proba, CAST(lr_proba >= best_f1 AS INTEGER) AS prediction FROM rows"""
+
+PREDICTION_SUMMARY_SQL = "WITH RECURSIVE " + SCORED_APPLICANTS + """,
+p AS (SELECT segment, CAST(lr_proba >= best_f1 AS INTEGER) AS prediction FROM rows)
+SELECT segment, prediction, count(*) AS n, count(*) / sum(count(*)) OVER () AS share
+FROM p GROUP BY segment, prediction"""
+
+PREDICTION_SUMMARY_BY_BATCH_SQL = "WITH RECURSIVE " + SCORED_APPLICANTS + """,
+p AS (SELECT batch_id, segment, CAST(lr_proba >= best_f1 AS INTEGER) AS prediction FROM rows),
+g AS (SELECT batch_id, segment, prediction, count(*) AS n FROM p GROUP BY batch_id, segment, prediction)
+SELECT batch_id, segment, prediction, n,
+       sum(CASE WHEN prediction = 1 THEN n ELSE 0 END) OVER (PARTITION BY batch_id) / sum(n) OVER (PARTITION BY batch_id)
+         AS batch_rate
+FROM g"""
+
+IMPUTE_CONSTANTS_SQL = """
+WITH active AS (SELECT model_id FROM model_versions WHERE status = 'active'),
+mf AS (SELECT f.* FROM model_features f JOIN active USING (model_id))
+SELECT applicant_id,
+       coalesce(payment_method, (SELECT fill_text FROM mf WHERE feature = 'payment_method')) AS payment_method,
+       coalesce(gender, (SELECT fill_text FROM mf WHERE feature = 'gender')) AS gender,
+       coalesce(CAST(credit AS DOUBLE), (SELECT fill_number FROM mf WHERE feature = 'credit')) AS credit,
+       coalesce(CAST(age AS DOUBLE), (SELECT fill_number FROM mf WHERE feature = 'age')) AS age,
+       coalesce(CASE WHEN isnan(annual_income) THEN NULL ELSE annual_income END,
+                (SELECT fill_number FROM mf WHERE feature = 'annual_income')) AS annual_income
+FROM applicants
+"""
+
+APPLY_BINS_SQL = "WITH RECURSIVE " + SCORED_ENROLMENTS_EXACT + """
+SELECT r.enrolment_id, r.loaded_at, r.segment, b.feature,
+       CASE WHEN v.num IS NULL THEN NULL
+            ELSE 'Bin_' || CAST(len(list_filter(b.cuts, lambda c: c < v.num)) AS VARCHAR) END AS bin
+FROM rows r JOIN br b ON b.segment = r.segment AND b.kind = 'bins'
+JOIN vals v ON v.rid = r.rid AND v.feature = b.feature"""
+
+ABOVE_MEDIAN_FLAG_SQL = "WITH RECURSIVE " + SCORED_ENROLMENTS_EXACT + """
+SELECT r.enrolment_id, r.loaded_at, r.segment, b.feature,
+       CAST(coalesce(v.num >= b.median, false) AS INTEGER) AS flag
+FROM rows r JOIN br b ON b.segment = r.segment AND b.kind = 'above_median'
+JOIN vals v ON v.rid = r.rid AND v.feature = b.feature"""
+
+DUMMIES_DROP_FIRST_SQL = "WITH RECURSIVE " + SCORED_ENROLMENTS_EXACT + """,
+lv AS (SELECT segment, feature, unnest(levels[2:]) AS level FROM br WHERE kind = 'levels')
+SELECT r.enrolment_id, r.loaded_at, lv.feature || '_' || lv.level AS variable,
+       CAST(coalesce(v.txt = lv.level, false) AS INTEGER) AS value
+FROM rows r JOIN lv ON lv.segment = r.segment
+JOIN vals v ON v.rid = r.rid AND v.feature = lv.feature"""
+
+THRESHOLD_POLICY_SQL = "WITH RECURSIVE " + SCORED_APPLICANTS + """,
+pol AS (
+  SELECT r.applicant_id, r.lr_proba, 'best_f2' AS policy,
+         coalesce((SELECT k.threshold FROM cutoffs k JOIN active USING (model_id)
+                   WHERE k.segment = r.segment AND k.threshold_type = 'best_f2'), 0.5) AS threshold
+  FROM rows r
+  UNION ALL SELECT applicant_id, lr_proba, 'uniform_0.3', 0.3 FROM rows
+  UNION ALL SELECT applicant_id, lr_proba, 'high_only_0.4', CASE WHEN segment = 'High' THEN 0.4 ELSE 0.5 END
+  FROM rows)
+SELECT applicant_id, policy, threshold, CAST(lr_proba >= threshold AS INTEGER) AS prediction FROM pol"""

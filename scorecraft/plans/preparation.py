@@ -110,3 +110,79 @@ def preprocess_enrolments(spark: SparkSession, data_dir: str) -> DataFrame:
     path = stage_path(spark, "prepare", "clean")
     clean.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# -- reference SQL (DuckDB, tables as views under their names) --------------------------------
+ENCODE_LABEL_SQL = """
+SELECT enrolment_id, loaded_at,
+       CAST(CASE WHEN service_status = 'Complete' THEN 1 WHEN service_status = 'Quit' THEN 0 END AS INTEGER) AS label
+FROM enrolments
+"""
+
+LABEL_DISTRIBUTION_SQL = """
+WITH lab AS (
+  SELECT CASE WHEN service_status = 'Complete' THEN 1 WHEN service_status = 'Quit' THEN 0 END AS label
+  FROM enrolments)
+SELECT CAST(label AS INTEGER) AS label, count(*) AS n,
+       count(*) / sum(count(*)) OVER () AS share
+FROM lab WHERE label IS NOT NULL GROUP BY label
+"""
+
+QUARANTINE_UNLABELLED_ENROLMENTS_SQL = """
+SELECT enrolment_id, loaded_at, service_status, 'unmapped_label' AS reason
+FROM enrolments
+WHERE service_status IS NULL OR service_status NOT IN ('Complete', 'Quit')
+"""
+
+DROP_COLUMNS_SQL = """
+SELECT service_type, credit, age, annual_income, government, market, new_customer, payment_method,
+       gender, dependents, marital_status, classification1, classification2, service_status
+FROM enrolments
+"""
+
+MISSING_PROFILE_SQL = "WITH p AS (" + " UNION ALL ".join(
+    f"SELECT '{f.name}' AS column_name, count(*) FILTER (WHERE {f.name} IS NULL"
+    + (f" OR isnan({f.name})" if f.dataType.simpleString() == "double" else "")
+    + ") AS n_missing, count(*) AS total FROM enrolments"
+    for f in schemas.ENROLMENTS.fields) + """)
+SELECT column_name, n_missing, 100.0 * n_missing / total AS pct_missing FROM p WHERE n_missing > 0
+"""
+
+_LABELLED = "lab AS (SELECT * FROM enrolments WHERE service_status IN ('Complete', 'Quit'))"
+
+IMPUTE_MEDIAN_SQL = "WITH " + _LABELLED + ", long AS (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END AS v "
+    "FROM lab" for c in schemas.NUMERIC_FEATURES) + """),
+ranked AS (
+  SELECT column_name, v, row_number() OVER (PARTITION BY column_name ORDER BY v) AS r,
+         count(*) OVER (PARTITION BY column_name) AS n
+  FROM long WHERE v IS NOT NULL),
+med AS (
+  SELECT column_name, avg(v) AS fill_value FROM ranked
+  WHERE r IN ((n + 1) // 2, (n + 2) // 2) GROUP BY column_name),
+nulls AS (SELECT column_name, count(*) FILTER (WHERE v IS NULL) AS n_filled FROM long GROUP BY column_name)
+SELECT nulls.column_name, med.fill_value, nulls.n_filled
+FROM nulls LEFT JOIN med USING (column_name)
+"""
+
+IMPUTE_MODE_SQL = "WITH " + _LABELLED + ", long AS (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS v FROM lab" for c in schemas.TEXT_FEATURES) + """),
+counts AS (SELECT column_name, v, count(*) AS c FROM long WHERE v IS NOT NULL GROUP BY column_name, v),
+best AS (
+  SELECT column_name, v, row_number() OVER (PARTITION BY column_name ORDER BY c DESC, v ASC) AS rk FROM counts),
+nulls AS (SELECT column_name, count(*) FILTER (WHERE v IS NULL) AS n_filled FROM long GROUP BY column_name)
+SELECT nulls.column_name, best.v AS fill_value, nulls.n_filled
+FROM nulls LEFT JOIN best ON best.column_name = nulls.column_name AND best.rk = 1
+"""
+
+COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{f.name}' AS column_name, '{f.dataType.simpleString()}' AS data_type, "
+    f"count(DISTINCT {f.name}) AS n_distinct FROM enrolments" for f in schemas.ENROLMENTS.fields)
+
+ONE_HOT_FULL_SQL = "WITH " + _LABELLED + ", long AS (" + " UNION ALL ".join(
+    f"SELECT enrolment_id, loaded_at, '{c}' AS feature, CAST({c} AS VARCHAR) AS level FROM lab"
+    for c in schemas.CATEGORICAL_FEATURES) + """)
+SELECT enrolment_id, loaded_at, feature, feature || '_' || level AS variable FROM long WHERE level IS NOT NULL
+"""
+
+READ_TABLE_SQL = "SELECT * FROM enrolments"
