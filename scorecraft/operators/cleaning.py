@@ -27,9 +27,14 @@ def with_label(df: DataFrame, status_col: str = schemas.LABEL_COLUMN, name: str
     return df.withColumn(name, label_expr(status_col))
 
 
-def labelled(df: DataFrame, status_col: str = schemas.LABEL_COLUMN, name: str = "label") -> DataFrame:
-    """Rows whose outcome maps to 1 or 0, with the label column added."""
-    return with_label(df, status_col, name).where(F.col(name).isNotNull())
+def labelled(df: DataFrame, status_col: str = schemas.LABEL_COLUMN, name: str = "label",
+             positive: str = schemas.POSITIVE_VALUE, negative: str = schemas.NEGATIVE_VALUE) -> DataFrame:
+    """Rows whose outcome maps to 1 or 0, with the label column added.
+
+    The filter is a plain IN on the status column so that it reaches the Parquet scan.
+    """
+    kept = df.where(F.col(status_col).isin(positive, negative))
+    return kept.withColumn(name, label_expr(status_col, positive, negative))
 
 
 def quarantined(df: DataFrame, status_col: str = schemas.LABEL_COLUMN) -> DataFrame:
