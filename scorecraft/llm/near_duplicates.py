@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorecraft.llm.components import connected, smallest_reachable
+from scorecraft.llm.groups import group_starts, whole_groups
 from scorecraft.llm.stages import stage
 from scorecraft.llm.words import SPACED, mix, shingles, slices, split_words
 
@@ -104,43 +105,15 @@ def _sketch(batches: Iterator[pa.RecordBatch], how: Resemblance) -> Iterator[pa.
             ["id", "n_shingles", "same", "signature", "bands"])
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch], keys: int, rows: int = 1 << 16) -> Iterator[pa.Table]:
-    """Regroup sorted batches so that rows with equal values in the first ``keys`` columns stay together."""
-    kept: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        kept.append(batch)
-        if sum(x.num_rows for x in kept) < rows:
-            continue
-        table = pa.Table.from_batches(kept).combine_chunks()
-        changes = np.flatnonzero(_changes(table, keys))
-        if len(changes) > 1:           # the last group may go on in the next batch
-            yield table.slice(0, changes[-1])
-            kept = table.slice(changes[-1]).combine_chunks().to_batches()
-    if kept:
-        yield pa.Table.from_batches(kept).combine_chunks()
-
-
-def _changes(table: pa.Table, keys: int) -> np.ndarray:
-    """True at the first row of each group."""
-    new = np.zeros(table.num_rows, dtype=bool)
-    new[0] = True
-    for k in range(keys):
-        values = table.column(k).to_numpy()
-        new[1:] |= values[1:] != values[:-1]
-    return new
-
-
 def _prune(batches: Iterator[pa.RecordBatch], how: Resemblance) -> Iterator[pa.RecordBatch]:
     """Connect the members of each unit (sorted: band, unit) that the signatures do not rule out."""
     n = how.bands * how.rows
     steps = [*range(min(32, n), n, 32), n]
     least = [how.least_matches(k) for k in steps]
-    for table in _whole_groups(batches, 2):
+    for table in whole_groups(batches, 2):
         ids = table.column("id").to_numpy()
         signatures = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint16).reshape(-1, n)
-        group = np.cumsum(_changes(table, 2))
+        group = np.cumsum(group_starts(table, 2))
         labels = np.arange(len(ids))
         left = np.arange(len(ids))
         for apart in range(1, len(ids)):

@@ -20,6 +20,7 @@ from functools import lru_cache, partial
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 ROUNDS = 10
 #: Alphabets whose characters stand for each other; other characters stay as they are.
@@ -198,24 +199,27 @@ def pseudonymise(text: str, key: bytes, reverse: bool = False) -> tuple[str, lis
 _REPLACE = {kind: function for kind, _, function in KINDS}
 
 
-def _replace(batches: Iterator[pa.RecordBatch], key: bytes, reverse: bool) -> Iterator[pa.RecordBatch]:
+def _replace(batches: Iterator[pa.RecordBatch], key: bytes, reverse: bool, at: int) -> Iterator[pa.RecordBatch]:
+    """Replace column ``at`` and append the kinds; other columns pass through."""
     for batch in batches:
         texts, kinds = [], []
-        for text in batch.column(1).to_pylist():
+        for text in batch.column(at).to_pylist():
             new, found = (None, []) if text is None else pseudonymise(text, key, reverse)
             texts.append(new), kinds.append(found)
-        yield pa.RecordBatch.from_arrays([*batch.columns[:1], pa.array(texts, pa.string()),
-                                          pa.array(kinds, pa.list_(pa.string())), *batch.columns[2:]],
-                                         ["id", "text", "kinds", *batch.schema.names[2:]])
+        columns = [*batch.columns, pa.array(kinds, pa.list_(pa.string()))]
+        columns[at] = pa.array(texts, pa.string())
+        yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "_kinds"])
 
 
 def with_pseudonyms(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_col: str = "text",
-                    reverse: bool = False) -> DataFrame:
+                    reverse: bool = False, keep: bool = False) -> DataFrame:
     """Replace personal data in every text: ``id_col``, ``text_col`` and ``kinds`` (of the replaced values, in order).
 
-    ``reverse`` turns pseudonyms back into the original values. One row per input row, repeated and null ids
-    included; null text stays null. Other columns are ignored, and no rows move between tasks.
+    ``reverse`` turns pseudonyms back into the original values. With ``keep``, all columns of ``docs`` stay
+    and ``kinds`` is left out. One row per input row, repeated and null ids included; null text stays null.
+    No rows move between tasks.
     """
-    rows = docs.select(F.col(f"`{id_col}`").cast("bigint").alias("id"), F.col(f"`{text_col}`").alias("text"))
-    out = rows.mapInArrow(partial(_replace, key=key, reverse=reverse), "id bigint, text string, kinds array<string>")
-    return out.select(F.col("id").alias(id_col), F.col("text").alias(text_col), "kinds")
+    rows = docs if keep else docs.select(F.col(f"`{id_col}`").cast("bigint").alias(id_col), F.col(f"`{text_col}`"))
+    schema = StructType([*rows.schema.fields, StructField("_kinds", ArrayType(StringType()))])
+    out = rows.mapInArrow(partial(_replace, key=key, reverse=reverse, at=rows.columns.index(text_col)), schema)
+    return out.drop("_kinds") if keep else out.withColumnRenamed("_kinds", "kinds")
