@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorecraft.llm.components import connected, smallest_reachable
+from scorecraft.llm.filters import only_with_ids
 from scorecraft.llm.groups import group_starts, whole_groups
 from scorecraft.llm.stages import stage
 from scorecraft.llm.words import SPACED, mix, shingles, slices, split_words
@@ -212,7 +213,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     members = loose.select(F.col("node").alias("id"), F.col("component").alias("loose"))
     members = members.unionAll(members.select(F.col("loose").alias("id"), "loose").distinct())
-    sets = stage(docs.join(members, "id").dropDuplicates(["id"])
+    sets = stage(only_with_ids(docs, members).join(members, "id").dropDuplicates(["id"])
                  .mapInArrow(partial(_sets, words=how.words), "loose bigint, id bigint, found binary"), "sets")
     first = sets.where("id = loose").select("loose", F.col("found").alias("first_found"))
     checked = stage(sets.join(first, "loose").mapInArrow(partial(_against_first, percent=how.percent),
