@@ -15,33 +15,23 @@ from pyspark.sql import functions as F
 DEFAULT_RANGES = 64
 
 
-# Up to this many rows in total, one window per group is safe: no task can get more.
-SINGLE_WINDOW_MAX_ROWS = 1_000_000
-
-
 def running_totals(df: DataFrame, keys: list[str], order_col: str, value_cols: list[str],
                    descending: bool = False, ranges: int = DEFAULT_RANGES,
-                   prefix: str = "cum_", small: bool | None = False) -> DataFrame:
+                   prefix: str = "cum_") -> DataFrame:
     """Add ``cum_<v>``: the sum of ``v`` over rows of the same key group at or before this row.
 
     Rows must be unique per ``keys + [order_col]`` (aggregate first). ``order_col`` must be
-    numeric; ``descending`` accumulates from the largest value down. ``small=None`` counts
-    ``df`` (pass a persisted frame) and uses one window per group when it has at most
-    ``SINGLE_WINDOW_MAX_ROWS`` rows; ``small=False`` always splits groups into ranges.
+    numeric; ``descending`` accumulates from the largest value down. Range bounds and totals
+    have one row per group, or per group and range, so each is handed to all tasks.
     """
     o = F.col(order_col).cast("double")
     x = df.withColumn("_ord", -o if descending else o)
     if not keys:
         x, keys = x.withColumn("_all", F.lit(0)), ["_all"]
-    if small is None:
-        small = df.count() <= SINGLE_WINDOW_MAX_ROWS
-    if small:
-        upto = Window.partitionBy(*keys).orderBy("_ord").rowsBetween(Window.unboundedPreceding, 0)
-        return x.select(*[c for c in df.columns], *[F.sum(v).over(upto).alias(prefix + v) for v in value_cols])
     fractions = [i / ranges for i in range(1, ranges)]
     # groups × (ranges - 1) doubles: bounded by the number of groups, not by rows.
     bounds = x.groupBy(*keys).agg(F.percentile_approx("_ord", fractions, 1000).alias("_bounds"))
-    x = x.join(bounds, keys, "left")
+    x = x.join(F.broadcast(bounds), keys, "left")
     x = x.withColumn("_rng", F.size(F.filter(F.col("_bounds"), lambda b: b < F.col("_ord")))).drop("_bounds")
 
     tot = x.groupBy(*keys, "_rng").agg(*[F.sum(v).alias(f"_t_{v}") for v in value_cols])
@@ -51,7 +41,7 @@ def running_totals(df: DataFrame, keys: list[str], order_col: str, value_cols: l
 
     upto = Window.partitionBy(*keys, "_rng").orderBy("_ord").rowsBetween(Window.unboundedPreceding, 0)
     x = x.select("*", *[F.sum(v).over(upto).alias(f"_w_{v}") for v in value_cols])
-    x = x.join(offsets, keys + ["_rng"], "left")
+    x = x.join(F.broadcast(offsets), keys + ["_rng"], "left")
     out = x.select(*[c for c in df.columns],
                    *[(F.col(f"_w_{v}") + F.coalesce(F.col(f"_o_{v}"), F.lit(0))).alias(prefix + v)
                      for v in value_cols])
@@ -75,7 +65,7 @@ def exact_quantiles(long_df: DataFrame, keys: list[str], value_col: str,
     wanted = totals.select(*keys, "n", F.explode(probs).alias("p")).withColumn("_h", (F.col("n") - 1) * F.col("p"))
     wanted = wanted.withColumns({"_lo": F.floor("_h"), "_hi": F.ceil("_h")})
     # A histogram row covers 0-based ranks [cum - c, cum - 1].
-    joined = cum.join(wanted, keys, "inner")
+    joined = cum.join(F.broadcast(wanted), keys, "inner")
     lo_hit = (F.col("cum__c") - F.col("_c") <= F.col("_lo")) & (F.col("_lo") < F.col("cum__c"))
     hi_hit = (F.col("cum__c") - F.col("_c") <= F.col("_hi")) & (F.col("_hi") < F.col("cum__c"))
     picked = joined.groupBy(*keys, "p", "n", "_h", "_lo").agg(

@@ -25,6 +25,9 @@ def _typed(df: DataFrame) -> dict[str, T.DataType]:
     return {f.name: f.dataType for f in df.schema.fields}
 
 
+Cutoff = str | float | dict[str, float]
+
+
 class Scorer:
     """Builds the column expressions of one stored model.
 
@@ -84,19 +87,21 @@ class Scorer:
     def leaf_expr(self, df: DataFrame) -> Column:
         model = self.model
 
-        def route(node_id: int, depth: int) -> Column:
-            node = model.nodes[node_id]
-            if model.is_leaf(node) or depth > 64:
+        def route(node_id: int, above: frozenset[int]) -> Column:
+            if node_id in above:
+                raise ValueError(f"model {model.model_id}: tree node {node_id} is its own ancestor")
+            node, above = model.nodes[node_id], above | {node_id}
+            if model.is_leaf(node):
                 return F.lit(node_id)
             kids = model.children(node_id)
-            left, right = route(kids["left"].node_id, depth + 1), route(kids["right"].node_id, depth + 1)
+            left, right = route(kids["left"].node_id, above), route(kids["right"].node_id, above)
             if node.cut is not None and not math.isnan(node.cut):
                 return F.when(self.num(df, node.feature) <= F.lit(node.cut), left).otherwise(right)
             if node.level is not None:
                 return F.when(self.txt(df, node.feature) == F.lit(node.level), right).otherwise(left)
             return F.lit(node_id)
 
-        return route(model.root().node_id, 0)
+        return route(model.root().node_id, frozenset())
 
     def with_tree(self, df: DataFrame) -> DataFrame:
         """Add ``leaf_id`` (int), ``dt_proba`` (the leaf's positives / n) and ``segment``."""
@@ -181,19 +186,24 @@ class Scorer:
             z = F.when(F.col("segment") == F.lit(seg), seg_z).otherwise(z)
         return z
 
-    def cutoff_expr(self, threshold_type: str = "best_f1") -> Column:
+    def cutoff_expr(self, cutoff: Cutoff = "best_f1") -> Column:
+        """Each row's cutoff: a stored name, one number for all, or a number per segment (0.5 where left out)."""
+        if isinstance(cutoff, (int, float)):
+            return F.lit(float(cutoff))
+        if isinstance(cutoff, str):
+            cutoff = {seg: self.model.cutoff(seg, cutoff) for seg in self.model.segments()}
         expr = F.lit(0.5)
-        for seg in self.model.segments():
-            expr = F.when(F.col("segment") == F.lit(seg), F.lit(self.model.cutoff(seg, threshold_type))).otherwise(expr)
+        for seg, value in cutoff.items():
+            expr = F.when(F.col("segment") == F.lit(seg), F.lit(float(value))).otherwise(expr)
         return expr
 
-    def with_logit(self, df: DataFrame, threshold_type: str | None = "best_f1") -> DataFrame:
+    def with_logit(self, df: DataFrame, threshold_type: Cutoff | None = "best_f1") -> DataFrame:
         out = df.withColumn("lr_proba", F.lit(1.0) / (F.lit(1.0) + F.exp(-self.z_expr())))
         if threshold_type is not None:
             out = out.withColumn("prediction", (F.col("lr_proba") >= self.cutoff_expr(threshold_type)).cast("int"))
         return out
 
-    def score(self, df: DataFrame, threshold_type: str | None = "best_f1") -> DataFrame:
+    def score(self, df: DataFrame, threshold_type: Cutoff | None = "best_f1") -> DataFrame:
         """Fill, route, encode and score: adds leaf_id, dt_proba, segment, encodings, lr_proba, prediction."""
         out = self.with_tree(self.with_filled(df))
         out = self.with_encodings(out)

@@ -9,7 +9,9 @@ from scorecraft.functions.metrics import auc_grade as grade_of, metric_columns
 from scorecraft.operators import evaluation as ev
 from scorecraft.plans import common
 from scorecraft.plans.model_scoring import SCORED_ENROLMENTS
-from scorecraft.session import stage_path
+from scorecraft.operators.cumulative import running_totals
+from scorecraft.session import materialize, stage_path
+from scorecraft.sources.versioned import input_key
 
 
 def _scored(spark: SparkSession, data_dir: str):
@@ -70,12 +72,12 @@ def evaluation_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows, scorer = _scored(spark, data_dir)
     table = ev.evaluation_table(rows, ["segment"])
-    path = stage_path(spark, "evaluation", "evaluation_table")
+    path = stage_path(spark, "evaluation", "evaluation_table", input_key(data_dir))
     table.write.mode("overwrite").parquet(path)
     table = spark.read.parquet(path)
     cutoffs = table.select(F.lit(scorer.model.model_id).cast("bigint").alias("model_id"), "segment",
                            "threshold_type", "threshold")
-    cutoffs.write.mode("overwrite").parquet(stage_path(spark, "evaluation", "cutoffs"))
+    cutoffs.write.mode("overwrite").parquet(stage_path(spark, "evaluation", "cutoffs", input_key(data_dir)))
     return table
 
 
@@ -101,6 +103,25 @@ def utc_month(ts_col: str):
     return F.trunc(F.to_date(wall), "month")
 
 
+def calibration_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed completion rate against mean predicted probability, per segment and score decile.
+
+    A row's decile is 1 + the whole part of 10 b / N, with b of the segment's N rows scoring strictly lower.
+    Scores are compared after rounding to nine decimals; equal scores share a decile and empty ones have no row.
+    """
+    rows, _ = _scored(spark, data_dir)
+    scores = rows.select("segment", F.round("lr_proba", 9).alias("score"), "lr_proba", "label")
+    hist = scores.groupBy("segment", "score").agg(F.count("*").alias("n"), F.sum("lr_proba").alias("proba"),
+                                                  F.sum("label").alias("completed"))
+    hist = materialize(hist)
+    total = hist.groupBy("segment").agg(F.sum("n").alias("all"))         # one row per segment
+    ranked = running_totals(hist, ["segment"], "score", ["n"]).join(F.broadcast(total), "segment")
+    decile = (1 + F.floor(10 * (F.col("cum_n") - F.col("n")) / F.col("all"))).cast("int").alias("decile")
+    out = ranked.groupBy("segment", decile).agg(F.sum("n").alias("n"), F.sum("proba").alias("p"), F.sum("completed").alias("c"))
+    return out.select("segment", "decile", "n", (F.col("p") / F.col("n")).alias("mean_proba"),
+                      (F.col("c") / F.col("n")).alias("observed_rate"))
+
+
 def auc_by_load_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitoring: rows, positive rate and AUC per load month and segment."""
     rows, _ = _scored(spark, data_dir)

@@ -14,6 +14,7 @@ from scorecraft.operators.encoding import encoded_long
 from scorecraft.operators.scoring import ENCODED, RAW_ENCODED, Scorer, drop_helpers
 from scorecraft.plans import common
 from scorecraft.session import stage_path
+from scorecraft.sources.versioned import input_key
 from scorecraft.sources import schemas
 from scorecraft.sources.model_store import (ModelNotFound, active_model_id, load_model, model_tables_of,
                                             read_model_tables, save_model_tables)
@@ -61,7 +62,7 @@ def resource_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_stage_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each enrolment's segment to a stage folder partitioned by segment, replacing earlier output."""
     rows, _ = common.routed_enrolments(spark, data_dir, "exact")
-    path = stage_path(spark, "stages", "segment_split")
+    path = stage_path(spark, "stages", "segment_split", input_key(data_dir))
     rows.select("enrolment_id", "loaded_at", "segment").write.mode("overwrite").partitionBy("segment").parquet(path)
     return spark.read.parquet(path).select("enrolment_id", "loaded_at", "segment")
 
@@ -266,7 +267,7 @@ def unseen_levels_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text values the active model never saw, per segment and feature, written beside the scores."""
     rows, scorer = _scored_applicants(spark, data_dir)
     report = unseen_levels(rows, scorer)
-    path = stage_path(spark, "scoring", "unseen_levels")
+    path = stage_path(spark, "scoring", "unseen_levels", input_key(data_dir))
     report.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -279,7 +280,7 @@ def score_applicant_files(spark: SparkSession, data_dir: str, output_dir: str |
     scored = drop_helpers(scorer.score(rows)).drop("leaf_id")
     out = scored.select(*[f.name for f in schemas.APPLICANTS.fields], "segment", "dt_proba", "lr_proba",
                         "prediction")
-    path = output_dir or stage_path(spark, "scoring", "scored_applicants")
+    path = output_dir or stage_path(spark, "scoring", "scored_applicants", input_key(data_dir))
     out.write.mode("overwrite").parquet(path)
     return read_table(spark, path, out.schema)
 
@@ -288,7 +289,7 @@ def model_tables_roundtrip(spark: SparkSession, data_dir: str, folder: str | Non
     """Write the active model's six tables, reload them and score applicants from the copy."""
     tables = read_model_tables(spark, data_dir)
     model_id = active_model_id(tables)
-    folder = folder or stage_path(spark, "models", f"model_{model_id}")
+    folder = folder or stage_path(spark, "models", f"model_{model_id}", input_key(data_dir))
     save_model_tables(model_tables_of(tables, model_id), folder)
     reloaded = read_model_tables(spark, folder)
     try:

@@ -36,7 +36,8 @@ from scorecraft.operators.scoring import ENCODED, Scorer
 from scorecraft.operators.tree import Tree, fit_tree, quantile_edges, stored_nodes, tree_table
 from scorecraft.operators.woe import indicator_counts, information_value, woe_table
 from scorecraft.plans import common
-from scorecraft.session import stage_path
+from scorecraft.session import input_state, stage_path
+from scorecraft.sources.tables import table_path
 from scorecraft.sources import schemas
 from scorecraft.sources.model_store import BinRule, FeatureSpec, StoredModel, Term, TreeNode
 from scorecraft.sources.versioned import input_key
@@ -289,8 +290,10 @@ def train(spark: SparkSession, raw: DataFrame, out_dir: str, model_id: int = 1,
 
 
 def trained(spark: SparkSession, data_dir: str, source: str = "enrolments", approx_tree: bool = False) -> TrainingResult:
-    """Train once per (input, variant) in this process and reuse the result."""
-    key = (id(spark), data_dir, source, approx_tree)
+    """Train, or reuse this process's result for the same files; new or changed input files train anew."""
+    names = ("enrolments",) if source == "enrolments" else ("enrolments", "status_updates")
+    state = input_state(spark, *(table_path(data_dir, name) for name in names))
+    key = (spark.sparkContext.applicationId, data_dir, source, approx_tree, state)
     if key not in _MEMO:
         if source == "enrolments":
             raw = common.enrolments(spark, data_dir)
@@ -298,6 +301,6 @@ def trained(spark: SparkSession, data_dir: str, source: str = "enrolments", appr
             from scorecraft.plans.merging_jobs import merged_enrolments
             merged, _ = merged_enrolments(spark, data_dir)
             raw = merged.select(*[f.name for f in schemas.ENROLMENTS.fields])
-        out = stage_path(spark, "training", source + ("_approx" if approx_tree else ""), input_key(data_dir))
+        out = stage_path(spark, "training", source + ("_approx" if approx_tree else ""), input_key(repr((data_dir, state))))
         _MEMO[key] = train(spark, raw, out, approx_tree=approx_tree)
     return _MEMO[key]

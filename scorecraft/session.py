@@ -48,6 +48,9 @@ def shared_dir(spark: SparkSession) -> str:
     """
     conf_dir = spark.conf.get(WORK_DIR_CONF, None)
     if conf_dir:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(
+                spark.conf.get("spark.checkpoint.dir", None) or conf_dir.rstrip("/") + "/checkpoints")
         return conf_dir.rstrip("/")
     ckpt = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not ckpt:
@@ -101,6 +104,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def input_state(spark: SparkSession, *paths: str) -> tuple:
+    """Files below ``paths`` with size and time of change: differs once data has arrived or changed."""
+    jvm, out = spark.sparkContext._jvm, []
+    for path in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        files = fs.listFiles(hpath, True) if fs.exists(hpath) else None
+        while files is not None and files.hasNext():
+            f = files.next()
+            out.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(out))
+
+
 def is_dir(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is an existing folder."""
     jvm = spark.sparkContext._jvm
@@ -121,5 +137,5 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
 
 __all__ = [
     "build_session", "materialize", "shared_dir", "stage_path", "fresh_path", "ensure_checkpoint_dir",
-    "local_path", "path_exists", "is_dir", "list_dir",
+    "local_path", "path_exists", "input_state", "is_dir", "list_dir",
 ]

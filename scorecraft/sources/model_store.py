@@ -121,6 +121,9 @@ class StoredModel:
         return [s for s in SEGMENTS if s in found] + sorted(found - set(SEGMENTS))
 
     def cutoff(self, segment: str, threshold_type: str = "best_f1") -> float:
+        """The stored cutoff; 0.5 for a model without cutoffs or a segment without this one. Unknown names raise."""
+        if self.cutoffs and threshold_type not in {name for _, name in self.cutoffs}:
+            raise KeyError(f"model {self.model_id} has no cutoff named {threshold_type!r}")
         return self.cutoffs.get((segment, threshold_type), 0.5)
 
 

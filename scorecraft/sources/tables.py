@@ -1,16 +1,20 @@
 """Reading input tables with a declared schema.
 
-Parquet files are checked against the declared schema from their footers (no data pass);
-headered CSV files are read as text and every value is checked to parse as its declared type,
+Every Parquet file is checked for the declared columns from its footer (no data pass). Headered
+CSV files may have their columns in any order; they are read as text and every value is checked to parse as its declared type,
 so a bad file fails with the column named instead of silently turning into nulls.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scorecraft.session import input_state, is_dir
 from scorecraft.sources import schemas
 
 
@@ -76,6 +80,23 @@ def _conform_csv(raw: DataFrame, declared: T.StructType, source: str) -> DataFra
     return raw.select([t.alias(f.name) for f, t in zip(declared.fields, typed)])
 
 
+def _files_by_columns(spark: SparkSession, path: str, read) -> dict[tuple[str, ...], list[str]]:
+    """The files at ``path``, grouped by the columns that each of them has. Only footers or headers are read."""
+    files = [name for name, size, _ in input_state(spark, path) if size and not name.rsplit("/", 1)[-1].startswith(("_", "."))]
+    with ThreadPoolExecutor(16) as pool:
+        columns = list(pool.map(lambda f: tuple(read(f).columns), files))
+    found: dict[tuple[str, ...], list[str]] = {}
+    for name, have in zip(files, columns):
+        found.setdefault(have, []).append(name)
+    return found
+
+
+def _require(found: dict[tuple[str, ...], list[str]], declared: T.StructType) -> None:
+    for have, files in found.items():
+        if missing := [f.name for f in declared.fields if f.name not in have]:
+            raise SchemaMismatch(f"{files[0]}: missing declared column(s) {', '.join(missing)}")
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str | None = None) -> DataFrame:
     """Read Parquet (default) or headered CSV at ``path`` as exactly ``schema``.
 
@@ -84,9 +105,15 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str |
     """
     fmt = fmt or ("csv" if path.rstrip("/").lower().endswith(".csv") else "parquet")
     if fmt == "csv":
-        raw = (spark.read.option("header", "true").option("inferSchema", "false")
-               .option("mode", "FAILFAST").csv(path))
-        return _conform_csv(raw, schema, path)
+        reader = (spark.read.option("header", "true").option("inferSchema", "false").option("escape", '"')
+                  .option("multiLine", "true").option("mode", "FAILFAST"))
+        found = _files_by_columns(spark, path, reader.csv)
+        _require(found, schema)
+        names = [f.name for f in schema.fields]
+        parts = [reader.csv(files).select(names) for files in found.values()] or [reader.csv(path)]
+        return _conform_csv(reduce(DataFrame.unionAll, parts), schema, path)
+    if is_dir(spark, path):
+        _require(_files_by_columns(spark, path, spark.read.parquet), schema)
     return _conform_parquet(spark.read.parquet(path), schema, path)
 
 

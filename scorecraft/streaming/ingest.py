@@ -23,7 +23,8 @@ from scorecraft.sources.versioned import VersionedTable
 def read_stream(spark: SparkSession, folder: str, table: str, schema: T.StructType,
                 files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files of ``<table>.parquet`` (a file or a folder of files) in ``folder``."""
-    reader = spark.readStream.schema(schema)
+    # By default files older than a week when the stream starts would be left out; late files count here.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = f"{folder.rstrip('/')}/{table}.parquet"
