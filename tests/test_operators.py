@@ -44,12 +44,11 @@ def test_mode_fill_is_exact_text(spark):
     assert mode_fills(df, ["x"]).first().fill_value == "western"
 
 
-@pytest.mark.parametrize("small", [True, False])
-def test_running_totals_match_brute_force(spark, small):
+def test_running_totals_match_brute_force(spark):
     rnd = random.Random(7)
     rows = [(g, float(v), rnd.randint(0, 5)) for g in ("a", "b") for v in rnd.sample(range(1000), 300)]
     df = spark.createDataFrame(rows, "g string, v double, c long")
-    out = running_totals(df, ["g"], "v", ["c"], ranges=8, small=small).collect()
+    out = running_totals(df, ["g"], "v", ["c"], ranges=8).collect()
     for r in out:
         expect = sum(c for g, v, c in rows if g == r.g and v <= r.v)
         assert r.cum_c == expect
