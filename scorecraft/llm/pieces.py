@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"                       # stands for a space inside pieces
 _SEGMENT = re.compile(f"{SPACE}+[^{SPACE}]*").findall
-MOST_SEGMENTS = 1_000_000              # segments a worker remembers (about 200 MB); it starts afresh beyond that
+MOST_SEGMENTS = 300_000                # segments a worker remembers (about 60 MB); it starts afresh beyond that
 LONG = 32                              # symbols beyond which a segment is merged by itself
 
 
@@ -189,7 +189,7 @@ def vocabulary(model: bytes) -> Vocabulary:
     return Vocabulary(model)
 
 
-def _some(texts: list[str | None], chars: int = 1 << 21) -> Iterator[list[str]]:
+def _some(texts: list[str | None], chars: int = 1 << 20) -> Iterator[list[str]]:
     run, size = [], 0
     for text in texts:
         run.append(text or "")

@@ -50,6 +50,14 @@ def token_features(split: Words) -> np.ndarray:
     return out
 
 
+def emissions(features: np.ndarray, weights: np.ndarray, bias: float) -> np.ndarray:
+    """Each token's log-odds of being toxic by itself; one feature at a time, to keep memory low."""
+    out = np.full(len(features), float(bias))
+    for column in features.T:
+        out += weights[column]
+    return out
+
+
 def marginals(emission: np.ndarray, bounds: np.ndarray, step: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Forward-backward for all texts at once, one position at a time.
 
@@ -146,7 +154,7 @@ def train(texts: pa.Array, toxic_text: np.ndarray, epochs: int = 12, rate: float
             limits = np.concatenate([[0], np.cumsum(counts)])
             tokens = np.arange(limits[-1]) - np.repeat(limits[:-1] - bounds[own], counts)
             f, y = features[tokens], labels[tokens].astype(float)
-            p, expected = marginals(weights[f].sum(axis=1) + bias, limits, step)
+            p, expected = marginals(emissions(f, weights, bias), limits, step)
             error = (p - y) / len(own)
             slope = np.bincount(f.ravel(), np.repeat(error, f.shape[1]), 1 << BITS) + 1e-5 * weights
             slope[0] = 0
@@ -161,7 +169,7 @@ def train(texts: pa.Array, toxic_text: np.ndarray, epochs: int = 12, rate: float
             step -= rate * slope / np.sqrt(step_squares)
             bias_squares += error.sum() ** 2
             bias -= rate * error.sum() / np.sqrt(bias_squares)
-    p, _ = marginals(weights[features].sum(axis=1) + bias, bounds, step)
+    p, _ = marginals(emissions(features, weights, bias), bounds, step)
     aside = np.arange(len(toxic_text)) % 4 == 3
     score = _logistic(_summary(p, bounds)[aside], toxic_text[aside].astype(float))
     return {"weights": weights.astype(np.float32), "step": step, "bias": np.array(bias), "score": score}
@@ -207,12 +215,12 @@ def _score(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.Recor
     weights, step, bias, score = (held[k] for k in ("weights", "step", "bias", "score"))
     kind = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("probability", pa.float64())]))
     for batch in batches:
-        for at, texts in slices(batch.column(1), 32 << 20):
+        for at, texts in slices(batch.column(1)):
             split = split_words(texts, PLAIN)
-            emission = np.full(len(split.hashes), float(bias))
+            emission = np.empty(len(split.hashes))
             for i in range(0, len(emission), 1 << 18):
                 part = Words(split.hashes[i:i + (1 << 18)], split.bounds, split.starts[i:i + (1 << 18)], split.data, split.offsets)
-                emission[i:i + (1 << 18)] += weights[token_features(part)].sum(axis=1)
+                emission[i:i + (1 << 18)] = emissions(token_features(part), weights, bias)
             toxic, _ = marginals(emission, split.bounds, step)
             x = _summary(toxic, split.bounds)
             spans: list[list[dict]] = [[] for _ in range(len(split))]
