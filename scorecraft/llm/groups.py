@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], keys: int, rows: int = 1 << 16) -> Iterator[pa.Table]:
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: int, rows: int = 1 << 14) -> Iterator[pa.Table]:
     """Regroup sorted batches so that rows with equal values in the first ``keys`` columns stay together."""
     kept: list[pa.RecordBatch] = []
     for batch in batches:

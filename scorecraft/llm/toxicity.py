@@ -215,7 +215,7 @@ def _score(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.Recor
     weights, step, bias, score = (held[k] for k in ("weights", "step", "bias", "score"))
     kind = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("probability", pa.float64())]))
     for batch in batches:
-        for at, texts in slices(batch.column(1)):
+        for at, texts in slices(batch.column(1), 4 << 20):
             split = split_words(texts, PLAIN)
             emission = np.empty(len(split.hashes))
             for i in range(0, len(emission), 1 << 18):

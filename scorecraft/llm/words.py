@@ -167,7 +167,7 @@ def shingles(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndar
     return mix(runs[keep]), np.concatenate([[0], np.cumsum(sizes)])
 
 
-def slices(texts: pa.Array, max_bytes: int = 8 << 20) -> Iterator[tuple[int, pa.Array]]:
+def slices(texts: pa.Array, max_bytes: int = 2 << 20) -> Iterator[tuple[int, pa.Array]]:
     """Cut a batch into runs of texts of at most ``max_bytes`` (or one text): bounds what numpy needs at once."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
