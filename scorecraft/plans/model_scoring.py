@@ -29,8 +29,8 @@ def tree_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every enrolment row routed to High (leaf rate at least the root rate, compared exactly) or Low."""
-    rows, _ = common.routed_enrolments(spark, data_dir, "exact")
+    """Every enrolment row routed to High (leaf rate at least the stored threshold) or Low, as in scoring."""
+    rows, _ = common.routed_enrolments(spark, data_dir, "threshold")
     return rows.select("enrolment_id", "loaded_at", "segment")
 
 

@@ -73,8 +73,12 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Continuous or categorical per segment and feature: numeric with 10+ distinct values is continuous."""
+    """Continuous or categorical per segment and feature: numeric with 10+ distinct values is continuous.
+
+    Missing values count as what preprocessing fills in, so a fill can be one more distinct value.
+    """
     rows, _ = common.routed_enrolments(spark, data_dir, "threshold", labelled_only=True)
+    rows = cl.apply_fills(rows, *cl.training_fills(rows, schemas.NUMERIC_FEATURES, schemas.TEXT_FEATURES))
     counts = cl.distinct_counts(rows, ["segment"], schemas.FEATURES)
     numeric = F.col("feature").isin(schemas.NUMERIC_FEATURES)
     role = F.when(numeric & (F.col("n_distinct") >= 10), "continuous").otherwise("categorical")
