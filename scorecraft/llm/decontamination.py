@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorecraft.llm.memory import lean
 from scorecraft.llm.words import PLAIN, shingles, slices, split_words
 
 SEED_WORDS = 3
@@ -76,6 +77,7 @@ class _Lookup:
         return maybe[self.values[at] == x[maybe]] if len(self.values) else maybe[:0]
 
 
+@lean
 def _count(batches: Iterator[pa.RecordBatch], grams: np.ndarray, size: int) -> Iterator[pa.RecordBatch]:
     lookup, total = _Lookup(grams), np.zeros(len(grams), dtype=np.int64)
     for batch in batches:
@@ -114,6 +116,7 @@ def align(windows: np.ndarray, items: np.ndarray, lengths: np.ndarray) -> tuple[
     return (best >> 20) / (2 * lengths), best & one - 1, last
 
 
+@lean
 def _search(batches: Iterator[pa.RecordBatch], items: Items, size: int, least: float) -> Iterator[pa.RecordBatch]:
     lookup, sizes = _Lookup(items.grams), np.diff(items.bounds)
     for batch in batches:

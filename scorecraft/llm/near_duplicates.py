@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from scorecraft.llm.components import connected, smallest_reachable
 from scorecraft.llm.filters import only_with_ids
 from scorecraft.llm.groups import group_starts, whole_groups
+from scorecraft.llm.memory import lean
 from scorecraft.llm.stages import stage
 from scorecraft.llm.words import SPACED, mix, shingles, slices, split_words
 
@@ -80,6 +81,7 @@ def _distinct_shingles(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
             yield np.unique(runs[bounds[i]:bounds[i + 1]])
 
 
+@lean
 def _sketch(batches: Iterator[pa.RecordBatch], how: Resemblance) -> Iterator[pa.RecordBatch]:
     """Size, identity, signature and band keys of each document's shingle set."""
     n = how.bands * how.rows
@@ -106,6 +108,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], how: Resemblance) -> Iterator[pa.
             ["id", "n_shingles", "same", "signature", "bands"])
 
 
+@lean
 def _prune(batches: Iterator[pa.RecordBatch], how: Resemblance) -> Iterator[pa.RecordBatch]:
     """Connect the members of each unit (sorted: band, unit) that the signatures do not rule out."""
     n = how.bands * how.rows
@@ -134,6 +137,7 @@ def _prune(batches: Iterator[pa.RecordBatch], how: Resemblance) -> Iterator[pa.R
         yield pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(ids[labels[moved]])], ["a", "b"])
 
 
+@lean
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [x.tobytes() for x in _distinct_shingles(batch.column("text"), words)]
@@ -141,6 +145,7 @@ def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBa
                                          ["loose", "id", "found"])
 
 
+@lean
 def _against_first(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Is the member linked with the first member of its loose group?"""
     for batch in batches:

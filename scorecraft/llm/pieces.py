@@ -20,6 +20,8 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorecraft.llm.memory import lean
+
 SPACE = "▁"                       # stands for a space inside pieces
 _SEGMENT = re.compile(f"{SPACE}+[^{SPACE}]*").findall
 MOST_SEGMENTS = 300_000                # segments a worker remembers (about 60 MB); it starts afresh beyond that
@@ -201,6 +203,7 @@ def _some(texts: list[str | None], chars: int = 1 << 20) -> Iterator[list[str]]:
         yield run
 
 
+@lean
 def _encode(batches: Iterator[pa.RecordBatch], model: bytes, decode: bool) -> Iterator[pa.RecordBatch]:
     words = vocabulary(model)
     for batch in batches:

@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from scorecraft.llm.memory import lean
+
 ROUNDS = 10
 #: Alphabets whose characters stand for each other; other characters stay as they are.
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
@@ -199,6 +201,7 @@ def pseudonymise(text: str, key: bytes, reverse: bool = False) -> tuple[str, lis
 _REPLACE = {kind: function for kind, _, function in KINDS}
 
 
+@lean
 def _replace(batches: Iterator[pa.RecordBatch], key: bytes, reverse: bool, at: int) -> Iterator[pa.RecordBatch]:
     """Replace column ``at`` and append the kinds; other columns pass through."""
     for batch in batches:

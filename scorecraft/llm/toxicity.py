@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorecraft.llm.memory import give_back, lean
 from scorecraft.llm.words import PLAIN, Words, mix, slices, split_words
 
 BITS = 18
@@ -198,6 +199,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
             return pa.table({"model": pa.array([], pa.binary())})
         held = io.BytesIO()
         np.savez_compressed(held, **train(table.column("text").combine_chunks(), toxic))
+        give_back()
         return pa.table({"model": pa.array([held.getvalue()], pa.binary())})
 
     one = rows.select(F.lit(1).alias("all"), F.xxhash64("id", F.lit(1)).alias("order"), "toxic", "text")
@@ -210,6 +212,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
 SCORED = "id bigint, score double, expected_toxic double, spans array<struct<start:int,stop:int,probability:double>>"
 
 
+@lean
 def _score(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:
     held = np.load(io.BytesIO(model))
     weights, step, bias, score = (held[k] for k in ("weights", "step", "bias", "score"))
