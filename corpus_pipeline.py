@@ -16,14 +16,13 @@ from scorecraft.llm.near_duplicates import near_duplicates
 from scorecraft.llm.pieces import encode_texts
 from scorecraft.llm.pseudonyms import with_pseudonyms
 from scorecraft.llm.stages import stage
-from scorecraft.llm.toxicity import score_toxicity
+from scorecraft.llm.toxicity import without_toxic
 from scorecraft.sources.tables import table_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a toxicity score below 0.5."""
-    toxic = score_toxicity(docs, jobs.toxicity_model(spark, sf_dir)).where("score >= 0.5").select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    return without_toxic(docs, jobs.toxicity_model(spark, sf_dir))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

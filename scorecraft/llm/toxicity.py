@@ -212,35 +212,57 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
 SCORED = "id bigint, score double, expected_toxic double, spans array<struct<start:int,stop:int,probability:double>>"
 
 
+def _load(model: bytes) -> list[np.ndarray]:
+    held = np.load(io.BytesIO(model))
+    return [held[k] for k in ("weights", "step", "bias", "score")]
+
+
+def _judge(texts: pa.Array, fitted: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, list[list[dict]]]]:
+    """Scores, expected toxic tokens and spans of all texts, some texts at a time."""
+    weights, step, bias, score = fitted
+    for _, some in slices(texts, 4 << 20):
+        split = split_words(some, PLAIN)
+        emission = np.empty(len(split.hashes))
+        for i in range(0, len(emission), 1 << 18):
+            part = Words(split.hashes[i:i + (1 << 18)], split.bounds, split.starts[i:i + (1 << 18)], split.data, split.offsets)
+            emission[i:i + (1 << 18)] = emissions(token_features(part), weights, bias)
+        toxic, _ = marginals(emission, split.bounds, step)
+        x = _summary(toxic, split.bounds)
+        spans: list[list[dict]] = [[] for _ in range(len(split))]
+        for k in np.flatnonzero(toxic >= 0.5).tolist():                  # toxic words in a row are one span
+            i = int(np.searchsorted(split.bounds, k, "right")) - 1
+            start = int(split.starts[k] - split.offsets[i])
+            rest = split.data[split.starts[k]:split.offsets[i + 1]]
+            end = np.flatnonzero(~PLAIN.admits[rest[:256]])
+            stop = start + (int(end[0]) if len(end) else min(len(rest), 256))
+            own = spans[i]
+            if own and k and toxic[k - 1] >= 0.5 and k > split.bounds[i]:
+                own[-1] |= {"stop": stop, "probability": max(own[-1]["probability"], float(toxic[k]))}
+            else:
+                own.append({"start": start, "stop": stop, "probability": float(toxic[k])})
+        yield 1 / (1 + np.exp(-np.clip(x @ score, -30, 30))), np.expm1(x[:, 1]), spans
+
+
 @lean
 def _score(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:
-    held = np.load(io.BytesIO(model))
-    weights, step, bias, score = (held[k] for k in ("weights", "step", "bias", "score"))
+    fitted = _load(model)
     kind = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("probability", pa.float64())]))
     for batch in batches:
-        for at, texts in slices(batch.column(1), 4 << 20):
-            split = split_words(texts, PLAIN)
-            emission = np.empty(len(split.hashes))
-            for i in range(0, len(emission), 1 << 18):
-                part = Words(split.hashes[i:i + (1 << 18)], split.bounds, split.starts[i:i + (1 << 18)], split.data, split.offsets)
-                emission[i:i + (1 << 18)] = emissions(token_features(part), weights, bias)
-            toxic, _ = marginals(emission, split.bounds, step)
-            x = _summary(toxic, split.bounds)
-            spans: list[list[dict]] = [[] for _ in range(len(split))]
-            for k in np.flatnonzero(toxic >= 0.5).tolist():              # toxic words in a row are one span
-                i = int(np.searchsorted(split.bounds, k, "right")) - 1
-                start = int(split.starts[k] - split.offsets[i])
-                rest = split.data[split.starts[k]:split.offsets[i + 1]]
-                end = np.flatnonzero(~PLAIN.admits[rest[:256]])
-                stop = start + (int(end[0]) if len(end) else min(len(rest), 256))
-                own = spans[i]
-                if own and k and toxic[k - 1] >= 0.5 and k > split.bounds[i]:
-                    own[-1] |= {"stop": stop, "probability": max(own[-1]["probability"], float(toxic[k]))}
-                else:
-                    own.append({"start": start, "stop": stop, "probability": float(toxic[k])})
+        at = 0
+        for scores, expected, spans in _judge(batch.column(1), fitted):
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(at, len(split)), pa.array(1 / (1 + np.exp(-np.clip(x @ score, -30, 30)))),
-                 pa.array(np.expm1(x[:, 1])), pa.array(spans, kind)], ["id", "score", "expected_toxic", "spans"])
+                [batch.column(0).slice(at, len(scores)), pa.array(scores), pa.array(expected), pa.array(spans, kind)],
+                ["id", "score", "expected_toxic", "spans"])
+            at += len(scores)
+
+
+@lean
+def _keep_below(batches: Iterator[pa.RecordBatch], model: bytes, at: int, limit: float) -> Iterator[pa.RecordBatch]:
+    fitted = _load(model)
+    for batch in batches:
+        if batch.num_rows:
+            scores = np.concatenate([scores for scores, _, _ in _judge(batch.column(at), fitted)])
+            yield batch.filter(pa.array(scores < limit))
 
 
 def score_toxicity(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -252,3 +274,12 @@ def score_toxicity(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_c
     """
     rows = docs.select(F.col(f"`{id_col}`").cast("bigint").alias("id"), F.col(f"`{text_col}`").alias("text"))
     return rows.mapInArrow(partial(_score, model=model), SCORED).withColumnRenamed("id", id_col)
+
+
+def without_toxic(docs: DataFrame, model: bytes, text_col: str = "text", limit: float = 0.5) -> DataFrame:
+    """Rows of ``docs``, with all their columns, whose text scores below ``limit``.
+
+    Each row is judged by its own text, so repeated and null ids make no difference; null text is scored as
+    empty. No rows move between tasks.
+    """
+    return docs.mapInArrow(partial(_keep_below, model=model, at=docs.columns.index(text_col), limit=limit), docs.schema)
