@@ -83,14 +83,22 @@ def roc_auc(df: DataFrame, keys: list[str], score: str = "lr_proba", label: str
 
 
 def approx_roc_auc(df: DataFrame, keys: list[str], score: str = "lr_proba", label: str = "label",
-                   buckets: int = 100_000) -> DataFrame:
-    """AUC from scores rounded down onto a fixed grid of ``buckets`` cells in [0, 1].
+                   cells: int = 1000) -> DataFrame:
+    """AUC from scores grouped at ``cells`` quantiles of the negatives' scores, for very large tables.
 
-    The histogram has at most ``buckets`` rows per group whatever the data size; pairs inside
-    one cell count as ties, so the error is at most half the share of pairs sharing a cell.
+    A score that is such a quantile keeps a cell of its own, and the scores between two quantiles share one. Only
+    pairs in a shared cell count as ties, and it holds about 1 / cells of the negatives. So the error stays
+    below 1 / cells however the scores are distributed, and the histogram has at most 2 * cells rows per group.
     """
-    cell = F.least(F.floor(F.col(score) * buckets), F.lit(buckets - 1)).cast("double") / buckets
-    return roc_auc(df.withColumn("_cell", cell), keys, "_cell", label)
+    fractions = [i / cells for i in range(1, cells)]
+    bounds = df.where(F.col(label) == 0).groupBy(*keys).agg(
+        F.array_distinct(F.percentile_approx(score, fractions, 10 * cells)).alias("_bounds"))
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(cells.bit_length()))])
+    below = F.aggregate(steps, F.lit(0), lambda at, step: F.when(                # binary search
+        F.get("_bounds", at + step - 1) < F.col(score), at + step).otherwise(at))
+    placed = df.join(F.broadcast(bounds), keys, "left").withColumn("_below", below)  # one row of bounds per group
+    own = F.coalesce(F.get("_bounds", F.col("_below")) == F.col(score), F.lit(False))
+    return roc_auc(placed.withColumn("_cell", (2 * F.col("_below") + own.cast("int")).cast("double")), keys, "_cell", label)
 
 
 def grid_index(score):
@@ -101,29 +109,35 @@ def grid_index(score):
     return F.least(F.greatest(k - (GRID_FIRST - 1), F.lit(0)), F.lit(GRID_SIZE))
 
 
-def sweep_from_histogram(hist: DataFrame, keys: list[str], score: str = "lr_proba") -> DataFrame:
-    """tp, fp, fn, tn, f1, f2 per group at each cutoff k/100, k = 10..89 (80 rows per group)."""
-    cells = hist.groupBy(*keys, grid_index(F.col(score)).alias("b")).agg(
-        F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
-    totals = cells.groupBy(*keys).agg(F.sum("pos").alias("_tot_p"), F.sum("neg").alias("_tot_n"))
-    grid = totals.select(*keys, "_tot_p", "_tot_n", F.explode(F.sequence(F.lit(0), F.lit(GRID_SIZE))).alias("b"))
-    full = grid.join(cells, keys + ["b"], "left").fillna(0, ["pos", "neg"])
-    # At most GRID_SIZE + 1 rows per group: a bounded window.
-    at_or_above = Window.partitionBy(*keys).orderBy(F.col("b").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    full = full.select(*keys, "b", "_tot_p", "_tot_n", F.sum("pos").over(at_or_above).alias("tp"),
-                       F.sum("neg").over(at_or_above).alias("fp"))
-    out = full.where(F.col("b") >= 1).select(
-        *keys, ((F.col("b") + (GRID_FIRST - 1)).cast("double") / 100).alias("threshold"),
-        F.col("tp").cast("bigint").alias("tp"), F.col("fp").cast("bigint").alias("fp"),
-        (F.col("_tot_p") - F.col("tp")).cast("bigint").alias("fn"),
-        (F.col("_tot_n") - F.col("fp")).cast("bigint").alias("tn"))
+def _sweep(cells: DataFrame, keys: list[str]) -> DataFrame:
+    """The sweep from pos and neg per group and number ``b`` of cutoffs reached: at most 81 rows per group."""
+    groups = cells.groupBy(*keys).agg(F.collect_list(F.struct("b", "pos", "neg")).alias("_cells"),
+                                      F.sum("pos").alias("_tot_p"), F.sum("neg").alias("_tot_n"))
+    each = groups.select("*", F.explode(F.sequence(F.lit(1), F.lit(GRID_SIZE))).alias("b"))
+
+    def reached(name: str):
+        return F.aggregate(F.filter("_cells", lambda c: c["b"] >= F.col("b")), F.lit(0).cast("bigint"), lambda n, c: n + c[name])
+
+    out = each.select(*keys, "b", "_tot_p", "_tot_n", reached("pos").alias("tp"), reached("neg").alias("fp")).select(
+        *keys, ((F.col("b") + (GRID_FIRST - 1)).cast("double") / 100).alias("threshold"), "tp", "fp",
+        (F.col("_tot_p") - F.col("tp")).alias("fn"), (F.col("_tot_n") - F.col("fp")).alias("tn"))
     return out.withColumns({"f1": f_beta(F.col("tp"), F.col("fp"), F.col("fn"), 1.0),
                             "f2": f_beta(F.col("tp"), F.col("fp"), F.col("fn"), 2.0)})
 
 
+def sweep_from_histogram(hist: DataFrame, keys: list[str], score: str = "lr_proba") -> DataFrame:
+    """The same as ``threshold_sweep`` from a (keys, score) -> pos, neg histogram."""
+    return _sweep(hist.groupBy(*keys, grid_index(F.col(score)).alias("b")).agg(
+        F.sum("pos").alias("pos"), F.sum("neg").alias("neg")), keys)
+
+
 def threshold_sweep(df: DataFrame, keys: list[str], score: str = "lr_proba", label: str = "label") -> DataFrame:
-    """tp, fp, fn, tn, f1, f2 per group at each cutoff k/100, k = 10..89 (80 rows per group)."""
-    return sweep_from_histogram(score_histogram(df, keys, score, label), keys, score)
+    """tp, fp, fn, tn, f1, f2 per group at each cutoff k/100, k = 10..89 (80 rows per group).
+
+    Rows are counted per cutoff before they are shuffled: 81 numbers per task and group, whatever the data size.
+    """
+    return _sweep(df.groupBy(*keys, grid_index(F.col(score)).alias("b")).agg(
+        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")), keys)
 
 
 def best_thresholds(sweep: DataFrame, keys: list[str]) -> DataFrame:

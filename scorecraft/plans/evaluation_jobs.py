@@ -10,8 +10,7 @@ from scorecraft.operators import evaluation as ev
 from scorecraft.plans import common
 from scorecraft.plans.model_scoring import SCORED_ENROLMENTS
 from scorecraft.operators.cumulative import running_totals
-from scorecraft.session import materialize, stage_path
-from scorecraft.sources.versioned import input_key
+from scorecraft.session import fresh_path, materialize
 
 
 def _scored(spark: SparkSession, data_dir: str):
@@ -72,12 +71,12 @@ def evaluation_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows, scorer = _scored(spark, data_dir)
     table = ev.evaluation_table(rows, ["segment"])
-    path = stage_path(spark, "evaluation", "evaluation_table", input_key(data_dir))
-    table.write.mode("overwrite").parquet(path)
+    path = fresh_path(spark, "evaluation", "evaluation_table")
+    table.write.parquet(path)
     table = spark.read.parquet(path)
     cutoffs = table.select(F.lit(scorer.model.model_id).cast("bigint").alias("model_id"), "segment",
                            "threshold_type", "threshold")
-    cutoffs.write.mode("overwrite").parquet(stage_path(spark, "evaluation", "cutoffs", input_key(data_dir)))
+    cutoffs.write.parquet(fresh_path(spark, "evaluation", "cutoffs"))
     return table
 
 

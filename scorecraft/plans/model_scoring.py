@@ -8,17 +8,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from scorecraft.operators.cleaning import apply_fills, labelled
 from scorecraft.operators.encoding import encoded_long
-from scorecraft.operators.scoring import ENCODED, RAW_ENCODED, Scorer, drop_helpers
+from scorecraft.operators.scoring import ENCODED, RAW_ENCODED, Cutoff, Scorer, drop_helpers
 from scorecraft.plans import common
-from scorecraft.session import stage_path
-from scorecraft.sources.versioned import input_key
+from scorecraft.session import fresh_path, stage_path
 from scorecraft.sources import schemas
 from scorecraft.sources.model_store import (ModelNotFound, active_model_id, load_model, model_tables_of,
                                             read_model_tables, save_model_tables)
-from scorecraft.sources.tables import read_table
+from scorecraft.sources.tables import file_schema, read_table
+from scorecraft.sources.versioned import VersionedTable, input_key
 
 
 # -- the tree ---------------------------------------------------------------------------------
@@ -60,11 +61,15 @@ def resource_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_stage_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each enrolment's segment to a stage folder partitioned by segment, replacing earlier output."""
+    """Write each enrolment's segment to a stage table partitioned by segment.
+
+    Every run writes a new version, which takes the place of the earlier one for readers.
+    """
     rows, _ = common.routed_enrolments(spark, data_dir, "exact")
-    path = stage_path(spark, "stages", "segment_split", input_key(data_dir))
-    rows.select("enrolment_id", "loaded_at", "segment").write.mode("overwrite").partitionBy("segment").parquet(path)
-    return spark.read.parquet(path).select("enrolment_id", "loaded_at", "segment")
+    table = VersionedTable(spark, stage_path(spark, "stages", "segment_split", input_key(data_dir)))
+    version = (table.latest_version() or 0) + 1
+    table.commit(rows.select("enrolment_id", "loaded_at", "segment"), version, ("segment",))
+    return table.read(version).select("enrolment_id", "loaded_at", "segment")
 
 
 # -- stored encodings -------------------------------------------------------------------------
@@ -267,8 +272,8 @@ def unseen_levels_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text values the active model never saw, per segment and feature, written beside the scores."""
     rows, scorer = _scored_applicants(spark, data_dir)
     report = unseen_levels(rows, scorer)
-    path = stage_path(spark, "scoring", "unseen_levels", input_key(data_dir))
-    report.write.mode("overwrite").parquet(path)
+    path = fresh_path(spark, "scoring", "unseen_levels")
+    report.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -280,16 +285,37 @@ def score_applicant_files(spark: SparkSession, data_dir: str, output_dir: str |
     scored = drop_helpers(scorer.score(rows)).drop("leaf_id")
     out = scored.select(*[f.name for f in schemas.APPLICANTS.fields], "segment", "dt_proba", "lr_proba",
                         "prediction")
-    path = output_dir or stage_path(spark, "scoring", "scored_applicants", input_key(data_dir))
-    out.write.mode("overwrite").parquet(path)
+    path = output_dir or fresh_path(spark, "scoring", "scored_applicants")
+    out.write.parquet(path)
     return read_table(spark, path, out.schema)
 
 
+def score_file(spark: SparkSession, model_dir: str, path: str, output_dir: str, cutoff: Cutoff = "best_f1") -> DataFrame:
+    """Score any Parquet or headered CSV file, or a folder of them, and write the result to the new folder ``output_dir``.
+
+    The file needs the active model's features only; a missing one raises ``SchemaMismatch``. Its other columns
+    pass through (as text from CSV), except those named like a score, which the score replaces. ``cutoff`` is a
+    stored cutoff's name, a number, or a number per segment.
+    """
+    scorer = Scorer(common.active_model(spark, model_dir), "threshold")
+    declared = {f.name: f for f in schemas.APPLICANTS.fields}
+    columns = {f.name: f for f in file_schema(spark, path).fields}
+    for name in scorer.features_used():
+        spec = scorer.model.features.get(name)
+        plain = T.DoubleType() if spec and spec.role == "continuous" else T.StringType()
+        columns[name] = declared.get(name) or T.StructField(name, plain)
+    rows = read_table(spark, path, T.StructType(list(columns.values())))
+    scores = ["segment", "dt_proba", "lr_proba", "prediction"]
+    out = scorer.score(rows.drop(*scores), cutoff).select(*[c for c in columns if c not in scores], *scores)
+    out.write.parquet(output_dir)
+    return spark.read.parquet(output_dir)
+
+
 def model_tables_roundtrip(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the active model's six tables, reload them and score applicants from the copy."""
     tables = read_model_tables(spark, data_dir)
     model_id = active_model_id(tables)
-    folder = folder or stage_path(spark, "models", f"model_{model_id}", input_key(data_dir))
+    folder = folder or fresh_path(spark, "models", f"model_{model_id}")
     save_model_tables(model_tables_of(tables, model_id), folder)
     reloaded = read_model_tables(spark, folder)
     try:

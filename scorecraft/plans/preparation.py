@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from scorecraft.functions.text import level_text
 from scorecraft.operators import cleaning as cl
 from scorecraft.plans import common
-from scorecraft.session import stage_path
-from scorecraft.sources.versioned import input_key
+from scorecraft.session import fresh_path
 from scorecraft.sources import schemas
 from scorecraft.sources.tables import read_table as read_validated, table_path
 
@@ -34,8 +33,8 @@ def quarantine_unlabelled_enrolments(spark: SparkSession, data_dir: str) -> Data
     """Rows whose outcome is neither Complete nor Quit, written to their own table."""
     rows = cl.quarantined(common.enrolments(spark, data_dir)).select(
         "enrolment_id", "loaded_at", "service_status", "reason")
-    path = stage_path(spark, "quarantine", input_key(data_dir))
-    rows.write.mode("overwrite").parquet(path)
+    path = fresh_path(spark, "quarantine")
+    rows.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -109,11 +108,11 @@ def preprocessed(spark: SparkSession, data_dir: str, keep: list[str] | None = No
 def preprocess_enrolments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the labelled table: quarantine unmapped labels, profile missing values, fill, write."""
     raw = common.enrolments(spark, data_dir)
-    cl.quarantined(raw).write.mode("overwrite").parquet(stage_path(spark, "prepare", "quarantine", input_key(data_dir)))
-    cl.missing_profile(raw).write.mode("overwrite").parquet(stage_path(spark, "prepare", "missing_profile", input_key(data_dir)))
+    cl.quarantined(raw).write.parquet(fresh_path(spark, "prepare", "quarantine"))
+    cl.missing_profile(raw).write.parquet(fresh_path(spark, "prepare", "missing_profile"))
     clean, _, _ = cl.clean_training_rows(cl.drop_columns(raw, strict=True))
-    path = stage_path(spark, "prepare", "clean", input_key(data_dir))
-    clean.write.mode("overwrite").parquet(path)
+    path = fresh_path(spark, "prepare", "clean")
+    clean.write.parquet(path)
     return spark.read.parquet(path)
 
 

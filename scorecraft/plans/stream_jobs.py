@@ -36,7 +36,7 @@ def stream_status_updates(spark: SparkSession, data_dir: str, files_per_batch: i
     current = current_rows(common.enrolments(spark, data_dir))
     winners = VersionedTable(spark, base + "/winners")
     source = ingest.read_stream(spark, data_dir, "status_updates", schemas.STATUS_UPDATES, files_per_batch)
-    ingest.stream_status_changes(source, current, winners, base + "/orphans", base + "/checkpoint")
+    ingest.stream_status_changes(source, current, winners, VersionedTable(spark, base + "/orphans"), base + "/checkpoint")
     return ingest.status_table(current, winners).select(
         "enrolment_id", "service_status", "status_changed_at", "status_source")
 

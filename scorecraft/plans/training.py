@@ -36,11 +36,10 @@ from scorecraft.operators.scoring import ENCODED, Scorer
 from scorecraft.operators.tree import Tree, fit_tree, quantile_edges, stored_nodes, tree_table
 from scorecraft.operators.woe import indicator_counts, information_value, woe_table
 from scorecraft.plans import common
-from scorecraft.session import input_state, stage_path
+from scorecraft.session import fresh_path, input_state
 from scorecraft.sources.tables import table_path
 from scorecraft.sources import schemas
 from scorecraft.sources.model_store import BinRule, FeatureSpec, StoredModel, Term, TreeNode
-from scorecraft.sources.versioned import input_key
 
 LABEL = "label"
 KEEP = ["enrolment_id", "loaded_at", "start_year"]
@@ -235,8 +234,8 @@ def _store_model(spark: SparkSession, model: StoredModel, train_rows: int, folde
 def train(spark: SparkSession, raw: DataFrame, out_dir: str, model_id: int = 1, approx_tree: bool = False,
           C: float = 1.0) -> TrainingResult:
     """Train a segmented scorecard from raw labelled deliveries and write everything to ``out_dir``."""
-    quarantined(raw).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    missing_profile(raw).write.mode("overwrite").parquet(f"{out_dir}/missing_profile")
+    quarantined(raw).write.parquet(f"{out_dir}/quarantine")
+    missing_profile(raw).write.parquet(f"{out_dir}/missing_profile")
     drop_columns(raw, strict=True)          # training needs the identifier columns to exist
     clean, med, mode = clean_rows(raw)
     clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
@@ -279,7 +278,7 @@ def train(spark: SparkSession, raw: DataFrame, out_dir: str, model_id: int = 1,
         tables["rules"] = encoding_rules(tables["bin_rules"])
         for name in ("evaluation", "pooled_evaluation", "pooled_terms", "woe", "iv", "tree", "rules", "segments"):
             if name in tables:
-                tables[name].write.mode("overwrite").parquet(f"{out_dir}/{name}")
+                tables[name].write.parquet(f"{out_dir}/{name}")
                 tables[name] = spark.read.parquet(f"{out_dir}/{name}")
         evaluation.unpersist()
         encoded.unpersist()
@@ -301,6 +300,6 @@ def trained(spark: SparkSession, data_dir: str, source: str = "enrolments", appr
             from scorecraft.plans.merging_jobs import merged_enrolments
             merged, _ = merged_enrolments(spark, data_dir)
             raw = merged.select(*[f.name for f in schemas.ENROLMENTS.fields])
-        out = stage_path(spark, "training", source + ("_approx" if approx_tree else ""), input_key(repr((data_dir, state))))
+        out = fresh_path(spark, "training", source + ("_approx" if approx_tree else ""))
         _MEMO[key] = train(spark, raw, out, approx_tree=approx_tree)
     return _MEMO[key]

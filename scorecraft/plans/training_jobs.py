@@ -15,9 +15,8 @@ from scorecraft.operators.scoring import ENCODED, Scorer
 from scorecraft.operators.tree import tree_table
 from scorecraft.plans import common
 from scorecraft.plans import training as tr
-from scorecraft.session import stage_path
+from scorecraft.session import fresh_path
 from scorecraft.sources import schemas
-from scorecraft.sources.versioned import input_key
 
 
 # -- tree and segments --------------------------------------------------------------------------
@@ -49,14 +48,14 @@ def segment_enrolments(spark: SparkSession, data_dir: str) -> DataFrame:
     model = tr.tree_model(tree, 1, tr.fill_specs(med, mode, cont))
     router = Scorer(model, "exact")
     rows = router.with_tree(router.with_filled(clean)).select("enrolment_id", "loaded_at", "dt_proba", "segment")
-    base = stage_path(spark, "segments", input_key(data_dir))
-    rows.write.mode("overwrite").partitionBy("segment").parquet(base + "/rows")
+    base = fresh_path(spark, "segments")
+    rows.write.partitionBy("segment").parquet(base + "/rows")
     from scorecraft.operators.tree import stored_nodes
     from scorecraft.sources import schemas as sc
-    spark.createDataFrame(stored_nodes(tree, 1), sc.TREE_NODES).write.mode("overwrite").parquet(base + "/tree_nodes")
+    spark.createDataFrame(stored_nodes(tree, 1), sc.TREE_NODES).write.parquet(base + "/tree_nodes")
     spark.createDataFrame([(1, None, sc.LABEL_COLUMN, sc.POSITIVE_VALUE, sc.NEGATIVE_VALUE, model.split_threshold,
                             "draft", tree.nodes[""].n)], sc.MODEL_VERSIONS) \
-        .write.mode("overwrite").parquet(base + "/model_versions")
+        .write.parquet(base + "/model_versions")
     return spark.read.parquet(base + "/rows").select("enrolment_id", "loaded_at", "dt_proba", "segment")
 
 
@@ -105,7 +104,7 @@ def segment_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     scorer = Scorer(model, "exact")
     clean = _clean(spark, data_dir)
     encoded = scorer.with_encodings(scorer.with_tree(scorer.with_filled(clean)))
-    base = stage_path(spark, "design_matrix", input_key(data_dir))
+    base = fresh_path(spark, "design_matrix")
     # Long form (one row per row and indicator): level texts may differ only in case.
     items = []
     for seg in model.segments():
@@ -119,7 +118,7 @@ def segment_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
         if arr:
             choice = F.when(F.col("segment") == seg, F.array(*arr)).otherwise(choice)
     encoded.select("segment", "enrolment_id", "loaded_at", tr.LABEL, F.inline(choice)) \
-        .write.mode("overwrite").partitionBy("segment").parquet(base)
+        .write.partitionBy("segment").parquet(base)
     return res.tables["rules"]
 
 
@@ -135,11 +134,11 @@ def segment_logit_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     terms = tr.fit_segment_logits(rows.withColumnRenamed("label", tr.LABEL), scorer.model)
     out = spark.createDataFrame([(t.segment, t.variable, t.coefficient) for ts in terms.values() for t in ts],
                                 "segment string, variable string, coefficient double")
-    base = stage_path(spark, "fits", "segment_logit", input_key(data_dir))
-    out.write.mode("overwrite").parquet(base + "/coefficients")
+    base = fresh_path(spark, "fits", "segment_logit")
+    out.write.parquet(base + "/coefficients")
     spark.createDataFrame([(scorer.model.model_id, t.segment, t.variable, t.feature, t.level, t.coefficient)
                            for ts in terms.values() for t in ts], schemas.SCORECARD_TERMS) \
-        .write.mode("overwrite").parquet(base + "/scorecard_terms")
+        .write.parquet(base + "/scorecard_terms")
     return spark.read.parquet(base + "/coefficients")
 
 
@@ -248,13 +247,13 @@ def insight_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         "segment", F.col("threshold").alias("best_f2_threshold"), "recall")
     advice = f1.join(f2, "segment", "full")
     recommendation = _recommendation(_comparison(res))
-    base = stage_path(spark, "report", input_key(data_dir))
+    base = fresh_path(spark, "report")
     out = []
     for name, df in [("segment_summary", summary), ("top_drivers", drivers), ("warning_indicators", warnings),
                      ("auc_grades", grades), ("resource_allocation", allocation), ("threshold_advice", advice),
                      ("recommendation", recommendation)]:
         path = f"{base}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
         out.append((name, spark.read.parquet(path).count(), path))
     return spark.createDataFrame(out, "table_name string, n_rows bigint, path string")
 

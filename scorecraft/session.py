@@ -66,12 +66,12 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def stage_path(spark: SparkSession, *parts: str) -> str:
-    """A stable path under the shared folder for one stage's output (overwritten on rerun)."""
+    """A stable path under the shared folder for tables and streams that later runs go on with."""
     return "/".join([shared_dir(spark)] + [p.strip("/") for p in parts])
 
 
 def fresh_path(spark: SparkSession, *parts: str) -> str:
-    """A new, unique path under the shared folder (for per-run outputs such as stream sinks)."""
+    """A new, unique path under the shared folder for the output of one run."""
     return stage_path(spark, *parts, uuid.uuid4().hex)
 
 

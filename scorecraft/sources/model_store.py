@@ -192,7 +192,7 @@ def model_tables_of(tables: dict[str, DataFrame], model_id: int) -> dict[str, Da
 
 
 def save_model_tables(tables: dict[str, DataFrame], folder: str) -> None:
-    """Write model tables as ``<folder>/<name>.parquet``, replacing earlier copies."""
+    """Write model tables as ``<folder>/<name>.parquet``; fails if the folder has some already."""
     for name, df in tables.items():
         df.select([f.name for f in schemas.MODEL_TABLES[name].fields]) \
-            .coalesce(1).write.mode("overwrite").parquet(table_path(folder, name))
+            .coalesce(1).write.parquet(table_path(folder, name))

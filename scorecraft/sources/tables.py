@@ -10,7 +10,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -97,16 +97,29 @@ def _require(found: dict[tuple[str, ...], list[str]], declared: T.StructType) ->
             raise SchemaMismatch(f"{files[0]}: missing declared column(s) {', '.join(missing)}")
 
 
+def _format(path: str) -> str:
+    return "csv" if path.rstrip("/").lower().endswith(".csv") else "parquet"
+
+
+def _csv_reader(spark: SparkSession) -> DataFrameReader:
+    return (spark.read.option("header", "true").option("inferSchema", "false").option("escape", '"')
+            .option("multiLine", "true").option("mode", "FAILFAST"))
+
+
+def file_schema(spark: SparkSession, path: str) -> T.StructType:
+    """Columns of a Parquet or headered CSV file (all text) or of a folder's first file."""
+    return (_csv_reader(spark).csv(path) if _format(path) == "csv" else spark.read.parquet(path)).schema
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str | None = None) -> DataFrame:
     """Read Parquet (default) or headered CSV at ``path`` as exactly ``schema``.
 
     The format is taken from ``fmt`` or the path's suffix. Nulls stay null, NaN stays NaN and
     text keeps its bytes. Missing columns or unparseable values raise :class:`SchemaMismatch`.
     """
-    fmt = fmt or ("csv" if path.rstrip("/").lower().endswith(".csv") else "parquet")
+    fmt = fmt or _format(path)
     if fmt == "csv":
-        reader = (spark.read.option("header", "true").option("inferSchema", "false").option("escape", '"')
-                  .option("multiLine", "true").option("mode", "FAILFAST"))
+        reader = _csv_reader(spark)
         found = _files_by_columns(spark, path, reader.csv)
         _require(found, schema)
         names = [f.name for f in schema.fields]

@@ -1,14 +1,16 @@
 """A table kept as numbered, immutable versions in one folder.
 
 Parquet files cannot be updated in place, so an upsert writes the merged rows as a new version
-``v=<number>`` and readers take the highest version whose write completed (``_SUCCESS``).
-Writing version k again (a replayed stream batch) rewrites the same rows, which makes
-upserts idempotent per version number.
+``v=<number>_<attempt>`` and readers take the highest version whose write completed (``_SUCCESS``).
+Writing version k again (a replayed stream batch) adds a folder with the same rows, of which readers
+take one, so upserts are idempotent per version number. Nothing is ever replaced or deleted; old versions
+stay until the storage's own retention removes them.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,25 +27,23 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _dir(self, version: int) -> str:
-        return f"{self.path}/v={version:020d}"
+    def _written(self) -> dict[int, str]:
+        """The folder of each completed version."""
+        names = [n for n in list_dir(self.spark, self.path)
+                 if n.startswith("v=") and path_exists(self.spark, f"{self.path}/{n}/_SUCCESS")]
+        return {int(n[2:].split("_")[0]): f"{self.path}/{n}" for n in sorted(names)}
 
     def versions(self) -> list[int]:
-        done = []
-        for name in list_dir(self.spark, self.path):
-            if name.startswith("v=") and path_exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                done.append(int(name[2:]))
-        return sorted(done)
+        return sorted(self._written())
 
     def latest_version(self, below: int | None = None) -> int | None:
-        vs = [v for v in self.versions() if below is None or v < below]
-        return vs[-1] if vs else None
+        return max((v for v in self._written() if below is None or v < below), default=None)
 
     def read(self, version: int | None = None) -> DataFrame | None:
-        version = self.latest_version() if version is None else version
-        if version is None:
-            return None
-        return self.spark.read.parquet(self._dir(version))
+        """The rows of ``version``, by default the latest; None while there is none."""
+        written = self._written()
+        version = max(written, default=None) if version is None else version
+        return None if version is None else self.spark.read.parquet(written[version])
 
-    def commit(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(self._dir(version))
+    def commit(self, df: DataFrame, version: int, partition_by: tuple[str, ...] = ()) -> None:
+        df.write.partitionBy(*partition_by).parquet(f"{self.path}/v={version:020d}_{uuid.uuid4().hex}")

@@ -54,16 +54,16 @@ def stream_current_enrolments(deliveries: DataFrame, table: VersionedTable, chec
     return _run(writer, available_now)
 
 
-def stream_status_changes(updates: DataFrame, current: DataFrame, winners: VersionedTable, orphans_path: str,
+def stream_status_changes(updates: DataFrame, current: DataFrame, winners: VersionedTable, orphans: VersionedTable,
                           checkpoint: str, available_now: bool = True):
-    """Keep the winning outcome change per enrolment from a stream; orphans go to a side folder."""
+    """Keep the winning outcome change per enrolment from a stream; each version of ``orphans`` holds one batch's."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         prev_v = winners.latest_version(below=version)
         known = batch.join(current.select("enrolment_id"), "enrolment_id", "left_semi")
         winners.commit(winning_updates(known, winners.read(prev_v) if prev_v is not None else None), version)
-        orphan_updates(batch, current).write.mode("overwrite").parquet(f"{orphans_path}/batch={batch_id}")
+        orphans.commit(orphan_updates(batch, current), version)
 
     writer = updates.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)

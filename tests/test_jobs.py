@@ -131,3 +131,22 @@ def test_training_run_writes_a_usable_model(spark, small_dir):
     comparison = training_jobs.approach_comparison(spark, small_dir)
     assert comparison.count() == 9
     assert training_jobs.approach_recommendation(spark, small_dir).first().recommendation in ("pooled", "two_stage")
+
+
+def test_a_named_csv_file_is_scored_to_a_chosen_folder(spark, small_dir, tmp_path):
+    rows = read_table(spark, table_path(small_dir, "applicants"), schemas.APPLICANTS).drop("channel", "arrived_at")
+    path, out = str(tmp_path / "new.csv"), str(tmp_path / "scored")
+    rows.withColumns({"note": F.lit("x"), "segment": F.lit("old")}) \
+        .write.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+    scored = model_scoring.score_file(spark, small_dir, path, out, cutoff=0.0)
+    assert {r.note for r in scored.collect()} == {"x"} and {r.prediction for r in scored.collect()} == {1}
+    keep = ["applicant_id", "segment", "lr_proba"]
+    expected = model_scoring.score_applicants(spark, small_dir).select(keep)
+    assert as_bag(scored.withColumn("applicant_id", F.col("applicant_id").cast("bigint")).select(keep).collect()) == as_bag(expected.collect())
+    with pytest.raises(Exception, match="already exists"):               # nothing is replaced
+        model_scoring.score_file(spark, small_dir, path, out)
+
+
+def test_stage_tables_hold_the_last_run_only(spark, small_dir):
+    first = model_scoring.write_stage_tables(spark, small_dir).count()
+    assert model_scoring.write_stage_tables(spark, small_dir).count() == first

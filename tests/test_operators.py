@@ -192,6 +192,17 @@ def test_auc_equals_pairwise_statistic_and_trapezoid(spark):
     assert trap == pytest.approx(pairwise, abs=1e-12)
 
 
+def test_approx_auc_keeps_its_bound_when_scores_lie_close_together(spark):
+    rnd = random.Random(4)
+    scores = [0.5 + rnd.random() * 1e-9 if rnd.random() < 0.7 else 0.25 for _ in range(20_000)]
+    rows = [("S", s, int(rnd.random() < (s - 0.5) * 1e9)) for s in scores] + [("T", 0.1, 1)]
+    df = spark.createDataFrame(rows, "segment string, lr_proba double, label int")
+    exact, near = ({r.segment: r for r in f(df, ["segment"]).collect()} for f in (ev.roc_auc, ev.approx_roc_auc))
+    assert exact["S"].auc > 0.8 and abs(exact["S"].auc - near["S"].auc) < 0.001
+    assert near["T"].auc is None
+    assert all((exact[s].n_pos, exact[s].n_neg) == (near[s].n_pos, near[s].n_neg) for s in "ST")
+
+
 def test_auc_is_null_without_both_classes(spark):
     df = spark.createDataFrame([("S", 0.3, 1), ("S", 0.6, 1)], "segment string, lr_proba double, label int")
     assert ev.roc_auc(df, ["segment"]).first().auc is None
