@@ -1,10 +1,10 @@
 """Training documents that contain benchmark items, word for word or edited.
 
-1. The n-grams of every benchmark item are counted over all documents. An item's rarer half (ties
-   included) are its seeds, so frequent wording does not lead to needless work, and an item that the corpus
-   repeats very often keeps as many seeds as any other.
+1. All n-grams of a benchmark item are its seeds, frequent ones too: edits may leave no other intact.
 2. Each place where a document has a seed marks a window around the item's expected position.
-3. Smith-Waterman alignment scores window and item word by word: 1 for a match, -0.5 for a change, an extra
+3. Windows that hold too few of the item's words to reach the least score are passed over. This loses nothing,
+   and frequent wording seldom gets further.
+4. Smith-Waterman alignment scores window and item word by word: 1 for a match, -0.5 for a change, an extra
    or a missing word. The sum over the item's words gives a score of 1 for a copy, less for an edited one.
 
 Benchmark items are small beside the corpus, yet unbounded: they are handed to the tasks in portions of a
@@ -24,11 +24,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorecraft.llm.memory import lean
-from scorecraft.llm.words import PLAIN, shingles, slices, split_words
+from scorecraft.llm.words import PLAIN, Words, shingles, slices, split_words
 
 SEED_WORDS = 3
 LEAST_SCORE = 0.5
 PORTION_BYTES = 8 << 20                # benchmark text that a task holds at a time
+PAIRS = 1 << 20                        # places of seeds, once for each item, that a task holds at a time
 HIT = "doc_id bigint, item_id bigint, score double, first_word bigint, last_word bigint"
 
 
@@ -52,15 +53,10 @@ class Items:
         order = np.argsort(grams, kind="stable")
         return Items([i for i, _ in rows], split.hashes, split.bounds, grams[order], item[order], place[order])
 
-    def rare(self, counts: dict[int, int]) -> Items:
-        """Keep the grams of each item that are at most as frequent as its median one."""
-        often = np.array([counts.get(g, 0) for g in self.grams.view(np.int64).tolist()])
-        keep = np.zeros(len(often), dtype=bool)
-        for i in range(len(self.ids)):
-            own = self.item == i
-            if own.any():
-                keep |= own & (often <= np.median(often[own]))
-        return Items(self.ids, self.words, self.bounds, self.grams[keep], self.item[keep], self.place[keep])
+    def part(self, i: int, parts: int) -> Items:
+        """Every ``parts``-th item's seeds, from item ``i`` on."""
+        own = self.item % parts == i
+        return Items(self.ids, self.words, self.bounds, self.grams[own], self.item[own], self.place[own])
 
 
 class _Lookup:
@@ -77,18 +73,6 @@ class _Lookup:
         return maybe[self.values[at] == x[maybe]] if len(self.values) else maybe[:0]
 
 
-@lean
-def _count(batches: Iterator[pa.RecordBatch], grams: np.ndarray, size: int) -> Iterator[pa.RecordBatch]:
-    lookup, total = _Lookup(grams), np.zeros(len(grams), dtype=np.int64)
-    for batch in batches:
-        for _, texts in slices(batch.column(1)):
-            split = split_words(texts, PLAIN)
-            runs, _ = shingles(split.hashes, split.bounds, size)
-            np.add.at(total, np.searchsorted(grams, runs[lookup.hits(runs)]), 1)
-    seen = total > 0
-    yield pa.RecordBatch.from_arrays([pa.array(grams[seen].view(np.int64)), pa.array(total[seen])], ["gram", "n"])
-
-
 def align(windows: np.ndarray, items: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Best local alignment of each row of ``windows`` with the same row of ``items`` (padded; 0 matches nothing).
 
@@ -116,47 +100,74 @@ def align(windows: np.ndarray, items: np.ndarray, lengths: np.ndarray) -> tuple[
     return (best >> 20) / (2 * lengths), best & one - 1, last
 
 
+def most_matches(windows: np.ndarray, items: np.ndarray) -> np.ndarray:
+    """How many words of each row of ``items`` the same row of ``windows`` has; never too few (padded with 0)."""
+    size = 1 << min(max(12, (16 * windows.shape[1]).bit_length()), 16)
+    seen = np.zeros((len(windows), size), dtype=bool)
+    rows, keep = np.arange(len(windows))[:, None], np.uint64(size - 1)
+    seen[rows, windows & keep] = True
+    return (seen[rows, items & keep] & (items != 0)).sum(axis=1)
+
+
+def _windows(split: Words, bounds: np.ndarray, runs: np.ndarray, hits: np.ndarray, items: Items,
+             least: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """Text, item, score, first and last word of each passage that the seeds at ``hits`` lead to."""
+    sizes = np.diff(items.bounds)
+    low, high = (np.searchsorted(items.grams, runs[hits], side) for side in ("left", "right"))
+    each = np.repeat(np.arange(len(hits)), high - low)                   # a seed may belong to several items
+    if not len(each):
+        return
+    seed = np.arange(len(each)) - np.repeat(np.cumsum(high - low) - (high - low), high - low) + low[each]
+    doc = np.searchsorted(bounds, hits, "right")[each] - 1
+    item = items.item[seed]
+    begins = hits[each] - bounds[doc] - items.place[seed]                # where the item would begin in the document
+    order = np.lexsort((begins, item, doc))
+    doc, item, begins = doc[order], item[order], begins[order]
+    slack = sizes[item] // 4 + 2
+    new = np.ones(len(doc), dtype=bool)
+    new[1:] = (doc[1:] != doc[:-1]) | (item[1:] != item[:-1]) | (begins[1:] - begins[:-1] > slack[1:])
+    first = np.flatnonzero(new)
+    end = np.append(first[1:], len(doc)) - 1
+    doc, item, slack = doc[first], item[first], slack[first]
+    own = split.bounds[doc]
+    start = np.maximum(begins[first] - slack, 0)
+    stop = np.minimum(begins[end] + sizes[item] + slack, split.bounds[doc + 1] - own)
+
+    def words(some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        width, length = (np.arange(int(n[some].max())) for n in (stop - start, sizes[item]))
+        windows = split.hashes[np.minimum((own + start)[some, None] + width, len(split.hashes) - 1)]
+        wanted = items.words[np.minimum(items.bounds[item[some], None] + length, len(items.words) - 1)]
+        return np.where(width < (stop - start)[some, None], windows, 0), np.where(length < sizes[item[some], None], wanted, 0)
+
+    def portions(some: np.ndarray) -> list[np.ndarray]:
+        return np.array_split(some, math.ceil(len(some) / 512)) if len(some) else []
+
+    by_width = np.argsort(stop - start, kind="stable")
+    promising = [some[most_matches(*words(some)) >= least * sizes[item[some]]] for some in portions(by_width)]
+    for some in portions(np.concatenate(promising)):
+        score, a, b = align(*words(some), sizes[item[some]])
+        good = score >= least
+        chosen = some[good]
+        yield doc[chosen], item[chosen], score[good], start[chosen] + a[good], start[chosen] + b[good]
+
+
 @lean
 def _search(batches: Iterator[pa.RecordBatch], items: Items, size: int, least: float) -> Iterator[pa.RecordBatch]:
-    lookup, sizes = _Lookup(items.grams), np.diff(items.bounds)
+    lookup = _Lookup(items.grams)
     for batch in batches:
         for offset, texts in slices(batch.column(1)):
             split = split_words(texts, PLAIN)
             runs, bounds = shingles(split.hashes, split.bounds, size)
             hits = lookup.hits(runs)
-            if not len(hits):
-                continue
-            low, high = (np.searchsorted(items.grams, runs[hits], side) for side in ("left", "right"))
-            each = np.repeat(np.arange(len(hits)), high - low)           # a seed may belong to several items
-            seed = np.arange(len(each)) - np.repeat(np.cumsum(high - low) - (high - low), high - low) + low[each]
-            doc = np.searchsorted(bounds, hits, "right")[each] - 1
-            item = items.item[seed]
-            begins = hits[each] - bounds[doc] - items.place[seed]        # where the item would begin in the document
-            order = np.lexsort((begins, item, doc))
-            doc, item, begins = doc[order], item[order], begins[order]
-            slack = sizes[item] // 4 + 2
-            new = np.ones(len(doc), dtype=bool)
-            new[1:] = (doc[1:] != doc[:-1]) | (item[1:] != item[:-1]) | (begins[1:] - begins[:-1] > slack[1:])
-            first = np.flatnonzero(new)
-            end = np.append(first[1:], len(doc)) - 1
-            doc, item, slack = doc[first], item[first], slack[first]
-            own = split.bounds[doc]
-            start = np.maximum(begins[first] - slack, 0)
-            stop = np.minimum(begins[end] + sizes[item] + slack, split.bounds[doc + 1] - own)
-            for some in np.array_split(np.argsort(stop - start, kind="stable"), math.ceil(len(doc) / 512)):
-                width = np.arange(int((stop - start)[some].max()))
-                inside = width < (stop - start)[some, None]
-                windows = np.where(inside, split.hashes[np.minimum((own + start)[some, None] + width, len(split.hashes) - 1)], 0)
-                length = np.arange(int(sizes[item[some]].max()))
-                wanted = items.words[np.minimum(items.bounds[item[some], None] + length, len(items.words) - 1)]
-                score, a, b = align(windows, wanted, sizes[item[some]])
-                good = score >= least
-                chosen = some[good]
-                ids = batch.column(0).take(pa.array(offset + doc[chosen]))
-                yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array([items.ids[i] for i in item[chosen]], pa.int64()), pa.array(score[good]),
-                     pa.array(start[chosen] + a[good]), pa.array(start[chosen] + b[good])],
-                    [c.split()[0] for c in HIT.split(", ")])
+            pairs = sum(np.searchsorted(items.grams, runs[hits], side).sum() * sign for side, sign in (("right", 1), ("left", -1)))
+            parts = max(1, math.ceil(pairs / PAIRS))
+            for part in range(parts):
+                own = items if parts == 1 else items.part(part, parts)
+                for doc, item, score, first, last in _windows(split, bounds, runs, hits, own, least):
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).take(pa.array(offset + doc)), pa.array([items.ids[i] for i in item], pa.int64()),
+                         pa.array(score), pa.array(first), pa.array(last)],
+                        [c.split()[0] for c in HIT.split(", ")])
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -178,10 +189,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str =
     for portion in range(portions):
         own = tests.where(F.pmod(F.xxhash64("text"), F.lit(portions)) == portion).collect()
         items = Items.of([(r.item_id, r.text) for r in own], seed_words)
-        counts = (rows.mapInArrow(partial(_count, grams=np.unique(items.grams), size=seed_words), "gram bigint, n bigint")
-                  .groupBy("gram").agg(F.sum("n").alias("n")).collect())  # one row for each of the portion's n-grams at most
-        seeds = items.rare({r.gram: r.n for r in counts})
-        hits = rows.mapInArrow(partial(_search, items=seeds, size=seed_words, least=least_score), HIT)
+        hits = rows.mapInArrow(partial(_search, items=items, size=seed_words, least=least_score), HIT)
         found = hits if found is None else found.unionAll(hits)
     best = F.max(F.struct("score", "first_word", "last_word")).alias("best")
     return found.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
