@@ -170,7 +170,13 @@ KINDS: tuple[tuple[str, str, Callable[[str, Permutation], str | None]], ...] = (
 _ANY = re.compile(r"(?<![\w.+@-])(?:" + "|".join(f"(?P<{kind}>{pattern})" for kind, pattern, _ in KINDS).replace(
     r"\d", "[0-9]") + ")")
 _HINT = re.compile(r"[0-9@]").search
-_CARD = re.compile(r"[0-9]{13,19}")
+_ONE = {kind: re.compile(pattern.replace(r"\d", "[0-9]")) for kind, pattern, _ in KINDS}
+_DIGITS = re.compile(r"[0-9]+")
+_RUN = re.compile(r"[0-9]+(?:[ -][0-9]+)*")
+#: A card number as it is usually written, whatever follows; the shortest form that is valid counts.
+_USUAL_CARDS = tuple(re.compile(p + r"(?!\w)") for p in (
+    r"[0-9]{13,19}", r"[0-9]{4}([ -])[0-9]{6}\1[0-9]{4,5}", r"[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}",
+    r"[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}\1[0-9]{3}"))
 
 
 @lru_cache(maxsize=64)
@@ -178,24 +184,94 @@ def _permutation(key: bytes, kind: str, reverse: bool) -> Permutation:
     return Permutation(key, kind, reverse)
 
 
+def _usual_card(text: str, at: int, p: Permutation) -> tuple[int, str] | None:
+    """End and pseudonym of a card number in usual groups at ``at``."""
+    for i, pattern in enumerate(_USUAL_CARDS):
+        match = pattern.match(text, at)
+        new = _card(match[0], p) if match else None
+        while new and any((m := shorter.match(new)) and _card(m[0], p) for shorter in _USUAL_CARDS[:i]):
+            new = _card(new, p)                                        # it must not read as a shorter card with more digits
+        if new:
+            return match.end(), new
+    return None
+
+
+def _number(text: str, at: int, key: bytes, reverse: bool, cards_only: bool) -> tuple[int, str, str] | None:
+    """End, pseudonym and kind of the value that begins at ``at``, where more digits may follow it."""
+    card = _permutation(key, "card", reverse)
+    if found := _usual_card(text, at, card):
+        return *found, "card"
+    for kind in () if cards_only else ("date", "identity", "phone"):
+        match = _ONE[kind].match(text, at)
+        if match and not re.match("-[0-9]", text[match.end():match.end() + 2]):
+            if new := _REPLACE[kind](match[0], _permutation(key, kind, reverse)):
+                return match.end(), new, kind
+    return None
+
+
+def _other_card(text: str, at: int, p: Permutation) -> tuple[int, str | None]:
+    """End and pseudonym of a card number in other groups: the longest valid run, or the end of what was tried.
+
+    Runs that stop before more digits need groups of three digits or more, since columns of small numbers
+    would often pass the check by chance.
+    """
+    match = _ONE["card"].match(text, at)
+    tried = end = match.end() if match else at
+    while end > at and sum(c.isdigit() for c in text[at:end]) >= 13:
+        if new := _card(text[at:end], p):
+            return end, new
+        if min(map(len, re.split("[ -]", text[at:end]))) < 3:
+            break
+        end = max(text.rfind(" ", at, end), text.rfind("-", at, end))
+    return tried, None
+
+
+def _numbers(text: str, key: bytes, reverse: bool, kinds: list[str]) -> str:
+    """Replace the values in a run of digit groups, of which each may begin one."""
+    out, at, tried, fresh = [], 0, 0, True
+    while at < len(text):
+        found = _number(text, at, key, reverse, not fresh)
+        if not found and fresh and at >= tried:
+            tried, new = _other_card(text, at, _permutation(key, "card", reverse))
+            found = (tried, new, "card") if new else None
+        if found:
+            end, new, kind = found
+            kinds.append(kind)
+        else:
+            end = _DIGITS.match(text, at).end()
+            new = text[at:end]
+        out += [new, text[end:end + 1]]
+        fresh = bool(found) or text[end:end + 1] == " "                # after a hyphen, only check digits tell a value
+        at = end + 1
+    return "".join(out)
+
+
 def pseudonymise(text: str, key: bytes, reverse: bool = False) -> tuple[str, list[str]]:
-    """The text with its personal data replaced, and the kinds of what was replaced, in order."""
+    """The text with its personal data replaced, and the kinds of what was replaced, in order.
+
+    Numbers may stand side by side, such as a card's with its expiry date. A card number in unusual groups
+    with more digits after it is replaced too, but ``reverse`` may then read its end differently.
+    """
     if not _HINT(text):
         return text, []
     kinds: list[str] = []
-
-    def replace(match: re.Match) -> str:
-        kind = match.lastgroup
-        new = _REPLACE[kind](match[0], _permutation(key, kind, reverse))
-        if new is None and kind == "card":                             # numbers side by side: each may be valid by itself
-            parts = _CARD.sub(lambda m: _card(m[0], _permutation(key, "card", reverse)) or m[0], match[0])
-            new = parts if parts != match[0] else None
-        if new is None:
-            return match[0]
-        kinds.append(kind)
-        return new
-
-    return _ANY.sub(replace, text), kinds
+    out, at = [], 0
+    while match := _ANY.search(text, at):
+        kind, end = match.lastgroup, match.end()
+        if kind == "card":
+            end = _RUN.match(text, match.start()).end()
+            if re.match(r"\w", text[end:end + 1]):                     # the last group belongs to a word
+                end = max(match.end(), text.rfind(" ", 0, end), text.rfind("-", 0, end))
+            new = _numbers(text[match.start():end], key, reverse, kinds)
+        else:
+            new = _REPLACE[kind](match[0], _permutation(key, kind, reverse))
+            if new is None:
+                new = match[0]
+            else:
+                kinds.append(kind)
+        out += [text[at:match.start()], new]
+        at = end
+    return "".join(out) + text[at:], kinds
 
 
 _REPLACE = {kind: function for kind, _, function in KINDS}
