@@ -6,7 +6,8 @@ document's score is a logistic function of the expected number of toxic tokens,
 
 Training needs labelled documents only. Features that occur far more often in toxic than in clean documents of
 the sample label the tokens, the field is fitted on these, and the document score on documents kept aside.
-The sample has a fixed size, whatever the corpus (``train_documents``); everything else covers all rows.
+The sample has a fixed size, whatever the corpus (``train_documents``); everything else covers all rows. Both
+classes are counted over all labels, and the document score is corrected from the sample's mix to theirs.
 """
 
 from __future__ import annotations
@@ -178,13 +179,17 @@ def train(texts: pa.Array, toxic_text: np.ndarray, epochs: int = 12, rate: float
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
         train_documents: int = TRAIN_DOCUMENTS) -> bytes:
-    """Train on at most ``train_documents`` labelled rows, half of them toxic, in one task.
+    """Train on at most ``train_documents`` labelled rows, at most half of each class, in one task.
+
+    A score of 0.5 means even odds among all labelled documents, whatever share of each class the sample has.
 
     The sample is picked by a hash of the id, so it is the same in every run. Rows with a null label, id or
     text are not used. Raises ``ValueError`` if a class has fewer than two documents.
     """
     known = (labels.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{label_col}`").cast("int").alias("toxic"))
              .where("id is not null and toxic in (0, 1)"))
+    of_class = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
+    thinned = [max(1.0, of_class.get(value, 0) / (train_documents // 2)) for value in (0, 1)]
     sample = None
     for value in (0, 1):
         some = known.where(F.col("toxic") == value).orderBy(F.xxhash64("id"), "id").limit(train_documents // 2)
@@ -197,8 +202,9 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
         toxic = table.column("toxic").to_numpy().astype(bool)
         if min(toxic.sum(), (~toxic).sum()) < 2:
             return pa.table({"model": pa.array([], pa.binary())})
-        held = io.BytesIO()
-        np.savez_compressed(held, **train(table.column("text").combine_chunks(), toxic))
+        held, parts = io.BytesIO(), train(table.column("text").combine_chunks(), toxic)
+        parts["score"][0] += np.log(thinned[1] / thinned[0])
+        np.savez_compressed(held, **parts)
         give_back()
         return pa.table({"model": pa.array([held.getvalue()], pa.binary())})
 
