@@ -3,7 +3,11 @@
 A page becomes a tree of elements and text blocks. Every block gives points for its length and its
 commas to its parent, half of them to the grandparent and less further up. An element's score is
 discounted by the share of its text that lies in links. The element with the highest score is the main
-container; its siblings stay if they score well themselves or hold plain prose.
+container; its siblings stay if they score well themselves or hold plain prose. Inside an article or main
+element, everything but link lists stays.
+
+Elements whose class names something beside the article are hidden. If that hides most of a page, such as
+a wrapper named after its sidebar, the page is read again with those wrappers shown.
 """
 
 from __future__ import annotations
@@ -30,7 +34,7 @@ BLOCKS = frozenset("""
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Words in an element's class, id or role that mark something beside the article.
 ASIDE = re.compile(
-    r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|newsletter|subscribe|popup|"
+    r"(?i)(?<!\bhas)(?<!\bwith)(?<!\bno)(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|newsletter|subscribe|popup|"
     r"modal|nav\w*|menu|breadcrumbs?|sidebar|side|widget|related|recommended|share|social|footer|header|masthead|"
     r"comments?|replies|disqus|respond|login|signup|search|toolbar|pagination|pager|skip|alert|complementary|"
     r"navigation|contentinfo)(?:$|[\s_-])")
@@ -40,18 +44,31 @@ _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr",
 
 
 class _Element:
-    __slots__ = ("name", "parent", "hidden", "points", "chars", "linked", "blocks")
+    __slots__ = ("name", "parent", "hidden", "points", "chars", "linked", "blocks", "aside")
 
     def __init__(self, name: str, parent: _Element | None, hidden: bool):
         self.name, self.parent, self.hidden = name, parent, hidden
         self.points, self.chars, self.linked, self.blocks = 0.0, 0, 0, 0
+        self.aside: _Aside | None = parent.aside if parent else None
+
+
+class _Aside:
+    """An element that its class hides, with the text in it and whether it has the page's title or main part."""
+
+    __slots__ = ("number", "outer", "chars", "titled")
+
+    def __init__(self, number: int, outer: _Aside | None):
+        self.number, self.outer, self.chars, self.titled = number, outer, 0, False
 
 
 class _Page(HTMLParser):
     """Collects text blocks in page order, each with the element that holds it."""
 
-    def __init__(self) -> None:
+    def __init__(self, shown: frozenset[int] = frozenset()) -> None:
+        """``shown``: elements, by their number among those with such a class, that stay visible."""
         super().__init__(convert_charrefs=True)
+        self.shown, self.asides, self.chars, self.found = shown, [], 0, 0
+        self.titled = False            # outside hidden elements
         self.at = self.root = _Element("", None, False)
         self.blocks: list[tuple[_Element, str, int]] = []
         self.text: list[str] = []
@@ -69,12 +86,22 @@ class _Page(HTMLParser):
             self.links += 1
         elif tag in BLOCKS or tag in LEFT_OUT:
             hidden = self.at.hidden or tag in LEFT_OUT and not (tag == "header" and self._inside("article"))
+            aside = False
             for name, value in attrs:
                 if name in ("class", "id", "role") and tag not in ("html", "body", "article", "main") and value:
-                    hidden = hidden or bool(ASIDE.search(value))
+                    aside = aside or bool(ASIDE.search(value))
                 elif name in ("hidden", "aria-hidden"):
                     hidden = hidden or value in (None, "", "hidden", "true")
             self.at = _Element(tag, self.at, hidden)
+            if aside:
+                self.found += 1
+                if not hidden and self.found not in self.shown:
+                    self.at.aside = _Aside(self.found, self.at.aside)
+                    self.asides.append(self.at.aside)
+            if self.at.aside:
+                self.at.aside.titled |= tag in ("h1", "main")
+            else:
+                self.titled |= tag in ("h1", "main", "article")
 
     def _inside(self, tag: str) -> bool:
         e = self.at
@@ -99,7 +126,11 @@ class _Page(HTMLParser):
                 self.at = e.parent
 
     def handle_data(self, data: str) -> None:
-        if not self.at.hidden:
+        if self.at.aside:
+            if not self.at.hidden:
+                self.at.aside.chars += len(data.strip())
+        elif not self.at.hidden:
+            self.chars += len(data.strip())
             self.text.append(data)
             if self.links:
                 self.in_links += len(data)
@@ -112,6 +143,25 @@ class _Page(HTMLParser):
             self.text, self.in_links = [], 0
 
 
+    def wrappers(self) -> frozenset[int]:
+        """Hidden elements that hold most of the page's text and its title, or nearly all of a page without one."""
+        for aside in reversed(self.asides):                              # inner ones come later
+            if aside.outer:
+                aside.outer.chars += aside.chars
+                aside.outer.titled |= aside.titled
+        total = self.chars + sum(aside.chars for aside in self.asides if not aside.outer)
+        return frozenset(aside.number for aside in self.asides
+                         if (aside.titled or not self.titled) and aside.chars > total * (0.5 if aside.titled else 0.9))
+
+
+def _read(html: str, shown: frozenset[int] = frozenset()) -> _Page:
+    page = _Page(shown)
+    page.feed(html)
+    page.close()
+    page.end_block()
+    return page
+
+
 def _score(page: _Page) -> _Element:
     """Pass points of all blocks upwards; return the best container."""
     seen: dict[int, _Element] = {}
@@ -139,25 +189,30 @@ def main_text(html: str | None) -> str:
     """
     if not html:
         return ""
-    page = _Page()
-    page.feed(html)
-    page.close()
-    page.end_block()
+    page = _read(html)
+    if wrappers := page.wrappers():
+        page = _read(html, wrappers)
     if not page.blocks:
         return ""
     best = _score(page)
     least = max(10.0, best.points * 0.2)
-    kept: dict[int, bool] = {}
+    article = best
+    while article and article.name not in ("article", "main"):
+        article = article.parent
+    kept: dict[int, int] = {id(best): 2}
 
-    def belongs(e: _Element | None) -> bool:
-        """Inside the best container, or in a sibling of it that scores well or is plain prose."""
+    def belongs(e: _Element | None) -> int:
+        """2 inside the best container or a sibling that scores well or is plain prose; 1 elsewhere in its article."""
         if e is None:
-            return False
+            return 0
         if id(e) not in kept:
-            density = e.linked / max(e.chars, 1)
-            kept[id(e)] = e is best or belongs(e.parent) or e.parent is not None and e.parent is best.parent and (
-                e.points * (1 - density) >= least or e.name in ("p", "h1", "h2", "blockquote", "pre", "ul", "ol", "table")
-                and density < 0.25)
+            density, outer = e.linked / max(e.chars, 1), belongs(e.parent)
+            if outer == 2 or e.parent is not None and e.parent is best.parent and (
+                    e.points * (1 - density) >= least or e.name in ("p", "h1", "h2", "blockquote", "pre", "ul", "ol", "table")
+                    and density < 0.25):
+                kept[id(e)] = 2
+            else:
+                kept[id(e)] = int(e is article or outer == 1 and density < 0.5)
         return kept[id(e)]
 
     return "\n".join(words for element, words, _ in page.blocks if belongs(element))
