@@ -1,6 +1,6 @@
 """Jobs over the tables of a data folder: each applies one corpus operator to a whole table.
 
-``data_dir`` holds ``documents``, ``pages``, ``benchmark`` and ``labels`` as ``<table>.parquet``.
+``data_dir`` holds ``documents``, ``pages``, ``embeddings``, ``benchmark`` and ``labels`` as ``<table>.parquet``.
 """
 
 from __future__ import annotations
@@ -10,14 +10,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorecraft.llm import decontamination, fingerprints, html_text, licenses, near_duplicates, passages, pieces
-from scorecraft.llm import pseudonyms, toxicity, warc
+from scorecraft.llm import decontamination, fingerprints, html_text, importance, licenses, near_duplicates, passages
+from scorecraft.llm import pieces, pseudonyms, toxicity, url_filter, warc, whitening
 from scorecraft.session import fresh_path
 from scorecraft.sources.tables import table_path
 
 TOKENIZER_DIR = "TOKENIZER_DIR"        # environment variable: folder with the SentencePiece model file
 MODEL_FILE = "piece_bpe_32k.model"
 KEY_CONF = "spark.scorecraft.pseudonymKey"
+URL_RULES = [url_filter.Rule("block", "net"), url_filter.Rule("allow", "example.net", "/en/"),
+             url_filter.Rule("block", "example.com", "/de/"), url_filter.Rule("allow", "org", "/fr/")]
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -101,3 +103,21 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """License names, notices and texts in all documents."""
     return licenses.license_summary(licenses.find_licenses(_table(spark, data_dir, "documents")))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All usable embeddings on their first 32 principal components, each scaled to unit variance."""
+    out = whitening.whitened_vectors(_table(spark, data_dir, "embeddings"), wanted=32)
+    return out.select("vec_id", "component", "n", F.col("deviation").cast("bigint").alias("deviation"), "whitened", "explained",
+                      "identity_error")
+
+
+def filtered_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages to keep by their URL: by rule, else by trust and distrust of their hosts."""
+    return url_filter.judge_urls(_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance weights of all documents towards the benchmark's texts, and the tenth that is drawn by them."""
+    out = importance.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return out.select("doc_id", "n_features", "weight", "score", "rank")
