@@ -6,6 +6,8 @@ tiny final merge); per-column results come back as rows via ``unpivot``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,10 +39,10 @@ def labelled(df: DataFrame, status_col: str = schemas.LABEL_COLUMN, name: str =
     return kept.withColumn(name, label_expr(status_col, positive, negative))
 
 
-def quarantined(df: DataFrame, status_col: str = schemas.LABEL_COLUMN) -> DataFrame:
+def quarantined(df: DataFrame, table: schemas.LabelledTable = schemas.ENROLMENT_TABLE) -> DataFrame:
     """Rows whose outcome does not map, with ``reason`` = 'unmapped_label'."""
-    return with_label(df, status_col, "_label").where(F.col("_label").isNull()) \
-        .drop("_label").withColumn("reason", F.lit("unmapped_label"))
+    mapped = F.col(table.label_column).isin(table.positive, table.negative)
+    return df.where(~F.coalesce(mapped, F.lit(False))).withColumn("reason", F.lit("unmapped_label"))
 
 
 def label_distribution(df: DataFrame, status_col: str = schemas.LABEL_COLUMN) -> DataFrame:
@@ -87,11 +89,10 @@ def missing_profile(df: DataFrame) -> DataFrame:
 
 def column_profile(df: DataFrame) -> DataFrame:
     """Type name and exact distinct non-null count per column (NaN is one value)."""
-    wide = df.agg(*[F.count_distinct(F.col(c)).alias(c) for c in df.columns])
-    long = wide.unpivot([], df.columns, "column_name", "n_distinct")
     types = df.sparkSession.createDataFrame(
-        [(f.name, f.dataType.simpleString()) for f in df.schema.fields], "column_name string, data_type string")
-    return long.join(F.broadcast(types), "column_name").select("column_name", "data_type", "n_distinct")
+        [(f.name, f.dataType.simpleString()) for f in df.schema.fields], "feature string, data_type string")
+    return distinct_counts(df, [], df.columns, nan_is_missing=False).join(F.broadcast(types), "feature").select(
+        F.col("feature").alias("column_name"), "data_type", "n_distinct")
 
 
 def numeric_long(df: DataFrame, columns: list[str], keys: list[str] | None = None) -> DataFrame:
@@ -147,17 +148,27 @@ def apply_fills(df: DataFrame, numeric: dict[str, float | None], text: dict[str,
     return df.withColumns(cols)
 
 
-def distinct_counts(df: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
-    """Exact distinct non-null count per key group and column (NaN as null for numbers)."""
+FEW_VALUES = 1000                      # distinct values that are gathered in one set
+
+
+def distinct_counts(df: DataFrame, keys: list[str], columns: list[str], nan_is_missing: bool = True) -> DataFrame:
+    """Exact distinct non-null count per key group and column: keys, ``feature`` and ``n_distinct``.
+
+    An estimate first tells columns with few values, which are counted together in small sets. Each other column is
+    counted by itself, so no row is ever copied once per column.
+    """
     types = {f.name: f.dataType for f in df.schema.fields}
-    cols = []
-    for c in columns:
-        if isinstance(types[c], (T.DoubleType, T.FloatType)):
-            cols.append(F.count_distinct(numeric_value(F.col(c), types[c])).alias(c))
-        else:
-            cols.append(F.count_distinct(F.col(c)).alias(c))
-    wide = df.groupBy(*keys).agg(*cols)
-    return wide.unpivot(keys, columns, "feature", "n_distinct")
+    decimals = [c for c in columns if isinstance(types[c], (T.DoubleType, T.FloatType))]
+    values = {c: numeric_value(F.col(c), types[c]) if nan_is_missing and c in decimals else F.col(c) for c in columns}
+    whole = [c for c in columns if c not in decimals]
+    sizes = df.agg(F.lit(0), *[F.approx_count_distinct(c) for c in whole]).first()[1:]
+    few = [c for c, size in zip(whole, sizes) if size <= FEW_VALUES]
+    parts = [df.groupBy(*keys).agg(F.count_distinct(values[c]).alias("n_distinct")).select(*keys, F.lit(c).alias("feature"), "n_distinct")
+             for c in columns if c not in few]
+    if few:
+        sets = df.groupBy(*keys).agg(*[F.size(F.collect_set(c)).cast("bigint").alias(c) for c in few])
+        parts.append(sets.unpivot(keys, few, "feature", "n_distinct"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def training_fills(rows: DataFrame, numeric: list[str], text: list[str]) -> tuple[dict, dict]:
@@ -167,18 +178,16 @@ def training_fills(rows: DataFrame, numeric: list[str], text: list[str]) -> tupl
     return med, mode
 
 
-def clean_training_rows(raw: DataFrame, numeric: list[str] = schemas.NUMERIC_FEATURES,
-                        text: list[str] = schemas.TEXT_FEATURES, keep: list[str] | None = None,
-                        status_col: str = schemas.LABEL_COLUMN) -> tuple[DataFrame, dict, dict]:
-    """Labelled rows with the label as 0/1 in ``status_col``, identifiers dropped and features filled.
+def clean_training_rows(raw: DataFrame, table: schemas.LabelledTable = schemas.ENROLMENT_TABLE,
+                        keep: list[str] | None = None) -> tuple[DataFrame, dict, dict]:
+    """Labelled rows with the label as 0/1 in its column, identifiers dropped and features filled.
 
-    Numeric features become double and take their exact median; text features take their
-    mode. Columns in ``keep`` (for example row identifiers) are carried along unchanged.
+    Numeric features become double and take their exact median; others become text and take their mode. Columns in
+    ``keep`` (for example row identifiers) are carried along unchanged.
     """
-    keep = keep or []
-    rows = labelled(raw, status_col, "_label")
-    med, mode = training_fills(rows, numeric, text)
+    rows = labelled(raw, table.label_column, "_label", table.positive, table.negative)
+    med, mode = training_fills(rows, list(table.numeric), list(table.text))
     filled = apply_fills(rows, med, mode)
-    features = [c for c in raw.columns if c in set(numeric) | set(text)]
-    out = filled.select(*keep, F.col("_label").alias(status_col), *[F.col(c) for c in features])
+    features = [c for c in raw.columns if c in table.features]
+    out = filled.select(*(keep or []), F.col("_label").alias(table.label_column), *[F.col(c) for c in features])
     return out, med, mode

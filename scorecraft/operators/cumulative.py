@@ -9,10 +9,18 @@ groups × ranges). The result is exact; only the range boundaries are approximat
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from scorecraft.operators.splits import cell_of
 
 DEFAULT_RANGES = 64
+MAX_GROUPS = 10_000                    # of exact quantiles
+_ENDS = T.StructType([T.StructField("range", T.IntegerType()), T.StructField("_low", T.DoubleType()), T.StructField("_high", T.DoubleType())])
 
 
 def running_totals(df: DataFrame, keys: list[str], order_col: str, value_cols: list[str],
@@ -55,25 +63,54 @@ def exact_quantiles(long_df: DataFrame, keys: list[str], value_col: str,
     For p, with n values sorted ascending, position h = (n - 1) p; the result is
     v[floor(h)] + (v[ceil(h)] - v[floor(h)]) (h - floor(h)). For p = 0.5 this is the middle value,
     or the mean of the two middle values for an even count. Returns one row per key group and
-    probability: keys, ``p``, ``q`` and ``n`` (non-null count).
+    probability: keys, ``p``, ``q`` and ``n`` (non-null count). Groups, such as columns by segment, must be few.
+
+    Nothing is sorted: the values of each group are counted in cells of its range, and only the cells that hold a
+    wanted position are cut into finer ones and counted again, until they hold a single value.
     """
-    vals = long_df.where(F.col(value_col).isNotNull()).select(*keys, F.col(value_col).cast("double").alias("_v"))
-    hist = vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    cum = running_totals(hist, keys, "_v", ["_c"])                       # cum__c: rows with value <= _v
-    totals = hist.groupBy(*keys).agg(F.sum("_c").alias("n"))
-    probs = F.array(*[F.lit(float(p)) for p in probabilities])
-    wanted = totals.select(*keys, "n", F.explode(probs).alias("p")).withColumn("_h", (F.col("n") - 1) * F.col("p"))
-    wanted = wanted.withColumns({"_lo": F.floor("_h"), "_hi": F.ceil("_h")})
-    # A histogram row covers 0-based ranks [cum - c, cum - 1].
-    joined = cum.join(F.broadcast(wanted), keys, "inner")
-    lo_hit = (F.col("cum__c") - F.col("_c") <= F.col("_lo")) & (F.col("_lo") < F.col("cum__c"))
-    hi_hit = (F.col("cum__c") - F.col("_c") <= F.col("_hi")) & (F.col("_hi") < F.col("cum__c"))
-    picked = joined.groupBy(*keys, "p", "n", "_h", "_lo").agg(
-        F.max(F.when(lo_hit, F.col("_v"))).alias("_vlo"), F.max(F.when(hi_hit, F.col("_v"))).alias("_vhi"))
-    frac = F.col("_h") - F.col("_lo")
-    q = F.when(frac == 0, F.col("_vlo")).when(frac == 0.5, (F.col("_vlo") + F.col("_vhi")) / 2) \
-        .otherwise(F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * frac)
-    return picked.select(*keys, "p", q.alias("q"), "n")
+    spark = long_df.sparkSession
+    values = long_df.where(F.col(value_col).isNotNull()).select(*keys, F.col(value_col).cast("double").alias("_v"))
+    found = values.groupBy(*keys).agg(F.count("*").alias("n"), F.min("_v").alias("_low"), F.max("_v").alias("_high"))
+    groups = found.limit(MAX_GROUPS + 1).collect()
+    if len(groups) > MAX_GROUPS:
+        raise ValueError(f"more than {MAX_GROUPS} groups")
+    ends = spark.createDataFrame([(*r[:len(keys)], i, r._low, r._high) for i, r in enumerate(groups)],
+                                 T.StructType([*found.select(*keys).schema.fields, *_ENDS.fields]))
+    same = [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys]
+    joined = values.alias("a").join(F.broadcast(ends.alias("b")), reduce(Column.__and__, same, F.lit(True)))
+    rest = joined.select("range", cell_of(F.col("_v"), F.col("_low"), F.col("_high")).alias("cell"), "_v")
+    # Positions by group, each with the range that holds it and the number of the group's values below that range.
+    open_ranks = {(i, rank): (i, 0) for i, r in enumerate(groups) for p in probabilities
+                  for rank in (math.floor((r.n - 1) * p), math.ceil((r.n - 1) * p))}
+    exact: dict[tuple[int, int], float] = {}
+    while open_ranks:
+        cells: dict[int, list] = {}
+        for c in rest.groupBy("range", "cell").agg(F.count("*").alias("n"), F.min("_v").alias("low"), F.max("_v").alias("high")).collect():
+            cells.setdefault(c.range, []).append(c)
+        inner: dict[tuple[int, int], tuple] = {}
+        for (group, rank), (number, below) in list(open_ranks.items()):
+            for c in sorted(cells[number], key=lambda c: c.cell):
+                if rank < below + c.n:
+                    break
+                below += c.n
+            if c.low == c.high:
+                exact[group, rank] = c.low
+                del open_ranks[group, rank]
+            else:
+                new = inner.setdefault((number, c.cell), (number, c.cell, len(inner), c.low, c.high))
+                open_ranks[group, rank] = new[2], below
+        if inner:
+            narrow = spark.createDataFrame(list(inner.values()), "range int, cell bigint, inner int, low double, high double")
+            rest = rest.join(F.broadcast(narrow), ["range", "cell"]).select(
+                F.col("inner").alias("range"), cell_of(F.col("_v"), F.col("low"), F.col("high")).alias("cell"), "_v")
+    out = []
+    for i, r in enumerate(groups):
+        for p in map(float, probabilities):
+            h = (r.n - 1) * p
+            low, high, part = exact[i, math.floor(h)], exact[i, math.ceil(h)], h - math.floor(h)
+            out.append((*r[:len(keys)], p, low if not part else (low + high) / 2 if part == 0.5 else low + (high - low) * part, r.n))
+    return spark.createDataFrame(out, T.StructType([*found.select(*keys).schema.fields, T.StructField("p", T.DoubleType()),
+                                                    T.StructField("q", T.DoubleType()), T.StructField("n", T.LongType())]))
 
 
 def exact_medians(long_df: DataFrame, keys: list[str], value_col: str) -> DataFrame:

@@ -41,7 +41,7 @@ def scored_enrolments(spark: SparkSession, data_dir: str, segment_rule: str = "t
     return scorer.score(rows, threshold_type), scorer
 
 
-def routed_enrolments(spark: SparkSession, data_dir: str, segment_rule: str = "exact",
+def routed_enrolments(spark: SparkSession, data_dir: str, segment_rule: str = "threshold",
                       labelled_only: bool = False, model: StoredModel | None = None) -> tuple[DataFrame, Scorer]:
     """Enrolment rows with leaf_id, dt_proba and segment only (no scorecard)."""
     model = model or active_model(spark, data_dir)

@@ -31,13 +31,13 @@ def tree_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every enrolment row routed to High (leaf rate at least the stored threshold) or Low, as in scoring."""
-    rows, _ = common.routed_enrolments(spark, data_dir, "threshold")
+    rows, _ = common.routed_enrolments(spark, data_dir)
     return rows.select("enrolment_id", "loaded_at", "segment")
 
 
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, share, positive rate and mean tree probability per segment, with the rate gap."""
-    rows, _ = common.routed_enrolments(spark, data_dir, "exact", labelled_only=True)
+    rows, _ = common.routed_enrolments(spark, data_dir, labelled_only=True)
     per = rows.groupBy("segment").agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("positive_rate"),
                                       F.avg("dt_proba").alias("mean_proba"))
     whole = Window.partitionBy()
@@ -50,7 +50,7 @@ def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resource_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows at risk of quitting per segment, their share of all at-risk rows and the Low segment's recovery."""
-    rows, _ = common.routed_enrolments(spark, data_dir, "exact", labelled_only=True)
+    rows, _ = common.routed_enrolments(spark, data_dir, labelled_only=True)
     per = rows.groupBy("segment").agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("positive_rate"),
                                       F.count_if(F.col("label") == 0).cast("double").alias("at_risk"))
     whole = Window.partitionBy()
@@ -65,7 +65,7 @@ def write_stage_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every run writes a new version, which takes the place of the earlier one for readers.
     """
-    rows, _ = common.routed_enrolments(spark, data_dir, "exact")
+    rows, _ = common.routed_enrolments(spark, data_dir)
     table = VersionedTable(spark, stage_path(spark, "stages", "segment_split", input_key(data_dir)))
     version = (table.latest_version() or 0) + 1
     table.commit(rows.select("enrolment_id", "loaded_at", "segment"), version, ("segment",))
@@ -74,7 +74,7 @@ def write_stage_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- stored encodings -------------------------------------------------------------------------
 def _raw_encoded(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Scorer]:
-    rows, scorer = common.routed_enrolments(spark, data_dir, "exact")
+    rows, scorer = common.routed_enrolments(spark, data_dir)
     return scorer.with_encodings(rows, filled=False), scorer
 
 
@@ -328,8 +328,8 @@ def model_tables_roundtrip(spark: SparkSession, data_dir: str, folder: str | Non
 
 
 def labelled_segment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled enrolments with segment (exact rule), for stage jobs."""
-    rows, _ = common.routed_enrolments(spark, data_dir, "exact")
+    """Labelled enrolments with their segment, for stage jobs."""
+    rows, _ = common.routed_enrolments(spark, data_dir)
     return labelled(rows)
 
 
@@ -353,9 +353,7 @@ def _value_rows(table: str) -> str:
     return " UNION ALL ".join(parts)
 
 
-def _scoring_ctes(table: str, rule: str) -> str:
-    high = ("l.positives * r.n >= r.positives * l.n" if rule == "exact"
-            else "CAST(l.positives AS DOUBLE) / l.n >= a.split_threshold")
+def _scoring_ctes(table: str) -> str:
     return f"""
 active AS (SELECT model_id, split_threshold FROM model_versions WHERE status = 'active'),
 mf AS (SELECT f.* FROM model_features f JOIN active USING (model_id)),
@@ -381,7 +379,7 @@ walk AS (
       ELSE CASE WHEN f.txt_f = p.level THEN 'right' ELSE 'left' END END),
 leaf AS (
   SELECT w.rid, w.node_id AS leaf_id, CAST(l.positives AS DOUBLE) / l.n AS dt_proba,
-         CASE WHEN {high} THEN 'High' ELSE 'Low' END AS segment
+         CASE WHEN CAST(l.positives AS DOUBLE) / l.n >= a.split_threshold THEN 'High' ELSE 'Low' END AS segment
   FROM walk w JOIN tn l ON l.node_id = w.node_id AND l.feature IS NULL
   CROSS JOIN (SELECT * FROM tn WHERE node_id = 0) r CROSS JOIN active a),
 enc AS (
@@ -409,18 +407,17 @@ scored AS (
 rows AS (SELECT base.*, scored.* EXCLUDE (rid) FROM base JOIN scored USING (rid))"""
 
 
-SCORED_ENROLMENTS_EXACT = _scoring_ctes("enrolments", "exact")
-SCORED_ENROLMENTS = _scoring_ctes("enrolments", "threshold")
-SCORED_APPLICANTS = _scoring_ctes("applicants", "threshold")
+SCORED_ENROLMENTS = _scoring_ctes("enrolments")
+SCORED_APPLICANTS = _scoring_ctes("applicants")
 _LABEL = "CASE WHEN service_status = 'Complete' THEN 1 WHEN service_status = 'Quit' THEN 0 END"
 
-TREE_SCORE_SQL = "WITH RECURSIVE " + SCORED_ENROLMENTS_EXACT + """
+TREE_SCORE_SQL = "WITH RECURSIVE " + SCORED_ENROLMENTS + """
 SELECT enrolment_id, loaded_at, CAST(leaf_id AS INTEGER) AS leaf_id, dt_proba FROM rows"""
 
-SEGMENT_SPLIT_SQL = "WITH RECURSIVE " + SCORED_ENROLMENTS_EXACT + """
+SEGMENT_SPLIT_SQL = "WITH RECURSIVE " + SCORED_ENROLMENTS + """
 SELECT enrolment_id, loaded_at, segment FROM rows"""
 
-SEGMENT_SUMMARY_SQL = "WITH RECURSIVE " + SCORED_ENROLMENTS_EXACT + f""",
+SEGMENT_SUMMARY_SQL = "WITH RECURSIVE " + SCORED_ENROLMENTS + f""",
 lab AS (SELECT segment, dt_proba, {_LABEL} AS label FROM rows),
 per AS (SELECT segment, count(*) AS n, avg(label) AS positive_rate, avg(dt_proba) AS mean_proba
         FROM lab WHERE label IS NOT NULL GROUP BY segment)
@@ -429,7 +426,7 @@ SELECT segment, n, n / sum(n) OVER () AS share, positive_rate, mean_proba,
          AS rate_gap
 FROM per"""
 
-RESOURCE_ALLOCATION_SQL = "WITH RECURSIVE " + SCORED_ENROLMENTS_EXACT + f""",
+RESOURCE_ALLOCATION_SQL = "WITH RECURSIVE " + SCORED_ENROLMENTS + f""",
 lab AS (SELECT segment, {_LABEL} AS label FROM rows),
 per AS (SELECT segment, count(*) AS n, avg(label) AS positive_rate,
                CAST(count(*) FILTER (WHERE label = 0) AS DOUBLE) AS at_risk
@@ -470,20 +467,20 @@ SELECT applicant_id,
 FROM applicants
 """
 
-APPLY_BINS_SQL = "WITH RECURSIVE " + SCORED_ENROLMENTS_EXACT + """
+APPLY_BINS_SQL = "WITH RECURSIVE " + SCORED_ENROLMENTS + """
 SELECT r.enrolment_id, r.loaded_at, r.segment, b.feature,
        CASE WHEN v.num IS NULL THEN NULL
             ELSE 'Bin_' || CAST(len(list_filter(b.cuts, lambda c: c < v.num)) AS VARCHAR) END AS bin
 FROM rows r JOIN br b ON b.segment = r.segment AND b.kind = 'bins'
 JOIN vals v ON v.rid = r.rid AND v.feature = b.feature"""
 
-ABOVE_MEDIAN_FLAG_SQL = "WITH RECURSIVE " + SCORED_ENROLMENTS_EXACT + """
+ABOVE_MEDIAN_FLAG_SQL = "WITH RECURSIVE " + SCORED_ENROLMENTS + """
 SELECT r.enrolment_id, r.loaded_at, r.segment, b.feature,
        CAST(coalesce(v.num >= b.median, false) AS INTEGER) AS flag
 FROM rows r JOIN br b ON b.segment = r.segment AND b.kind = 'above_median'
 JOIN vals v ON v.rid = r.rid AND v.feature = b.feature"""
 
-DUMMIES_DROP_FIRST_SQL = "WITH RECURSIVE " + SCORED_ENROLMENTS_EXACT + """,
+DUMMIES_DROP_FIRST_SQL = "WITH RECURSIVE " + SCORED_ENROLMENTS + """,
 lv AS (SELECT segment, feature, unnest(levels[2:]) AS level FROM br WHERE kind = 'levels')
 SELECT r.enrolment_id, r.loaded_at, lv.feature || '_' || lv.level AS variable,
        CAST(coalesce(v.txt = lv.level, false) AS INTEGER) AS value

@@ -4,8 +4,8 @@ The whole run (:func:`train`) is a chain of Spark jobs over one persisted clean
 
 1. quarantine unmapped labels, drop identifiers, fill with exact medians and modes;
 2. grow the segmentation tree (one pass per level) and route rows to High or Low;
-3. per segment: infer roles, learn supervised cuts (median fallback), collect sorted levels;
-4. encode with those rules (the scorer's projection), count patterns, fit one L2 logit per
+3. per segment: infer roles, learn supervised cuts (median fallback), gather sorted levels;
+4. encode with those rules (the scorer's projection), fit one L2 logit per
    segment and one pooled logit on the union of both segments' variables;
 5. evaluate in-sample, tune best-F1 / best-F2 cutoffs, rank features by IV;
 6. write the six model tables (same layout as the stored model) and the report tables.
@@ -31,7 +31,8 @@ from scorecraft.operators.cleaning import (clean_training_rows, distinct_counts,
                                            missing_profile, numeric_long, quarantined)
 from scorecraft.operators.encoding import encoding_rules, indicator_catalogue
 from scorecraft.operators.evaluation import class_totals
-from scorecraft.operators.logit import fit_l2_logit, indicator_columns, pattern_table
+from scorecraft.operators.levels import found_levels
+from scorecraft.operators.logit import fit_l2_logit, indicator_columns
 from scorecraft.operators.scoring import ENCODED, Scorer
 from scorecraft.operators.tree import Tree, fit_tree, quantile_edges, stored_nodes, tree_table
 from scorecraft.operators.woe import indicator_counts, information_value, woe_table
@@ -42,44 +43,43 @@ from scorecraft.sources import schemas
 from scorecraft.sources.model_store import BinRule, FeatureSpec, StoredModel, Term, TreeNode
 
 LABEL = "label"
-KEEP = ["enrolment_id", "loaded_at", "start_year"]
+Table = schemas.LabelledTable
 
 
 # -- preparation --------------------------------------------------------------------------------
-def clean_rows(raw: DataFrame) -> tuple[DataFrame, dict, dict]:
+def clean_rows(raw: DataFrame, table: Table = schemas.ENROLMENT_TABLE) -> tuple[DataFrame, dict, dict]:
     """Labelled rows with ``label``, carried keys and filled features (numeric as double)."""
-    keep = [c for c in KEEP if c in raw.columns]
-    clean, med, mode = clean_training_rows(raw, keep=keep)
-    return clean.withColumnRenamed(schemas.LABEL_COLUMN, LABEL), med, mode
+    keep = [c for c in table.keep if c in raw.columns]
+    clean, med, mode = clean_training_rows(raw, table, keep)
+    return clean.withColumnRenamed(table.label_column, LABEL), med, mode
 
 
-def feature_roles(rows: DataFrame, keys: list[str], min_distinct: int = 10) -> DataFrame:
-    """Per key group and feature: 'continuous' for numeric features with 10+ distinct values."""
-    counts = distinct_counts(rows, keys, schemas.FEATURES)
-    numeric = F.col("feature").isin(schemas.NUMERIC_FEATURES)
-    return counts.withColumn("role", F.when(numeric & (F.col("n_distinct") >= min_distinct), "continuous")
-                             .otherwise("categorical"))
+def continuous_features(rows: DataFrame, table: Table = schemas.ENROLMENT_TABLE, keys: list[str] | None = None,
+                        min_distinct: int = 10) -> DataFrame:
+    """(keys..., feature) of numeric features with 10 or more distinct values; all others are categorical."""
+    if not table.numeric:
+        return rows.select(*(keys or []), F.lit("").alias("feature")).limit(0)
+    return distinct_counts(rows, keys or [], list(table.numeric)).where(F.col("n_distinct") >= min_distinct).drop("n_distinct")
 
 
-def split_roles(rows: DataFrame) -> tuple[list[str], list[str]]:
-    roles = {r.feature: r.role for r in feature_roles(rows, []).collect()}
-    cont = [f for f in schemas.FEATURES if roles.get(f) == "continuous"]
-    cat = [f for f in schemas.FEATURES if roles.get(f) != "continuous"]
-    return cont, cat
+def split_roles(rows: DataFrame, table: Table = schemas.ENROLMENT_TABLE) -> tuple[list[str], list[str]]:
+    """The continuous and the categorical features."""
+    found = {r.feature for r in continuous_features(rows, table).collect()}
+    return [f for f in table.features if f in found], [f for f in table.features if f not in found]
 
 
 # -- the tree -----------------------------------------------------------------------------------
-def grow_tree(clean: DataFrame, approx: bool = False) -> Tree:
-    cont, cat = split_roles(clean)
+def grow_tree(clean: DataFrame, approx: bool = False, table: Table = schemas.ENROLMENT_TABLE) -> Tree:
+    cont, cat = split_roles(clean, table)
     edges = quantile_edges(clean, cont) if approx else None
     return fit_tree(clean, LABEL, cont, cat, edges=edges)
 
 
-def tree_model(tree: Tree, model_id: int, fills: dict[str, FeatureSpec]) -> StoredModel:
+def tree_model(tree: Tree, model_id: int, fills: dict[str, FeatureSpec], table: Table = schemas.ENROLMENT_TABLE) -> StoredModel:
     """A StoredModel holding just the tree (for routing with the scorer)."""
     root = tree.nodes[""]
-    model = StoredModel(model_id, root.positives / root.n if root.n else 0.0, schemas.LABEL_COLUMN,
-                        schemas.POSITIVE_VALUE, schemas.NEGATIVE_VALUE, features=dict(fills))
+    model = StoredModel(model_id, root.positives / root.n if root.n else 0.0, table.label_column,
+                        table.positive, table.negative, features=dict(fills))
     for r in stored_nodes(tree, model_id):
         model.nodes[r[1]] = TreeNode(r[1], r[2], r[3], r[4], r[5], r[6], r[7], r[8], r[9])
     return model
@@ -87,7 +87,7 @@ def tree_model(tree: Tree, model_id: int, fills: dict[str, FeatureSpec]) -> Stor
 
 def fill_specs(med: dict, mode: dict, continuous: list[str]) -> dict[str, FeatureSpec]:
     specs = {}
-    for f in schemas.FEATURES:
+    for f in [*med, *mode]:
         if f in continuous:
             specs[f] = FeatureSpec(f, "continuous", med.get(f), None)
         elif f in med:
@@ -100,35 +100,29 @@ def fill_specs(med: dict, mode: dict, continuous: list[str]) -> dict[str, Featur
 
 
 # -- per-segment encodings ----------------------------------------------------------------------
-def learn_rules(segmented: DataFrame, max_bins: int = 5, min_leaf: int = 50) -> dict[tuple[str, str], BinRule]:
-    """Roles, supervised cuts (median fallback) and sorted levels per segment and feature."""
-    roles = {(r.segment, r.feature): r.role for r in feature_roles(segmented, ["segment"]).collect()}
-    cont = sorted({f for (s, f), role in roles.items() if role == "continuous"})
+def learn_rules(segmented: DataFrame, table: Table = schemas.ENROLMENT_TABLE, max_bins: int = 5,
+                min_leaf: int = 50) -> dict[tuple[str, str], BinRule]:
+    """Supervised cuts (median fallback) or sorted levels per segment and feature, by its role in the segment."""
+    continuous = continuous_features(segmented, table, ["segment"])
     rules: dict[tuple[str, str], BinRule] = {}
-    if cont:
-        long = numeric_long(segmented, cont, ["segment", LABEL]).withColumnRenamed("column_name", "feature")
-        long = long.join(segmented.sparkSession.createDataFrame(
-            [(s, f) for (s, f), role in roles.items() if role == "continuous"], "segment string, feature string"),
-            ["segment", "feature"])
-        cuts = with_median_fallback(learn_cuts(long, max_bins, min_leaf, LABEL), long)
-        for r in cuts.collect():
+    if table.numeric:
+        long = numeric_long(segmented, list(table.numeric), ["segment", LABEL]).withColumnRenamed("column_name", "feature")
+        long = long.join(F.broadcast(continuous), ["segment", "feature"])
+        for r in with_median_fallback(learn_cuts(long, max_bins, min_leaf, LABEL), long).collect():
             rules[(r.segment, r.feature)] = BinRule(r.segment, r.feature, "bins", tuple(r.cuts or ()), None, None)
-    cat = sorted({f for (s, f), role in roles.items() if role != "continuous"})
-    if cat:
-        types = {f.name: f.dataType for f in segmented.schema.fields}
-        arr = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).try_cast("double").alias("num"),
-                                 level_text(F.col(f), types[f]).alias("level")) for f in cat])
-        levels = segmented.select("segment", F.inline(arr)).where(F.col("level").isNotNull()) \
-            .groupBy("segment", "feature", "level").agg(F.first("num").alias("num"))
-        # Native order: numbers numerically, text in binary order.
-        ordered = levels.groupBy("segment", "feature").agg(
-            F.array_sort(F.collect_list(F.struct(F.col("num"), F.col("level")))).alias("_l"))
-        for r in ordered.collect():
-            if (r.segment, r.feature) in roles and roles[(r.segment, r.feature)] != "continuous":
-                numeric = r.feature in schemas.NUMERIC_FEATURES
-                items = sorted(r._l, key=lambda t: (t.num, t.level) if numeric else (0, t.level))
-                rules[(r.segment, r.feature)] = BinRule(r.segment, r.feature, "levels",
-                                                        None, tuple(t.level for t in items), None)
+    only: dict[str, list[str]] = {}
+    for r in segmented.select("segment").distinct().collect():
+        for feature in table.features:
+            if (r.segment, feature) not in rules:
+                only.setdefault(feature, []).append(r.segment)
+                rules[r.segment, feature] = BinRule(r.segment, feature, "levels", None, (), None)
+    levels: dict[tuple[str, str], list[str]] = {}
+    for segment, feature, level in found_levels(segmented, sorted(only), only, "segment"):
+        levels.setdefault((segment, feature), []).append(level)
+    for (segment, feature), found in levels.items():
+        # Native order: numbers by size, text in binary order.
+        order = sorted(found, key=float if feature in table.numeric else None)
+        rules[segment, feature] = BinRule(segment, feature, "levels", None, tuple(order), None)
     return rules
 
 
@@ -148,24 +142,15 @@ def segment_variables(model: StoredModel, segment: str) -> list[tuple[str, str,
 
 def fit_segment_logits(encoded: DataFrame, model: StoredModel, C: float = 1.0) -> dict[str, list[Term]]:
     """One L2 logit per segment on its own indicators; a one-label segment gets no terms."""
-    feats = sorted({f for _, f in model.rules})
-    patterns = pattern_table(encoded, ["segment"], feats, LABEL, ENCODED).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        terms: dict[str, list[Term]] = {}
-        for seg in model.segments():
-            variables = segment_variables(model, seg)
-            seg_rows, names = indicator_columns(patterns.where(F.col("segment") == seg), variables)
-            groups = {f"_x{i}": v[1] for i, v in enumerate(variables)}
-            fit = fit_l2_logit(seg_rows, list(names), groups, LABEL, "w", C)
-            if fit is None:
-                continue
-            seg_terms = [Term(seg, "Intercept", None, None, fit.intercept)]
-            for i, (var, feat, level) in enumerate(variables):
-                seg_terms.append(Term(seg, var, feat, level, fit.coefficients[f"_x{i}"]))
-            terms[seg] = seg_terms
-        return terms
-    finally:
-        patterns.unpersist()
+    terms: dict[str, list[Term]] = {}
+    for seg in model.segments():
+        variables = segment_variables(model, seg)
+        rows, names = indicator_columns(encoded.where(F.col("segment") == seg), variables, ENCODED)
+        fit = fit_l2_logit(rows, names, LABEL, C=C)
+        if fit is not None:
+            terms[seg] = [Term(seg, "Intercept", None, None, fit.intercept),
+                          *[Term(seg, *v, fit.coefficients[name]) for name, v in zip(names, variables)]]
+    return terms
 
 
 def pooled_variables(model: StoredModel) -> tuple[list[tuple[str, str, str]], dict[str, list[str]]]:
@@ -177,11 +162,9 @@ def pooled_variables(model: StoredModel) -> tuple[list[tuple[str, str, str]], di
     return [variables[v] for v in sorted(variables)], owners
 
 
-def fit_pooled_logit(encoded: DataFrame, model: StoredModel, variables, owners, C: float = 1.0):
-    feats = sorted({f for _, f in model.rules})
-    patterns = pattern_table(encoded, ["segment"], feats, LABEL, ENCODED)
-    rows, names = indicator_columns(patterns, variables, owners)
-    return fit_l2_logit(rows, list(names), None, LABEL, "w", C)
+def fit_pooled_logit(encoded: DataFrame, variables, owners, C: float = 1.0):
+    rows, names = indicator_columns(encoded, variables, ENCODED, owners)
+    return fit_l2_logit(rows, names, LABEL, C=C)
 
 
 def pooled_score(encoded: DataFrame, variables, owners, fit) -> DataFrame:
@@ -206,11 +189,11 @@ class TrainingResult:
 _MEMO: dict[tuple, TrainingResult] = {}
 
 
-def _store_model(spark: SparkSession, model: StoredModel, train_rows: int, folder: str) -> dict[str, DataFrame]:
+def store_model(spark: SparkSession, model: StoredModel, train_rows: int, folder: str) -> dict[str, DataFrame]:
     from scorecraft.sources.model_store import save_model_tables
     mid = model.model_id
     versions = spark.createDataFrame(
-        [(mid, None, schemas.LABEL_COLUMN, schemas.POSITIVE_VALUE, schemas.NEGATIVE_VALUE,
+        [(mid, None, model.label_column, model.positive_value, model.negative_value,
           float(model.split_threshold), "active", train_rows)], schemas.MODEL_VERSIONS) \
         .withColumn("trained_at", F.current_timestamp())
     features = spark.createDataFrame([(mid, s.feature, s.role, s.fill_number, s.fill_text)
@@ -231,22 +214,22 @@ def _store_model(spark: SparkSession, model: StoredModel, train_rows: int, folde
     return tables
 
 
-def train(spark: SparkSession, raw: DataFrame, out_dir: str, model_id: int = 1, approx_tree: bool = False,
-          C: float = 1.0) -> TrainingResult:
-    """Train a segmented scorecard from raw labelled deliveries and write everything to ``out_dir``."""
-    quarantined(raw).write.parquet(f"{out_dir}/quarantine")
+def train(spark: SparkSession, raw: DataFrame, out_dir: str, table: Table = schemas.ENROLMENT_TABLE, model_id: int = 1,
+          approx_tree: bool = False, C: float = 1.0) -> TrainingResult:
+    """Train a segmented scorecard from the raw rows of any labelled table and write everything to ``out_dir``."""
+    quarantined(raw, table).write.parquet(f"{out_dir}/quarantine")
     missing_profile(raw).write.parquet(f"{out_dir}/missing_profile")
-    drop_columns(raw, strict=True)          # training needs the identifier columns to exist
-    clean, med, mode = clean_rows(raw)
+    drop_columns(raw, strict=True, required=list(table.excluded))        # training needs the identifier columns to exist
+    clean, med, mode = clean_rows(raw, table)
     clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n_rows = clean.count()
-        cont, _ = split_roles(clean)
-        tree = grow_tree(clean, approx_tree)
-        model = tree_model(tree, model_id, fill_specs(med, mode, cont))
+        cont, _ = split_roles(clean, table)
+        tree = grow_tree(clean, approx_tree, table)
+        model = tree_model(tree, model_id, fill_specs(med, mode, cont), table)
         router = Scorer(model, "exact")
         segmented = router.with_tree(router.with_filled(clean)).persist(StorageLevel.MEMORY_AND_DISK)
-        model.rules = learn_rules(segmented)
+        model.rules = learn_rules(segmented, table)
         scorer = Scorer(model, "exact")
         encoded = scorer.with_encodings(segmented).persist(StorageLevel.MEMORY_AND_DISK)
         model.terms = fit_segment_logits(encoded, model, C)
@@ -255,7 +238,7 @@ def train(spark: SparkSession, raw: DataFrame, out_dir: str, model_id: int = 1,
         for r in evaluation.collect():
             model.cutoffs[(r.segment, r.threshold_type)] = float(r.threshold)
         variables, owners = pooled_variables(model)
-        pooled_fit = fit_pooled_logit(encoded, model, variables, owners, C)
+        pooled_fit = fit_pooled_logit(encoded, variables, owners, C)
         tables: dict[str, DataFrame] = {"evaluation": evaluation}
         if pooled_fit is not None:
             pooled = pooled_score(encoded, variables, owners, pooled_fit).withColumn("approach", F.lit("Pooled"))
@@ -265,14 +248,14 @@ def train(spark: SparkSession, raw: DataFrame, out_dir: str, model_id: int = 1,
                                                          for i, v in enumerate(variables)],
                 "variable string, coefficient double")
         model_dir = f"{out_dir}/model"
-        tables.update(_store_model(spark, model, n_rows, model_dir))
+        tables.update(store_model(spark, model, n_rows, model_dir))
         # IV of the learned encodings.
         catalogue = indicator_catalogue(spark, model)
         woe = woe_table(indicator_counts(encoded, ["segment"], sorted({f for _, f in model.rules}), LABEL),
                         catalogue, class_totals(encoded, ["segment"], LABEL), ["segment"])
         tables["woe"] = woe
         tables["iv"] = information_value(woe, ["segment"]).withColumn("strength", iv_strength(F.col("iv")))
-        tables["segments"] = segmented.select(*[c for c in KEEP if c in segmented.columns], "dt_proba", "segment",
+        tables["segments"] = segmented.select(*[c for c in table.keep if c in segmented.columns], "dt_proba", "segment",
                                               LABEL, "leaf_id")
         tables["tree"] = tree_table(spark, tree)
         tables["rules"] = encoding_rules(tables["bin_rules"])

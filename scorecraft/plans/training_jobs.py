@@ -10,13 +10,13 @@ from scorecraft.operators.binning import approx_quantile_cuts as quantile_cuts
 from scorecraft.operators.binning import supervised_cuts as learn_cuts
 from scorecraft.operators.binning import with_median_fallback
 from scorecraft.operators.cleaning import labelled, numeric_long
-from scorecraft.operators.logit import fit_l2_logit, indicator_columns, pattern_table
 from scorecraft.operators.scoring import ENCODED, Scorer
 from scorecraft.operators.tree import tree_table
 from scorecraft.plans import common
 from scorecraft.plans import training as tr
 from scorecraft.session import fresh_path
 from scorecraft.sources import schemas
+from scorecraft.sources.tables import table_path
 
 
 # -- tree and segments --------------------------------------------------------------------------
@@ -61,38 +61,35 @@ def segment_enrolments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- bins -------------------------------------------------------------------------------------
 def _segmented_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean rows routed by the active model's tree (exact rule)."""
+    """Clean rows routed by the active model's tree and split threshold."""
     clean = _clean(spark, data_dir)
-    scorer = Scorer(common.active_model(spark, data_dir), "exact")
+    scorer = Scorer(common.active_model(spark, data_dir))
     return scorer.with_tree(scorer.with_filled(clean))
 
 
 def _continuous_long(segmented: DataFrame) -> DataFrame:
-    roles = tr.feature_roles(segmented, ["segment"]).where(F.col("role") == "continuous").select("segment", "feature")
+    roles = tr.continuous_features(segmented, keys=["segment"])
     long = numeric_long(segmented, schemas.NUMERIC_FEATURES, ["segment", tr.LABEL]) \
         .withColumnRenamed("column_name", "feature")
-    return long.join(roles, ["segment", "feature"])
-
-
-def _cuts_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    long = _continuous_long(_segmented_clean(spark, data_dir))
-    return with_median_fallback(learn_cuts(long, 5, 50, tr.LABEL), long)
+    return long.join(F.broadcast(roles), ["segment", "feature"])
 
 
 def supervised_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to four cuts per segment and continuous feature from a best-first one-feature Gini tree."""
-    return _cuts_with_fallback(spark, data_dir).select("segment", "feature", "cuts")
+    long = _continuous_long(_segmented_clean(spark, data_dir))
+    return with_median_fallback(learn_cuts(long, 5, 50, tr.LABEL), long).select("segment", "feature", "cuts")
 
 
 def median_cut_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuous features of a segment with no legal supervised split, cut once at the median."""
-    return _cuts_with_fallback(spark, data_dir).where(F.col("fallback")).select(
-        "segment", "feature", F.col("median").alias("cut"))
+    long = _continuous_long(_segmented_clean(spark, data_dir))
+    one_split = learn_cuts(long, 2, 50, tr.LABEL)        # one search tells whether any split is legal
+    return with_median_fallback(one_split, long).where("fallback").select("segment", "feature", F.col("median").alias("cut"))
 
 
 def approx_quantile_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quintile cuts per segment of credit, age and annual income (raw, non-null values)."""
-    rows, _ = common.routed_enrolments(spark, data_dir, "exact", labelled_only=True)
+    rows, _ = common.routed_enrolments(spark, data_dir, labelled_only=True)
     long = numeric_long(rows, schemas.CONTINUOUS_CANDIDATES, ["segment"]).withColumnRenamed("column_name", "feature")
     return quantile_cuts(long)
 
@@ -153,14 +150,7 @@ def pooled_logit_fit(spark: SparkSession, data_dir: str) -> DataFrame:
                 variables[t.variable] = (t.variable, t.feature, t.level)
                 owners.setdefault(t.variable, []).append(seg)
     var_list = [variables[v] for v in sorted(variables)]
-    feats = sorted({f for _, f, _ in var_list})
-    enc_feats = [f for f in feats if f in scorer.rule_features]
-    patterns = pattern_table(rows, ["segment"], enc_feats, "label", ENCODED)
-    for f in feats:
-        if f not in enc_feats:
-            patterns = patterns.withColumn(f, F.lit(None).cast("string"))
-    design, names = indicator_columns(patterns, var_list, owners)
-    fit = fit_l2_logit(design, list(names), None, "label", "w")
+    fit = tr.fit_pooled_logit(rows, var_list, owners)
     if fit is None:
         return spark.createDataFrame([], "variable string, coefficient double")
     data = [("Intercept", fit.intercept)] + [(v[0], fit.coefficients[f"_x{i}"]) for i, v in enumerate(var_list)]
@@ -173,6 +163,20 @@ def train_segmented_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.trained(spark, data_dir).tables["evaluation"]
 
 
+def train_other_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on yearly software subscriptions that churn or renew; feature roles come from the table's own columns."""
+    raw = spark.read.parquet(table_path(data_dir, "subscriptions"))
+    table = schemas.describe(raw.schema, "outcome", "Churned", "Renewed", ["subscription_id", "account_id", "started_on", "months_active"])
+    return segment_quality(tr.train(spark, raw, fresh_path(spark, "training", "subscriptions"), table))
+
+
+def segment_quality(res: tr.TrainingResult) -> DataFrame:
+    """Rows, positive rows and the scorecard's AUC per segment of a trained model (null where a segment has one label)."""
+    sizes = res.tables["segments"].groupBy("segment").agg(F.count("*").alias("n"), F.sum(tr.LABEL).cast("bigint").alias("positives"))
+    auc = res.tables["evaluation"].where("threshold_type = 'default'").select("segment", "auc")
+    return sizes.join(F.broadcast(auc), "segment", "left")
+
+
 def _comparison(res: tr.TrainingResult) -> DataFrame:
     seg = res.tables["evaluation"]
     sizes = res.tables["segments"].groupBy("segment").agg(

@@ -5,6 +5,8 @@ Reads use these instead of inferring types, so a file whose columns do not fit f
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import types as T
 
 # The thirteen model features, in table order.
@@ -146,3 +148,48 @@ MODEL_TABLES = {
 
 TABLES = {"enrolments": ENROLMENTS, "applicants": APPLICANTS, "status_updates": STATUS_UPDATES,
           **MODEL_TABLES}
+
+
+@dataclass(frozen=True)
+class LabelledTable:
+    """What training needs to know of a table: its outcome and which columns are features.
+
+    Numeric features become numbers, all others text. ``keep`` names columns that results carry along.
+    """
+
+    label_column: str
+    positive: str
+    negative: str
+    excluded: tuple[str, ...]
+    numeric: tuple[str, ...]
+    text: tuple[str, ...]
+    keep: tuple[str, ...] = ()
+
+    @property
+    def features(self) -> list[str]:
+        return [*self.numeric, *self.text]
+
+
+#: Names that training gives to columns of its own.
+WORKING_COLUMNS = ("label", "segment", "leaf_id", "dt_proba", "lr_proba", "prediction", "pooled_proba", "approach")
+
+
+def describe(schema: T.StructType, label_column: str, positive: str, negative: str, excluded: list[str]) -> LabelledTable:
+    """Every column that is neither the label nor excluded is a feature, whatever its name.
+
+    Missing columns, nested features and names that training needs itself are errors.
+    """
+    names = [f.name for f in schema.fields]
+    if missing := [c for c in [label_column, *excluded] if c not in names]:
+        raise ValueError(f"the table lacks {', '.join(missing)}")
+    features = [f for f in schema.fields if f.name != label_column and f.name not in excluded]
+    nested = [f.name for f in features if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType, T.BinaryType))]
+    if bad := nested + [f.name for f in features if f.name in WORKING_COLUMNS]:
+        raise ValueError(f"leave out or rename {', '.join(bad)}: nested, or a name that training uses itself")
+    numeric = tuple(f.name for f in features if isinstance(f.dataType, T.NumericType))
+    return LabelledTable(label_column, positive, negative, tuple(excluded), numeric,
+                         tuple(f.name for f in features if f.name not in numeric))
+
+
+ENROLMENT_TABLE = LabelledTable(LABEL_COLUMN, POSITIVE_VALUE, NEGATIVE_VALUE, tuple(ID_AND_LEAKAGE), tuple(NUMERIC_FEATURES),
+                                tuple(TEXT_FEATURES), ("enrolment_id", "loaded_at", "start_year"))

@@ -150,3 +150,24 @@ def test_a_named_csv_file_is_scored_to_a_chosen_folder(spark, small_dir, tmp_pat
 def test_stage_tables_hold_the_last_run_only(spark, small_dir):
     first = model_scoring.write_stage_tables(spark, small_dir).count()
     assert model_scoring.write_stage_tables(spark, small_dir).count() == first
+
+
+def test_scorecard_fits_match_a_newton_solution(spark, small_dir):
+    from scorecraft.operators.logit import indicator_columns
+    from scorecraft.operators.scoring import ENCODED
+    from scorecraft.plans import common, training as tr
+    from tests.test_operators import _newton
+    rows, scorer = common.scored_enrolments(spark, small_dir, threshold_type=None)
+    found = {(r.segment, r.variable): r.coefficient for r in training_jobs.segment_logit_fit(spark, small_dir).collect()}
+    for segment in ("High", "Low"):
+        variables = tr.segment_variables(scorer.model, segment)
+        design, names = indicator_columns(rows.where(F.col("segment") == segment), variables, ENCODED)
+        data = design.select("label", *names).toPandas().to_numpy(dtype=float)
+        beta = _newton(data[:, 1:], data[:, 0], 1.0)
+        assert [found[segment, v] for v in ["Intercept", *[v[0] for v in variables]]] == pytest.approx(beta, abs=1e-5)
+    pooled = {r.variable: r.coefficient for r in training_jobs.pooled_logit_fit(spark, small_dir).collect()}
+    union = model_scoring.union_segments(spark, small_dir).groupBy("enrolment_id", "loaded_at", "label") \
+        .pivot("variable").agg(F.first("value"), F.count("*").alias("n")).toPandas()
+    names = sorted(set(pooled) - {"Intercept"})
+    beta = _newton(union[[f"{v}_first(value)" for v in names]].to_numpy(float), union.label.to_numpy(float), union[f"{names[0]}_n"].to_numpy(float))
+    assert [pooled[v] for v in ["Intercept", *names]] == pytest.approx(beta, abs=1e-5)

@@ -248,7 +248,7 @@ def test_logit_matches_newton_solution(spark):
     for r in rows:
         pat[r] = pat.get(r, 0) + 1
     df = spark.createDataFrame([(y, a, b, n) for (y, a, b), n in pat.items()], "label int, a double, b double, w long")
-    fit = fit_l2_logit(df, ["a", "b"])
+    fit = fit_l2_logit(df, ["a", "b"], weight="w")
     X = np.array([[a, b] for _, a, b in pat]); y = np.array([r[0] for r in pat]); w = np.array(list(pat.values()))
     beta = _newton(X, y, w.astype(float))
     assert fit.intercept == pytest.approx(beta[0], abs=1e-5)
@@ -258,7 +258,7 @@ def test_logit_matches_newton_solution(spark):
 
 def test_logit_single_label_has_no_fit(spark):
     df = spark.createDataFrame([(1, 1.0, 3), (1, 0.0, 2)], "label int, a double, w long")
-    assert fit_l2_logit(df, ["a"]) is None
+    assert fit_l2_logit(df, ["a"], weight="w") is None
 
 
 def _toy_model() -> StoredModel:

@@ -7,7 +7,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from scorecraft.plans import evaluation_jobs, model_report, model_scoring, preparation
+from scorecraft.plans import evaluation_jobs, model_report, model_scoring, preparation, training_jobs
 from scorecraft.sources import schemas
 from scorecraft.sources.model_store import save_model_tables
 from scorecraft.sources.tables import table_path
@@ -19,9 +19,12 @@ HIGH_YES, HIGH_NO, LOW_YES = 1 / (1 + 2.718281828459045 ** -1), 1 / (1 + 2.71828
 
 @pytest.fixture(scope="module")
 def tiny(spark, tmp_path_factory) -> str:
-    folder = str(tmp_path_factory.mktemp("tiny"))
+    return write_tiny(spark, str(tmp_path_factory.mktemp("tiny")))
+
+
+def write_tiny(spark, folder: str, split_threshold: float = 0.5) -> str:
     model = {
-        "model_versions": [(1, None, "service_status", "Complete", "Quit", 0.5, "active", 10)],
+        "model_versions": [(1, None, "service_status", "Complete", "Quit", split_threshold, "active", 10)],
         "model_features": [(1, "credit", "continuous", 40.0, None), (1, "market", "categorical", None, "East")],
         "tree_nodes": [(1, 0, None, None, 0, "credit", 50.0, None, 10, 5, None), (1, 1, 0, "left", 1, None, None, None, 5, 1, 0.2),
                        (1, 2, 0, "right", 1, None, None, None, 5, 4, 0.8)],
@@ -98,3 +101,29 @@ def test_feature_types_count_filled_values(spark, tiny):
     out = preparation.feature_types(spark, tiny).where(F.col("feature").isin("credit", "market", "gender"))
     assert found(out, "segment", "feature", "role", "n_distinct") == [
         (s, f, "categorical", n) for s in ("High", "Low") for f, n in (("credit", 2), ("gender", 0), ("market", 2))]
+
+
+def test_all_jobs_use_the_stored_split_threshold(spark, tmp_path):
+    """No leaf reaches the threshold, though one has a higher rate than the root."""
+    folder = write_tiny(spark, str(tmp_path), split_threshold=0.9)
+    for job in (model_scoring.segment_split, model_scoring.segment_summary, model_scoring.resource_allocation, model_scoring.write_stage_tables,
+                model_scoring.above_median_flag, training_jobs.approx_quantile_cuts):
+        assert {r.segment for r in job(spark, folder).collect()} == {"Low"}, job.__name__
+    assert model_scoring.apply_bins(spark, folder).collect() == [] == model_scoring.dummies_drop_first(spark, folder).collect()
+    # Few distinct values make every feature categorical, so there is nothing to cut.
+    assert training_jobs.supervised_cuts(spark, folder).collect() == [] == training_jobs.median_cut_fallback(spark, folder).collect()
+
+
+def test_training_on_a_table_with_other_columns(spark, tmp_path):
+    """Made-up subscriptions: those with many idle days churn, unless they pay automatically."""
+    rows = [(i, "Churned" if (i % 40 > 25) != (i % 5 == 0) else "Renewed", i % 40 if i % 7 else None, i % 2 == 0, i % 3, 1.5) for i in range(600)]
+    rows += [(-1, "Paused", 3, True, 1, 1.5), (-2, None, 3, None, None, None)]
+    frame = spark.createDataFrame(rows, "subscription_id bigint, outcome string, idle_days int, autopay boolean, contract_years int, monthly_fee double")
+    frame.selectExpr("*", "1L as account_id", "date'2024-01-01' as started_on", "5L as months_active").write.parquet(table_path(str(tmp_path), "subscriptions"))
+    out = {r.segment: r for r in training_jobs.train_other_table(spark, str(tmp_path)).collect()}
+    assert sum(r.n for r in out.values()) == 600
+    assert sum(r.positives for r in out.values()) == sum(r[1] == "Churned" for r in rows)
+    assert out["High"].positives / out["High"].n > out["Low"].positives / out["Low"].n
+    with pytest.raises(ValueError, match="outcome"):
+        schemas.describe(frame.drop("outcome").schema, "outcome", "a", "b", [])
+    assert schemas.describe(frame.schema, "outcome", "a", "b", ["subscription_id"]).numeric == ("idle_days", "contract_years", "monthly_fee")
