@@ -294,12 +294,12 @@ def score_file(spark: SparkSession, model_dir: str, path: str, output_dir: str,
     """Score any Parquet or headered CSV file, or a folder of them, and write the result to the new folder ``output_dir``.
 
     The file needs the active model's features only; a missing one raises ``SchemaMismatch``. Its other columns
-    pass through (as text from CSV), except those named like a score, which the score replaces. ``cutoff`` is a
+    pass through (as text from CSV, unless ``applicants`` declares their type), except those named like a score, which the score replaces. ``cutoff`` is a
     stored cutoff's name, a number, or a number per segment.
     """
     scorer = Scorer(common.active_model(spark, model_dir), "threshold")
     declared = {f.name: f for f in schemas.APPLICANTS.fields}
-    columns = {f.name: f for f in file_schema(spark, path).fields}
+    columns = {f.name: declared.get(f.name, f) for f in file_schema(spark, path).fields}
     for name in scorer.features_used():
         spec = scorer.model.features.get(name)
         plain = T.DoubleType() if spec and spec.role == "continuous" else T.StringType()

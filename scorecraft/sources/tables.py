@@ -1,15 +1,20 @@
 """Reading input tables with a declared schema.
 
-Every Parquet file is checked for the declared columns from its footer (no data pass). Headered
-CSV files may have their columns in any order; they are read as text and every value is checked to parse as its declared type,
-so a bad file fails with the column named instead of silently turning into nulls.
+Every Parquet file is checked for the declared columns from its footer (no data pass), by one Spark job for all files.
+Headered CSV files may have their columns in any order; they are read as text and every value is checked to parse as its
+declared type, so a bad file fails with the column named instead of silently turning into nulls. Only files with line
+breaks inside quotes are read whole; all others are split between tasks.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
 from functools import reduce
+from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -80,14 +85,49 @@ def _conform_csv(raw: DataFrame, declared: T.StructType, source: str) -> DataFra
     return raw.select([t.alias(f.name) for f, t in zip(declared.fields, typed)])
 
 
-def _files_by_columns(spark: SparkSession, path: str, read) -> dict[tuple[str, ...], list[str]]:
-    """The files at ``path``, grouped by the columns that each of them has. Only footers or headers are read."""
+def _footer_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each Parquet file's columns, null where only Spark knows how to open the path."""
+    for batch in batches:
+        files, columns = batch.column(0).to_pylist(), []
+        for name in files:
+            try:
+                system, path = fs.FileSystem.from_uri(name if "://" in name else name.replace(":/", ":///", 1))
+                columns.append(pq.read_schema(path, filesystem=system).names)
+            except (OSError, ValueError, NotImplementedError):
+                columns.append(None)
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(columns, pa.list_(pa.string()))], ["file", "columns"])
+
+
+def _parquet_files(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The Parquet files at ``path``, grouped by the columns that each of them has."""
     files = [name for name, size, _ in input_state(spark, path) if size and not name.rsplit("/", 1)[-1].startswith(("_", "."))]
-    with ThreadPoolExecutor(16) as pool:
-        columns = list(pool.map(lambda f: tuple(read(f).columns), files))
     found: dict[tuple[str, ...], list[str]] = {}
-    for name, have in zip(files, columns):
-        found.setdefault(have, []).append(name)
+    if not files:
+        return found
+    tasks = min(len(files), 4 * spark.sparkContext.defaultParallelism)
+    names = spark.createDataFrame([(f,) for f in files], "file string").repartition(tasks)
+    for r in names.mapInArrow(_footer_columns, "file string, columns array<string>").collect():      # as many rows as files
+        have = r.columns if r.columns is not None else spark.read.parquet(r.file).columns
+        found.setdefault(tuple(have), []).append(r.file)
+    return found
+
+
+def _csv_files(spark: SparkSession, path: str) -> dict[tuple[tuple[str, ...], bool], list[str]]:
+    """The CSV files at ``path``, grouped by their columns and whether quotes hold line breaks.
+
+    A line with an odd number of quotes begins or ends a text with a line break. One pass reads all files.
+    """
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"), F.struct(
+        F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("place"))
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    files = lines.groupBy("file").agg(F.min_by("value", "place").alias("header"), F.max(quotes % 2 == 1).alias("breaks")).collect()
+    found: dict[tuple[tuple[str, ...], bool], list[str]] = {}
+    headers: dict[str, tuple[str, ...]] = {}
+    for r in files:
+        name = unquote(r.file)
+        if r.header not in headers:
+            headers[r.header] = tuple(_csv_reader(spark, r.breaks).csv(name).columns)
+        found.setdefault((headers[r.header], r.breaks), []).append(name)
     return found
 
 
@@ -101,9 +141,10 @@ def _format(path: str) -> str:
     return "csv" if path.rstrip("/").lower().endswith(".csv") else "parquet"
 
 
-def _csv_reader(spark: SparkSession) -> DataFrameReader:
+def _csv_reader(spark: SparkSession, breaks: bool = True) -> DataFrameReader:
+    """A reader for headered files; with ``breaks`` it allows line breaks inside quotes but cannot split a file."""
     return (spark.read.option("header", "true").option("inferSchema", "false").option("escape", '"')
-            .option("multiLine", "true").option("mode", "FAILFAST"))
+            .option("multiLine", breaks).option("mode", "FAILFAST"))
 
 
 def file_schema(spark: SparkSession, path: str) -> T.StructType:
@@ -119,14 +160,13 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str |
     """
     fmt = fmt or _format(path)
     if fmt == "csv":
-        reader = _csv_reader(spark)
-        found = _files_by_columns(spark, path, reader.csv)
-        _require(found, schema)
-        names = [f.name for f in schema.fields]
-        parts = [reader.csv(files).select(names) for files in found.values()] or [reader.csv(path)]
-        return _conform_csv(reduce(DataFrame.unionAll, parts), schema, path)
+        found = _csv_files(spark, path)
+        _require({columns: files for (columns, _), files in found.items()}, schema)
+        names = [F.col(f"`{f.name}`") for f in schema.fields]
+        parts = [_csv_reader(spark, breaks).csv(files).select(names) for (_, breaks), files in found.items()]
+        return _conform_csv(reduce(DataFrame.unionAll, parts or [_csv_reader(spark).csv(path)]), schema, path)
     if is_dir(spark, path):
-        _require(_files_by_columns(spark, path, spark.read.parquet), schema)
+        _require(_parquet_files(spark, path), schema)
     return _conform_parquet(spark.read.parquet(path), schema, path)
 
 

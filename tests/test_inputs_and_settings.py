@@ -85,3 +85,35 @@ def test_calibration_counts_every_scored_row_once(spark, small_dir):
             n, c = expected.get((segment, 1 + 10 * lower[s] // len(own)), (0, 0))
             expected[segment, 1 + 10 * lower[s] // len(own)] = (n + 1, c + label)
     assert {(r.segment, r.decile): (r.n, round(r.observed_rate * r.n)) for r in out} == expected
+
+
+def jobs_of(spark, name, action):
+    spark.sparkContext.setJobGroup(name, name)
+    try:
+        action()
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_many_files_are_checked_together(spark, tmp_path):
+    counts = []
+    for n in (5, 40):
+        folder = str(tmp_path / f"{n}.parquet")
+        spark.createDataFrame([(i, "x") for i in range(n)], SCHEMA).repartition(n, "a").write.option("maxRecordsPerFile", 1).parquet(folder)
+        counts.append(jobs_of(spark, f"open {n}", lambda: read_table(spark, folder, SCHEMA)))
+    assert counts[0] == counts[1] <= 5
+
+
+def test_csv_files_are_split_unless_quotes_hold_line_breaks(spark, tmp_path):
+    (tmp_path / "plain.csv").write_text("a,b\n" + "".join(f'{i},"t ""{i}"""\n' for i in range(2000)))
+    (tmp_path / "breaks.csv").write_text("b,a\n" + "".join(f'"line\n{i}",{i}\n' for i in range(2000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        plain, breaks = (read_table(spark, str(tmp_path / f"{n}.csv"), SCHEMA) for n in ("plain", "breaks"))
+        assert plain.rdd.getNumPartitions() > 3 and breaks.rdd.getNumPartitions() == 1
+        assert {(r.a, r.b) for r in plain.collect()} == {(i, f't "{i}"') for i in range(2000)}
+        assert {(r.a, r.b) for r in breaks.collect()} == {(i, f"line\n{i}") for i in range(2000)}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

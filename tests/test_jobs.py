@@ -167,7 +167,7 @@ def test_scorecard_fits_match_a_newton_solution(spark, small_dir):
         assert [found[segment, v] for v in ["Intercept", *[v[0] for v in variables]]] == pytest.approx(beta, abs=1e-5)
     pooled = {r.variable: r.coefficient for r in training_jobs.pooled_logit_fit(spark, small_dir).collect()}
     union = model_scoring.union_segments(spark, small_dir).groupBy("enrolment_id", "loaded_at", "label") \
-        .pivot("variable").agg(F.first("value"), F.count("*").alias("n")).toPandas()
+        .pivot("variable").agg(F.first("value").alias("value"), F.count("value").alias("n")).toPandas()
     names = sorted(set(pooled) - {"Intercept"})
-    beta = _newton(union[[f"{v}_first(value)" for v in names]].to_numpy(float), union.label.to_numpy(float), union[f"{names[0]}_n"].to_numpy(float))
+    beta = _newton(union[[f"{v}_value" for v in names]].to_numpy(float), union.label.to_numpy(float), union[f"{names[0]}_n"].to_numpy(float))
     assert [pooled[v] for v in ["Intercept", *names]] == pytest.approx(beta, abs=1e-5)
