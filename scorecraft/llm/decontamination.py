@@ -178,7 +178,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str =
     Returns one row per document and item: ``doc_id``, ``item_id``, the best ``score`` (1: verbatim) and the
     passage's ``first_word`` and ``last_word`` in the document, counted from 0. Words are runs of letters,
     digits and non-ASCII characters, A-Z lower-cased. Null or empty texts and items match nothing; rows with
-    a null id are searched too. Repeated ids give one row. Other columns are ignored.
+    a null id are searched too. Repeated ids give one row. Items of fewer words than a seed are found only as whole
+    texts. Other columns are ignored.
     """
     rows = docs.select(F.col(f"`{id_col}`").cast("bigint").alias("doc_id"), F.col(f"`{text_col}`").alias("text"))
     tests = (benchmark.select(F.col(f"`{item_id_col}`").cast("bigint").alias("item_id"),

@@ -38,6 +38,11 @@ ASIDE = re.compile(
     r"modal|nav\w*|menu|breadcrumbs?|sidebar|side|widget|related|recommended|share|social|footer|header|masthead|"
     r"comments?|replies|disqus|respond|login|signup|search|toolbar|pagination|pager|skip|alert|complementary|"
     r"navigation|contentinfo)(?:$|[\s_-])")
+#: Those of them that a part of the article may be named after as well. There, links tell navigation from prose.
+VAGUE = re.compile(r"(?i)(?<![^\s_-])(?:search|social|share|side|alert|banner|header|footer|login|signup|skip|toolbar|respond|related|widget|menu)"
+                   r"(?![^\s_-])")
+#: Class names of adverts, which may also stand inside a line of text.
+ADVERT = re.compile(r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*)(?:$|[\s_-])")
 _BLANK = re.compile(r"\s+")
 _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
               "th": {"td", "th"}, "option": {"option"}}
@@ -53,12 +58,16 @@ class _Element:
 
 
 class _Aside:
-    """An element that its class hides, with the text in it and whether it has the page's title or main part."""
+    """An element that its class hides, with the text in it and whether it has the page's title or main part.
 
-    __slots__ = ("number", "outer", "chars", "titled")
+    ``vague``: it is part of an article, and its class may say what it is about.
+    """
+
+    __slots__ = ("number", "outer", "chars", "linked", "titled", "vague")
 
-    def __init__(self, number: int, outer: _Aside | None):
-        self.number, self.outer, self.chars, self.titled = number, outer, 0, False
+    def __init__(self, number: int, outer: _Aside | None, vague: bool):
+        self.number, self.outer, self.vague = number, outer, vague
+        self.chars, self.linked, self.titled = 0, 0, False
 
 
 class _Page(HTMLParser):
@@ -69,7 +78,8 @@ class _Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.shown, self.asides, self.chars, self.found = shown, [], 0, 0
         self.titled = False            # outside hidden elements
-        self.at = self.root = _Element("", None, False)
+        self.at = _Element("", None, False)
+        self.elements = [self.at]      # outer ones first
         self.blocks: list[tuple[_Element, str, int]] = []
         self.text: list[str] = []
         self.links = self.in_links = 0
@@ -84,19 +94,27 @@ class _Page(HTMLParser):
             return
         if tag == "a":
             self.links += 1
-        elif tag in BLOCKS or tag in LEFT_OUT:
+        elif tag not in BLOCKS and tag not in LEFT_OUT:
+            # Only adverts inside a line become elements, with all that they hold.
+            advert = self.at.name == "advert" or any(n in ("class", "id") and v and ADVERT.search(v) for n, v in attrs)
+            if advert:
+                self.at = _Element("advert", self.at, True)
+        else:
             hidden = self.at.hidden or tag in LEFT_OUT and not (tag == "header" and self._inside("article"))
-            aside = False
+            aside, sure = False, False
             for name, value in attrs:
                 if name in ("class", "id", "role") and tag not in ("html", "body", "article", "main") and value:
                     aside = aside or bool(ASIDE.search(value))
+                    sure = sure or bool(ASIDE.search(VAGUE.sub(".", value)))
                 elif name in ("hidden", "aria-hidden"):
                     hidden = hidden or value in (None, "", "hidden", "true")
+            vague = aside and not sure and self._inside("article")
             self.at = _Element(tag, self.at, hidden)
+            self.elements.append(self.at)
             if aside:
                 self.found += 1
                 if not hidden and self.found not in self.shown:
-                    self.at.aside = _Aside(self.found, self.at.aside)
+                    self.at.aside = _Aside(self.found, self.at.aside, vague)
                     self.asides.append(self.at.aside)
             if self.at.aside:
                 self.at.aside.titled |= tag in ("h1", "main")
@@ -117,6 +135,8 @@ class _Page(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self.links = max(0, self.links - 1)
+        elif self.at.name == "advert" and tag not in BLOCKS and tag not in LEFT_OUT:
+            self.at = self.at.parent
         elif tag in BLOCKS or tag in LEFT_OUT:
             self.end_block()
             e = self.at
@@ -129,6 +149,7 @@ class _Page(HTMLParser):
         if self.at.aside:
             if not self.at.hidden:
                 self.at.aside.chars += len(data.strip())
+                self.at.aside.linked += len(data.strip()) if self.links else 0
         elif not self.at.hidden:
             self.chars += len(data.strip())
             self.text.append(data)
@@ -144,14 +165,20 @@ class _Page(HTMLParser):
 
 
     def wrappers(self) -> frozenset[int]:
-        """Hidden elements that hold most of the page's text and its title, or nearly all of a page without one."""
+        """Hidden elements to show after all.
+
+        They hold most of the page's text and its title, or nearly all of a page without one; or they are prose in an
+        article whose class may name its subject.
+        """
         for aside in reversed(self.asides):                              # inner ones come later
             if aside.outer:
                 aside.outer.chars += aside.chars
+                aside.outer.linked += aside.linked
                 aside.outer.titled |= aside.titled
         total = self.chars + sum(aside.chars for aside in self.asides if not aside.outer)
         return frozenset(aside.number for aside in self.asides
-                         if (aside.titled or not self.titled) and aside.chars > total * (0.5 if aside.titled else 0.9))
+                         if (aside.titled or not self.titled) and aside.chars > total * (0.5 if aside.titled else 0.9)
+                         or aside.vague and aside.linked < aside.chars * 0.25)
 
 
 def _read(html: str, shown: frozenset[int] = frozenset()) -> _Page:
@@ -169,15 +196,16 @@ def _score(page: _Page) -> _Element:
         holder = element if element.name not in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "li", "td") else \
             element.parent
         points, share = 1 + min(len(words) / 100, 3) + words.count(","), 1.0
-        e = element
-        while e is not None:
-            e.chars += len(words)
-            e.linked += linked
-            e = e.parent
+        element.chars += len(words)
+        element.linked += linked
         while holder is not None and share > 0.1:
             holder.points += points * share
             seen[id(holder)] = holder
             holder, share = holder.parent, share / 2
+    for e in reversed(page.elements):                                     # inner ones first
+        if e.parent:
+            e.parent.chars += e.chars
+            e.parent.linked += e.linked
     return max(seen.values(), key=lambda e: e.points * (1 - e.linked / e.chars))
 
 
@@ -201,19 +229,24 @@ def main_text(html: str | None) -> str:
         article = article.parent
     kept: dict[int, int] = {id(best): 2}
 
-    def belongs(e: _Element | None) -> int:
+    def belongs(element: _Element) -> int:
         """2 inside the best container or a sibling that scores well or is plain prose; 1 elsewhere in its article."""
-        if e is None:
-            return 0
-        if id(e) not in kept:
-            density, outer = e.linked / max(e.chars, 1), belongs(e.parent)
+        above, outer = [], 0
+        while element and id(element) not in kept:                        # pages may nest thousands of elements
+            above.append(element)
+            element = element.parent
+        if element:
+            outer = kept[id(element)]
+        for e in reversed(above):
+            density = e.linked / max(e.chars, 1)
             if outer == 2 or e.parent is not None and e.parent is best.parent and (
                     e.points * (1 - density) >= least or e.name in ("p", "h1", "h2", "blockquote", "pre", "ul", "ol", "table")
                     and density < 0.25):
-                kept[id(e)] = 2
+                outer = 2
             else:
-                kept[id(e)] = int(e is article or outer == 1 and density < 0.5)
-        return kept[id(e)]
+                outer = int(e is article or outer == 1 and density < 0.5)
+            kept[id(e)] = outer
+        return outer
 
     return "\n".join(words for element, words, _ in page.blocks if belongs(element))
 

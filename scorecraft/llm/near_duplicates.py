@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from scorecraft.llm.components import connected, smallest_reachable
 from scorecraft.llm.filters import only_with_ids
 from scorecraft.llm.groups import group_starts, whole_groups
+from scorecraft.llm.hot_keys import look_up
 from scorecraft.llm.memory import lean
 from scorecraft.llm.stages import stage
 from scorecraft.llm.words import SPACED, mix, shingles, slices, split_words
@@ -202,14 +203,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     docs = docs.select(F.col(f"`{id_col}`").cast("bigint").alias("id"), F.col(f"`{text_col}`").alias("text"))
     drawn = stage(docs.mapInArrow(partial(_sketch, how=how), "id bigint, n_shingles bigint, same binary, "
                                   "signature binary, bands array<bigint>"), "signatures")
-    classes = drawn.where("same is not null and id is not null").groupBy("same").agg(F.min("id").alias("lead"))
+    classes = drawn.where("same is not null and id is not null").groupBy("same").agg(F.min("id").alias("lead"), F.count("*").alias("size"))
     heads = (drawn.join(classes, (drawn.id == classes.lead) & (drawn.same == classes.same), "left_semi")
              .select("id", "signature", "bands"))
 
     rows = heads.select("id", F.explode("bands").alias("band"))
     shared = rows.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("bigint")
-    units = (rows.join(shared, "band")
+    units = (look_up(rows, shared.withColumn("size", F.col("n")), "band", "size")
              .select("band", "id", F.explode(_pairs_of_blocks(F.pmod(F.xxhash64("id"), blocks), blocks)).alias("unit")))
     near = (units.join(heads.select("id", "signature"), "id").select("band", "unit", "id", "signature")
             .repartition("band", "unit").sortWithinPartitions("band", "unit", "id")
@@ -220,8 +221,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = members.unionAll(members.select(F.col("loose").alias("id"), "loose").distinct())
     sets = stage(only_with_ids(docs, members).join(members, "id").dropDuplicates(["id"])
                  .mapInArrow(partial(_sets, words=how.words), "loose bigint, id bigint, found binary"), "sets")
-    first = sets.where("id = loose").select("loose", F.col("found").alias("first_found"))
-    checked = stage(sets.join(first, "loose").mapInArrow(partial(_against_first, percent=how.percent),
+    sizes = sets.groupBy("loose").agg(F.count("*").alias("size"))
+    first = sets.where("id = loose").select("loose", F.col("found").alias("first_found")).join(sizes, "loose")
+    checked = stage(look_up(sets, first, "loose", "size").mapInArrow(partial(_against_first, percent=how.percent),
                                                          "loose bigint, id bigint, linked boolean"), "checked")
 
     open_groups = (checked.join(sets.select("id", (F.octet_length("found") / 8).alias("size")), "id").groupBy("loose")
@@ -247,8 +249,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     final = connected(links.unionAll(more))
 
     named = classes.join(final, classes.lead == final.node, "left").select(
-        "same", F.coalesce("component", "lead").alias("component_id"))
-    out = drawn.select("id", "n_shingles", "same").join(named, "same", "left")
+        "same", "size", F.coalesce("component", "lead").alias("component_id"))
+    out = look_up(drawn.select("id", "n_shingles", "same"), stage(named, "classes"), "same", "size", "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id"))
     return out.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"),
                       (F.col("id").isNull() | (F.col("id") == component)).alias("kept"))

@@ -218,6 +218,16 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
 SCORED = "id bigint, score double, expected_toxic double, spans array<struct<start:int,stop:int,probability:double>>"
 
 
+def _word_size(rest: np.ndarray) -> int:
+    """Bytes of the word that ``rest`` begins with, however long it is."""
+    size = 256
+    while True:
+        ends = np.flatnonzero(~PLAIN.admits[rest[:size]])
+        if len(ends) or size >= len(rest):
+            return int(ends[0]) if len(ends) else len(rest)
+        size *= 2
+
+
 def _load(model: bytes) -> list[np.ndarray]:
     held = np.load(io.BytesIO(model))
     return [held[k] for k in ("weights", "step", "bias", "score")]
@@ -238,9 +248,7 @@ def _judge(texts: pa.Array, fitted: list[np.ndarray]) -> Iterator[tuple[np.ndarr
         for k in np.flatnonzero(toxic >= 0.5).tolist():                  # toxic words in a row are one span
             i = int(np.searchsorted(split.bounds, k, "right")) - 1
             start = int(split.starts[k] - split.offsets[i])
-            rest = split.data[split.starts[k]:split.offsets[i + 1]]
-            end = np.flatnonzero(~PLAIN.admits[rest[:256]])
-            stop = start + (int(end[0]) if len(end) else min(len(rest), 256))
+            stop = start + _word_size(split.data[split.starts[k]:split.offsets[i + 1]])
             own = spans[i]
             if own and k and toxic[k - 1] >= 0.5 and k > split.bounds[i]:
                 own[-1] |= {"stop": stop, "probability": max(own[-1]["probability"], float(toxic[k]))}

@@ -97,16 +97,17 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
 
     The payload is the HTML in UTF-8; null counts as empty. Of rows with equal payloads of at least
     ``least_bytes``, the one with the smallest id becomes a response and the others revisits that refer to
-    it. Rows with a null id are responses. A null URL is left out of the record. Further columns are ignored.
+    it. Rows with a null id are responses. An id may repeat: each of its rows goes by its own payload. A null URL is left out of the record. Further columns are ignored.
     """
     spark = pages.sparkSession
     rows = pages.select(F.col(f"`{id_col}`").cast("bigint").alias("page_id"), F.col(f"`{url_col}`").alias("url"),
                         F.coalesce(F.col(f"`{html_col}`"), F.lit("")).alias("html"))
-    known = rows.where(F.octet_length("html") >= least_bytes).select("page_id", F.sha2("html", 256).alias("digest"))
+    rows = rows.withColumn("digest", F.when(F.octet_length("html") >= least_bytes, F.sha2("html", 256)))
+    known = rows.where("digest is not null").select("page_id", "digest")
     kept = known.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    revisits = known.join(kept, "digest").where("page_id != refers_to").select("page_id", "refers_to").distinct()
+    revisits = known.join(kept, "digest").where("page_id != refers_to").select("page_id", "digest", "refers_to").distinct()
     date = datetime.datetime.now(datetime.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    index = (rows.join(revisits, "page_id", "left").select("page_id", "url", "html", "refers_to")
+    index = (rows.join(revisits, ["page_id", "digest"], "left").select("page_id", "url", "html", "refers_to")
              .mapInArrow(partial(_write, folder=_qualified(spark, folder), date=date), INDEX))
     return stage(index, "warc_index")
 
@@ -156,13 +157,16 @@ def _read(batches: Iterator[pa.RecordBatch], folder: str, gap: int, most: int,
 
 
 def read_archives(index: DataFrame, folder: str, gap_bytes: int = 64 << 10, read_bytes: int = 16 << 20,
-                  payloads: bool = True) -> DataFrame:
+                  task_bytes: int = 256 << 20, payloads: bool = True) -> DataFrame:
     """Read the records that ``index`` (all of it, or selected rows) names.
 
     Ranges of one file with at most ``gap_bytes`` between them are fetched together, up to ``read_bytes`` at
-    a time. Every response is checked against its digest; a mismatch fails the job. Revisits carry digest
+    a time, and a task reads about ``task_bytes``. Every response is checked against its digest; a mismatch fails the job. Revisits carry digest
     and length of the payload that they repeat, and a null ``payload``; so do all rows without ``payloads``.
     """
-    wanted = index.select("file", "offset", "length", "url").repartition("file").sortWithinPartitions("file", "offset")
+    # The index is tiny beside the archives, so the number of tasks goes by the bytes to read.
+    size = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, -(-size // task_bytes))
+    wanted = index.select("file", "offset", "length", "url").repartition(tasks, "file").sortWithinPartitions("file", "offset")
     return wanted.mapInArrow(partial(_read, folder=_qualified(index.sparkSession, folder), gap=gap_bytes,
                                      most=read_bytes, payloads=payloads), RECORD)
