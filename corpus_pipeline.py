@@ -20,21 +20,31 @@ from scorecraft.llm.toxicity import without_toxic
 from scorecraft.sources.tables import table_path
 
 
+ROW = "_row"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """Rows of a stored table with numbers of their own. Every read of its unchanged files gives the same ones."""
+    return docs.withColumn(ROW, F.monotonically_increasing_id())
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a toxicity score below 0.5."""
     return without_toxic(docs, jobs.toxicity_model(spark, sf_dir))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    copies = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near copies: the first in the table. Repeated and null ids don't matter."""
+    rows = numbered(docs)
+    copies = near_duplicates(rows, ROW).where("not kept").select(ROW)
+    return rows.join(copies, ROW, "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without benchmark passages."""
-    found = find_benchmark_passages(docs, spark.read.parquet(table_path(sf_dir, "benchmark"))).select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    """Documents without benchmark passages. Each row goes by its own text, whatever its id."""
+    rows = numbered(docs)
+    found = find_benchmark_passages(rows, spark.read.parquet(table_path(sf_dir, "benchmark")), ROW)
+    return rows.join(found.select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
