@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorecraft.llm.hot_keys import look_up
 from scorecraft.llm.stages import stage
 
 
@@ -66,8 +67,8 @@ def connected(edges: DataFrame) -> DataFrame:
 
     Each pass links larger neighbours of a node to its smallest one, then a node and its smaller
     neighbours to the smallest of them (the "large-star, small-star" scheme); stars grow until every
-    component is one star. Each task also contracts the edges it holds. Passes grow with the logarithm of a component's size. Minima are
-    pre-aggregated per task, so a node with very many edges gathers no rows in one place.
+    component is one star. Each task also contracts the edges it holds. Passes grow with the logarithm of a component's
+    size. A node with very many edges gathers no rows in one place.
     """
     a, b = (F.col(f"`{c}`") for c in edges.columns[:2])
     e = edges.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
@@ -78,10 +79,10 @@ def connected(edges: DataFrame) -> DataFrame:
         if check == seen or not check["n"]:
             return e.select(F.col("a").alias("node"), F.col("b").alias("component"))
         seen = check
-        both = e.unionAll(e.select("b", "a"))
-        low = both.groupBy(F.col("a").alias("u")).agg(F.least(F.min("b"), F.col("u")).alias("m"))
-        e = (both.join(low, both.a == low.u).where("b > a and b != m")
+        both, total = e.unionAll(e.select("b", "a")), 2 * check["n"]
+        low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"), F.count("*").alias("size"))
+        e = (look_up(both, low, "a", "size", total=total).where("b > a and b != m")
              .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
-        low = e.groupBy(F.col("a").alias("u")).agg(F.min("b").alias("m"))
-        near = e.join(low, e.a == low.u).where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        e = _tidy(near.unionAll(low.select("u", "m")).distinct())
+        low = e.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("size"))
+        near = look_up(e, low, "a", "size", total=total).where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        e = _tidy(near.unionAll(low.select("a", F.col("m").alias("b"))).distinct())
