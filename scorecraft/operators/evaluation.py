@@ -50,7 +50,7 @@ def roc_points(df: DataFrame, keys: list[str], score: str = "lr_proba", label: s
     hist = score_histogram(df, keys, score, label)
     totals = hist.groupBy(*keys).agg(F.sum("pos").alias("_tot_p"), F.sum("neg").alias("_tot_n")) \
         .where((F.col("_tot_p") > 0) & (F.col("_tot_n") > 0))
-    cums = _with_descending_cums(hist, keys, score).join(totals, keys)
+    cums = _with_descending_cums(hist, keys, score).join(F.broadcast(totals), keys)      # one row per group
     points = cums.select(*keys, F.col(score).cast("double").alias("threshold"),
                          (F.col("cum_neg") / F.col("_tot_n")).alias("fpr"),
                          (F.col("cum_pos") / F.col("_tot_p")).alias("tpr"))
