@@ -18,8 +18,9 @@ from scorecraft.session import fresh_path, stage_path
 from scorecraft.sources import schemas
 from scorecraft.sources.model_store import (ModelNotFound, active_model_id, load_model, model_tables_of,
                                             read_model_tables, save_model_tables)
+from scorecraft.sources.partitioned import PartitionedTable
 from scorecraft.sources.tables import file_schema, read_table
-from scorecraft.sources.versioned import VersionedTable, input_key
+from scorecraft.sources.versioned import input_key
 
 
 # -- the tree ---------------------------------------------------------------------------------
@@ -63,13 +64,13 @@ def resource_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_stage_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each enrolment's segment to a stage table partitioned by segment.
 
-    Every run writes a new version, which takes the place of the earlier one for readers.
+    Every run makes a new version, which takes the place of the earlier one for readers. Segments with the
+    same rows as before keep their files.
     """
-    rows, _ = common.routed_enrolments(spark, data_dir)
-    table = VersionedTable(spark, stage_path(spark, "stages", "segment_split", input_key(data_dir)))
-    version = (table.latest_version() or 0) + 1
-    table.commit(rows.select("enrolment_id", "loaded_at", "segment"), version, ("segment",))
-    return table.read(version).select("enrolment_id", "loaded_at", "segment")
+    rows = common.routed_enrolments(spark, data_dir)[0].select("enrolment_id", "loaded_at", "segment")
+    table = PartitionedTable(spark, stage_path(spark, "stages", "segments", input_key(data_dir)), rows.schema)
+    table.replace(rows, "segment")
+    return table.read()
 
 
 # -- stored encodings -------------------------------------------------------------------------

@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorecraft.operators.merging import current_rows
+from scorecraft.operators.merging import current_rows, with_status_columns
 from scorecraft.plans import common
-from scorecraft.session import stage_path
+from scorecraft.session import input_state, stage_path
 from scorecraft.sources import schemas
+from scorecraft.sources.partitioned import PartitionedTable, buckets_for
+from scorecraft.sources.tables import table_path
 from scorecraft.sources.versioned import VersionedTable, input_key
 from scorecraft.streaming import ingest
 
@@ -20,25 +22,34 @@ def _base(spark: SparkSession, name: str, data_dir: str) -> str:
     return stage_path(spark, "streams", name, input_key(data_dir))
 
 
+def _buckets(files: tuple) -> int:
+    return buckets_for(sum(size for _, size, _ in files))
+
+
 def stream_enrolment_deliveries(spark: SparkSession, data_dir: str, files_per_batch: int | None = 1) -> DataFrame:
     """Stream enrolment deliveries into the current-enrolment table and return the table."""
-    base = _base(spark, "current_enrolments", data_dir)
-    table = VersionedTable(spark, base + "/table")
+    base = _base(spark, "enrolment_table", data_dir)
+    table = PartitionedTable(spark, base + "/table", schemas.ENROLMENTS)
     source = ingest.read_stream(spark, data_dir, "enrolments", schemas.ENROLMENTS, files_per_batch)
-    ingest.stream_current_enrolments(source, table, base + "/checkpoint")
-    rows = table.read()
-    return rows.select(*[f.name for f in schemas.ENROLMENTS.fields])
+    ingest.stream_current_enrolments(source, table, base + "/checkpoint",
+                                     buckets=_buckets(input_state(spark, table_path(data_dir, "enrolments"))))
+    return table.read()
 
 
 def stream_status_updates(spark: SparkSession, data_dir: str, files_per_batch: int | None = 1) -> DataFrame:
-    """Stream outcome changes onto the current enrolments; orphans go to a side table."""
-    base = _base(spark, "status_updates", data_dir)
-    current = current_rows(common.enrolments(spark, data_dir))
-    winners = VersionedTable(spark, base + "/winners")
+    """Stream outcome changes into the enrolment table by id; changes without an enrolment go to a side table.
+
+    The table starts from the current enrolments. After new deliveries a new one starts, and all changes are
+    read again, since some of them may belong to enrolments that have only now arrived.
+    """
+    deliveries = input_state(spark, table_path(data_dir, "enrolments"))
+    base = _base(spark, "status_table", data_dir) + "/" + input_key(repr(deliveries))
+    table = PartitionedTable(spark, base + "/table", with_status_columns(
+        spark.createDataFrame([], schemas.ENROLMENTS)).schema)
+    ingest.begin_status_table(table, current_rows(common.enrolments(spark, data_dir)), _buckets(deliveries))
     source = ingest.read_stream(spark, data_dir, "status_updates", schemas.STATUS_UPDATES, files_per_batch)
-    ingest.stream_status_changes(source, current, winners, VersionedTable(spark, base + "/orphans"), base + "/checkpoint")
-    return ingest.status_table(current, winners).select(
-        "enrolment_id", "service_status", "status_changed_at", "status_source")
+    ingest.stream_status_changes(source, table, VersionedTable(spark, base + "/orphans"), base + "/checkpoint")
+    return table.read().select("enrolment_id", "service_status", "status_changed_at", "status_source")
 
 
 def stream_score_applicants(spark: SparkSession, data_dir: str, files_per_batch: int | None = 1) -> DataFrame:

@@ -1,9 +1,9 @@
 """Structured Streaming jobs: deliveries into the current table, outcome changes, and scoring.
 
 Progress lives in a checkpoint folder, so a stopped job restarts where it left off. Upserts
-run in ``foreachBatch`` and write version ``batch_id + 1`` of a :class:`VersionedTable` from
-the newest version below it; a replayed batch rewrites the same version with the same rows,
-so no delivery is lost or applied twice. Latest-wins merges do not depend on arrival order,
+run in ``foreachBatch`` and write version ``batch_id + 1`` of a :class:`PartitionedTable` from
+the newest version below it, rewriting only the buckets that the batch touches; a replayed batch
+writes the same version with the same rows, so no delivery is lost or applied twice. Latest-wins merges do not depend on arrival order,
 so late rows are never dropped (no watermark is needed or used).
 """
 
@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scorecraft.operators.merging import apply_updates, current_rows, orphan_updates, winning_updates
+from scorecraft.operators.merging import (current_rows, newer_status, orphan_updates, winning_updates,
+                                          with_status_columns)
 from scorecraft.operators.scoring import Scorer
 from scorecraft.session import is_dir
 from scorecraft.sources.model_store import StoredModel
+from scorecraft.sources.partitioned import PartitionedTable
 from scorecraft.sources.versioned import VersionedTable
 
 
@@ -40,44 +42,40 @@ def _run(writer, available_now: bool = True):
     return query
 
 
-def stream_current_enrolments(deliveries: DataFrame, table: VersionedTable, checkpoint: str,
-                              available_now: bool = True):
+def stream_current_enrolments(deliveries: DataFrame, table: PartitionedTable, checkpoint: str,
+                              available_now: bool = True, buckets: int = 8):
     """Upsert a stream of deliveries into ``table`` (latest ``loaded_at`` per enrolment wins)."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        prev_v = table.latest_version(below=version)
-        merged = current_rows(batch, table.read(prev_v) if prev_v is not None else None)
-        table.commit(merged, version)
+        table.upsert(batch, "enrolment_id", lambda rows: current_rows(batch, rows), batch_id + 1, buckets)
 
     writer = deliveries.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
 
-def stream_status_changes(updates: DataFrame, current: DataFrame, winners: VersionedTable, orphans: VersionedTable,
+def begin_status_table(table: PartitionedTable, current: DataFrame, buckets: int = 8) -> None:
+    """Fill a new enrolment table with the current rows, before any outcome change (version 0)."""
+    if table.versions.latest_version() is None:
+        rows = with_status_columns(current)
+        table.upsert(rows, "enrolment_id", lambda _: rows, 0, buckets)
+
+
+def stream_status_changes(updates: DataFrame, table: PartitionedTable, orphans: VersionedTable,
                           checkpoint: str, available_now: bool = True):
-    """Keep the winning outcome change per enrolment from a stream; each version of ``orphans`` holds one batch's."""
+    """Upsert outcome changes from a stream into the enrolment table that :func:`begin_status_table` filled.
+
+    Each version of ``orphans`` holds one batch's changes without an enrolment.
+    """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        prev_v = winners.latest_version(below=version)
-        known = batch.join(current.select("enrolment_id"), "enrolment_id", "left_semi")
-        winners.commit(winning_updates(known, winners.read(prev_v) if prev_v is not None else None), version)
-        orphans.commit(orphan_updates(batch, current), version)
+        table.upsert(batch, "enrolment_id", lambda rows: newer_status(rows, winning_updates(batch)), version)
+        orphans.commit(orphan_updates(batch, table.read(below=version)), version)
 
     writer = updates.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
 
-def status_table(current: DataFrame, winners: VersionedTable) -> DataFrame:
-    """Current enrolments with the streamed winning changes applied."""
-    w = winners.read()
-    if w is None:
-        w = current.sparkSession.createDataFrame(
-            [], "enrolment_id bigint, changed_at timestamp, update_id bigint, new_status string, source string")
-    return apply_updates(current, w)
-
-
 def stream_scores(applicants: DataFrame, model: StoredModel, output: str, checkpoint: str,
                   available_now: bool = True):
     """Append best-F1 scores of streamed applicants to a Parquet folder (exactly once per row)."""

@@ -13,8 +13,8 @@ from scorecraft.operators.merging import current_rows
 from scorecraft.plans import merging_jobs, model_scoring, preparation, training_jobs
 from scorecraft.sources import schemas
 from scorecraft.sources.model_store import ModelNotFound, load_model, read_model_tables
+from scorecraft.sources.partitioned import PartitionedTable
 from scorecraft.sources.tables import SchemaMismatch, read_table, table_path
-from scorecraft.sources.versioned import VersionedTable
 from scorecraft.streaming import ingest
 from tests.conftest import as_bag
 
@@ -72,7 +72,7 @@ def test_stream_resumes_without_loss_or_double_counting(spark, small_dir):
     src = os.path.join(work, "in", "enrolments.parquet")
     late_first = rows.orderBy(F.col("loaded_at").desc())
     parts = late_first.randomSplit([1.0, 1.0, 1.0], seed=1)
-    table = VersionedTable(spark, os.path.join(work, "table"))
+    table = PartitionedTable(spark, os.path.join(work, "table"), schemas.ENROLMENTS)
     ckpt = os.path.join(work, "checkpoint")
     parts[0].write.mode("append").parquet(src)
     ingest.stream_current_enrolments(ingest.read_stream(spark, os.path.join(work, "in"), "enrolments",
