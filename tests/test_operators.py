@@ -313,3 +313,12 @@ def test_scoring_plan_has_no_shuffle_or_python(spark):
     df = spark.createDataFrame([(7, 55.0, "10")], "id int, credit double, kind string")
     plan = s.score(df)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Python" not in plan and "ArrowEval" not in plan
+
+
+@pytest.mark.parametrize("pooled, best", [((0.65, 0.65), "two_stage"), ((0.75, 0.75), "pooled"), ((0.65, 0.75), "pooled")])
+def test_two_stage_wins_only_with_both_means_higher(spark, pooled, best):
+    from scorecraft.plans.training_jobs import _recommendation
+    rows = [("High", "best_f1", 0.8, 0.9), ("Low", "best_f1", 0.6, 0.5), ("Pooled", "best_f1", *pooled), ("Pooled", "default", 1.0, 1.0)]
+    out = _recommendation(spark.createDataFrame(rows, "approach string, threshold_type string, auc double, f1 double")).first()
+    assert (out.two_stage_mean_auc, out.two_stage_mean_f1) == pytest.approx((0.7, 0.7))
+    assert (out.pooled_auc, out.pooled_f1, out.recommendation) == (*pooled, best)
