@@ -46,9 +46,9 @@ def stream_status_updates(spark: SparkSession, data_dir: str, files_per_batch: i
     base = _base(spark, "status_table", data_dir) + "/" + input_key(repr(deliveries))
     table = PartitionedTable(spark, base + "/table", with_status_columns(
         spark.createDataFrame([], schemas.ENROLMENTS)).schema)
-    ingest.begin_status_table(table, current_rows(common.enrolments(spark, data_dir)), _buckets(deliveries))
     source = ingest.read_stream(spark, data_dir, "status_updates", schemas.STATUS_UPDATES, files_per_batch)
-    ingest.stream_status_changes(source, table, VersionedTable(spark, base + "/orphans"), base + "/checkpoint")
+    ingest.stream_status_changes(source, table, current_rows(common.enrolments(spark, data_dir)),
+                                 VersionedTable(spark, base + "/orphans"), base + "/checkpoint", buckets=_buckets(deliveries))
     return table.read().select("enrolment_id", "service_status", "status_changed_at", "status_source")
 
 

@@ -77,12 +77,12 @@ class PartitionedTable:
         """Write ``version``: the one before it, with ``merge(rows)`` in place of the rows of all touched buckets.
 
         Keys are spread over buckets by hash. ``changes`` tells which ones are touched, and ``merge`` gets their
-        present rows. The first upsert fixes the number of buckets for good.
+        present rows. The first upsert writes all merged rows and fixes the number of buckets for good.
         """
         old = self.parts(below=version)
         buckets = int(next(iter(old)).split("_of_")[1]) if old else buckets
         bucket = F.concat(F.pmod(F.xxhash64(key), F.lit(buckets)).cast("string"), F.lit(f"_of_{buckets}"))
-        touched = [r.part for r in changes.select(bucket.alias("part")).distinct().collect()]
+        touched = [r.part for r in changes.select(bucket.alias("part")).distinct().collect()] if old else []
         merged = merge(self.read(below=version, only=touched))
-        new = self._write(merged.repartition(bucket), bucket) if touched else {}
+        new = self._write(merged.repartition(bucket), bucket) if touched or not old else {}
         self._commit(old | {part: (folder, None) for part, folder in new.items()}, version)

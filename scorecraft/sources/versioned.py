@@ -13,6 +13,7 @@ import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from scorecraft.session import list_dir, path_exists
 
@@ -45,5 +46,10 @@ class VersionedTable:
         version = max(written, default=None) if version is None else version
         return None if version is None else self.spark.read.parquet(written[version])
 
+    def read_from(self, first: int, schema: T.StructType) -> tuple[DataFrame, int] | None:
+        """The rows of all versions from ``first`` on, and the last of them; None while there is none."""
+        written = {v: folder for v, folder in self._written().items() if v >= first}
+        return (self.spark.read.schema(schema).parquet(*written.values()), max(written)) if written else None
+
     def commit(self, df: DataFrame, version: int, partition_by: tuple[str, ...] = ()) -> None:
         df.write.partitionBy(*partition_by).parquet(f"{self.path}/v={version:020d}_{uuid.uuid4().hex}")

@@ -1,14 +1,17 @@
 """Structured Streaming jobs: deliveries into the current table, outcome changes, and scoring.
 
-Progress lives in a checkpoint folder, so a stopped job restarts where it left off. Upserts
-run in ``foreachBatch`` and write version ``batch_id + 1`` of a :class:`PartitionedTable` from
-the newest version below it, rewriting only the buckets that the batch touches; a replayed batch
-writes the same version with the same rows, so no delivery is lost or applied twice. Latest-wins merges do not depend on arrival order,
-so late rows are never dropped (no watermark is needed or used).
+Progress lives in a checkpoint folder, so a stopped job restarts where it left off. Each batch of an upsert is
+first written to a log, as version ``batch_id``; a replayed batch writes the same version again. Version ``k`` of the
+:class:`PartitionedTable` holds all batches below ``k``. A run over what has arrived merges its batches into the table
+at once when it ends, so the table is rewritten once however many batches there are; a run that goes on merges after
+each batch. Whatever an interrupted run left in the log is merged by the next one, so nothing is lost or applied twice.
+Latest-wins merges do not depend on arrival order, so late rows are never dropped (no watermark is needed or used).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,38 +45,53 @@ def _run(writer, available_now: bool = True):
     return query
 
 
-def stream_current_enrolments(deliveries: DataFrame, table: PartitionedTable, checkpoint: str,
-                              available_now: bool = True, buckets: int = 8):
-    """Upsert a stream of deliveries into ``table`` (latest ``loaded_at`` per enrolment wins)."""
+def _through_log(stream: DataFrame, log: VersionedTable, merge: Callable[[], None], checkpoint: str, available_now: bool):
+    """Write each batch to ``log``; ``merge`` takes over what is new there."""
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, "enrolment_id", lambda rows: current_rows(batch, rows), batch_id + 1, buckets)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        log.commit(batch, batch_id)
+        if not available_now:
+            merge()
 
-    writer = deliveries.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
-    return _run(writer, available_now)
+    query = _run(stream.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint), available_now)
+    if available_now:
+        merge()
+    return query
 
 
-def begin_status_table(table: PartitionedTable, current: DataFrame, buckets: int = 8) -> None:
-    """Fill a new enrolment table with the current rows, before any outcome change (version 0)."""
-    if table.versions.latest_version() is None:
-        rows = with_status_columns(current)
-        table.upsert(rows, "enrolment_id", lambda _: rows, 0, buckets)
+def stream_current_enrolments(deliveries: DataFrame, table: PartitionedTable, checkpoint: str,
+                              available_now: bool = True, buckets: int = 8):
+    """Upsert a stream of deliveries into ``table`` (latest ``loaded_at`` per enrolment wins)."""
+    log = VersionedTable(table.spark, table.path + "/log")
 
+    def merge() -> None:
+        if new := log.read_from(table.versions.latest_version() or 0, deliveries.schema):
+            batches, last = new
+            table.upsert(batches, "enrolment_id", lambda rows: current_rows(batches, rows), last + 1, buckets)
 
-def stream_status_changes(updates: DataFrame, table: PartitionedTable, orphans: VersionedTable,
-                          checkpoint: str, available_now: bool = True):
-    """Upsert outcome changes from a stream into the enrolment table that :func:`begin_status_table` filled.
+    return _through_log(deliveries, log, merge, checkpoint, available_now)
 
-    Each version of ``orphans`` holds one batch's changes without an enrolment.
-    """
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        table.upsert(batch, "enrolment_id", lambda rows: newer_status(rows, winning_updates(batch)), version)
-        orphans.commit(orphan_updates(batch, table.read(below=version)), version)
+def stream_status_changes(updates: DataFrame, table: PartitionedTable, current: DataFrame, orphans: VersionedTable,
+                          checkpoint: str, available_now: bool = True, buckets: int = 8):
+    """Upsert outcome changes from a stream into the enrolment table, which begins with the ``current`` rows.
 
-    writer = updates.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-    return _run(writer, available_now)
+    Each version of ``orphans`` holds the changes without an enrolment that came after the version before it.
+    """
+    log = VersionedTable(table.spark, table.path + "/log")
+
+    def merge() -> None:
+        version = table.versions.latest_version()
+        new = log.read_from(version or 0, updates.schema)
+        if new or version is None:
+            batches, last = new or (table.spark.createDataFrame([], updates.schema), -1)
+            table.upsert(batches, "enrolment_id", lambda rows: newer_status(
+                with_status_columns(current) if version is None else rows, winning_updates(batches)), last + 1, buckets)
+        if new := log.read_from(orphans.latest_version() or 0, updates.schema):
+            batches, last = new
+            orphans.commit(orphan_updates(batches, table.read()), last + 1)
+
+    return _through_log(updates, log, merge, checkpoint, available_now)
 
 
 def stream_scores(applicants: DataFrame, model: StoredModel, output: str, checkpoint: str,
