@@ -7,11 +7,13 @@ import os
 
 from pyspark.sql import functions as F
 
+from scorecraft.operators.merging import current_rows
 from scorecraft.session import list_dir
 from scorecraft.sources import schemas
 from scorecraft.sources.partitioned import PartitionedTable
 from scorecraft.sources.versioned import VersionedTable
 from scorecraft.streaming import ingest
+from tests.conftest import as_bag
 
 
 def deliveries(spark, ids, day):
@@ -46,3 +48,17 @@ def test_outcome_changes_in_many_files_write_the_table_once(spark, tmp_path):
     changes(spark, [(5, 3, 6, "Complete")]).coalesce(1).write.mode("append").parquet(source)
     assert run() == {3: "Complete", 7: "Complete"} == run()              # the last run finds nothing new
     assert len(list_dir(spark, table.path + "/rows")) == 2
+
+
+def test_deliveries_in_many_files_write_the_table_once(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path / "table"), schemas.ENROLMENTS)
+    rows = [deliveries(spark, ids, day) for ids, day in (((0, 30), 3), ((10, 40), 1), ((20, 50), 2))]
+    for part in rows:
+        part.coalesce(1).write.mode("append").parquet(str(tmp_path / "enrolments.parquet"))
+    stream = ingest.read_stream(spark, str(tmp_path), "enrolments", schemas.ENROLMENTS, 1)
+    # A run that stopped after the first batch had been logged, before anything was merged.
+    log = VersionedTable(spark, table.path + "/log")
+    log.commit(rows[0], 0)
+    ingest.stream_current_enrolments(stream, table, str(tmp_path / "checkpoint"))
+    assert len(log.versions()) == 3 and len(list_dir(spark, table.path + "/rows")) == 1
+    assert as_bag(table.read().collect()) == as_bag(current_rows(rows[0].union(rows[1]).union(rows[2])).collect())
