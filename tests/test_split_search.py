@@ -14,6 +14,8 @@ from scorecraft.operators.cleaning import distinct_counts
 from scorecraft.operators.cumulative import exact_quantiles
 from scorecraft.operators.levels import TooManyLevels, found_levels
 from scorecraft.operators.tree import fit_tree
+from scorecraft.plans.training import continuous_features
+from scorecraft.sources.schemas import LabelledTable
 
 
 def gini_mass(n, p):
@@ -93,3 +95,14 @@ def test_distinct_counts_copy_no_rows(spark):
     out = distinct_counts(rows, ["g"], ["many", "few", "t"])
     assert sorted(map(tuple, out.collect())) == [(0, "few", 3), (0, "many", 1500), (0, "t", 1), (1, "few", 3), (1, "many", 1500), (1, "t", 1)]
     assert "gid" not in out._jdf.queryExecution().toString()              # the column that Spark adds to copies of rows
+
+
+def test_feature_roles_are_counted_once(spark):
+    rows = spark.range(3000).select((F.col("id") % 2).cast("string").alias("segment"), F.col("id").cast("double").alias("many"),
+                                    F.when(F.col("id") % 7 == 0, F.lit(float("nan"))).otherwise(F.floor(F.col("id") / 2) % 9).alias("nine"),
+                                    F.when(F.col("id") % 2 == 0, F.floor(F.col("id") / 2) % 10).otherwise(1).cast("double").alias("ten"))
+    table = LabelledTable("label", "1", "0", (), ("many", "nine", "ten"), (), ())
+    out = continuous_features(rows, table, ["segment"])
+    assert sorted(map(tuple, out.collect())) == [("0", "many"), ("0", "ten"), ("1", "many")]
+    assert [r.feature for r in continuous_features(rows.where("segment = '1'"), table).collect()] == ["many"]
+    assert "Aggregate" not in out._jdf.queryExecution().toString()        # jobs that join the roles do not count again
