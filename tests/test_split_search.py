@@ -71,6 +71,17 @@ def test_what_is_gathered_does_not_grow_with_distinct_values(spark, monkeypatch)
         assert cuts[0] == pytest.approx(n * 0.4, rel=0.05) and sum(sizes) < 1500
 
 
+def test_rows_are_counted_whole(spark, monkeypatch):
+    """No pass makes a row per feature out of each row."""
+    plans, count = [], splits._counts
+    monkeypatch.setattr(splits, "_counts", lambda items: plans.append(items._jdf.queryExecution().toString()) or count(items))
+    rows = spark.range(500).select((F.col("id") > 200).cast("int").alias("y"), F.col("id").cast("double").alias("a"),
+                                   (F.col("id") % 7).cast("double").alias("b"), (F.col("id") % 3).cast("string").alias("kind"))
+    tree = fit_tree(rows, "y", ["a", "b"], ["kind"], max_depth=2)
+    assert (tree.nodes[""].variable, tree.nodes[""].threshold) == ("a", 200.5)
+    assert plans and not any("Generate" in p for p in plans)
+
+
 def test_quantiles_of_skewed_values_and_null_groups(spark, monkeypatch):
     rng = np.random.default_rng(4)
     groups = {None: rng.lognormal(0, 4, 301), "b": np.array([1.0] * 50 + [2.0, 1e300, -1e300]), "c": np.array([7.5])}
