@@ -1,7 +1,8 @@
 """Streaming jobs run to completion over what has arrived (trigger ``availableNow``).
 
 Each job keeps its checkpoint and output under the shared folder, keyed by the input folder,
-so running it again resumes from saved progress instead of starting over.
+so running it again resumes from saved progress instead of starting over. A batch holds as many files as all
+cores can share (``ingest.BATCH_BYTES``), or ``files_per_batch``.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ def _buckets(files: tuple) -> int:
     return buckets_for(sum(size for _, size, _ in files))
 
 
-def stream_enrolment_deliveries(spark: SparkSession, data_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+def stream_enrolment_deliveries(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream enrolment deliveries into the current-enrolment table and return the table."""
     base = _base(spark, "enrolment_table", data_dir)
     table = PartitionedTable(spark, base + "/table", schemas.ENROLMENTS)
@@ -36,7 +37,7 @@ def stream_enrolment_deliveries(spark: SparkSession, data_dir: str, files_per_ba
     return table.read()
 
 
-def stream_status_updates(spark: SparkSession, data_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+def stream_status_updates(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream outcome changes into the enrolment table by id; changes without an enrolment go to a side table.
 
     The table starts from the current enrolments. After new deliveries a new one starts, and all changes are
@@ -52,7 +53,7 @@ def stream_status_updates(spark: SparkSession, data_dir: str, files_per_batch: i
     return table.read().select("enrolment_id", "service_status", "status_changed_at", "status_source")
 
 
-def stream_score_applicants(spark: SparkSession, data_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+def stream_score_applicants(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Score applicants as they arrive with the active model, appending to a scored folder."""
     base = _base(spark, "scored_applicants", data_dir)
     model = common.active_model(spark, data_dir)

@@ -25,13 +25,18 @@ from scorecraft.sources.partitioned import PartitionedTable
 from scorecraft.sources.versioned import VersionedTable
 
 
+BATCH_BYTES = 1 << 30                  # input of a batch: work for many cores, and what a stopped run repeats at most
+
+
 def read_stream(spark: SparkSession, folder: str, table: str, schema: T.StructType,
                 files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``<table>.parquet`` (a file or a folder of files) in ``folder``."""
+    """Stream the Parquet files of ``<table>.parquet`` (a file or a folder of files) in ``folder``.
+
+    A batch takes ``files_per_batch`` files, by default as many as make up :data:`BATCH_BYTES`.
+    """
     # By default files older than a week when the stream starts would be left out; late files count here.
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader.option("maxBytesPerTrigger", BATCH_BYTES)
     path = f"{folder.rstrip('/')}/{table}.parquet"
     if is_dir(spark, path):
         return reader.parquet(path)

@@ -62,3 +62,19 @@ def test_deliveries_in_many_files_write_the_table_once(spark, tmp_path):
     ingest.stream_current_enrolments(stream, table, str(tmp_path / "checkpoint"))
     assert len(log.versions()) == 3 and len(list_dir(spark, table.path + "/rows")) == 1
     assert as_bag(table.read().collect()) == as_bag(current_rows(rows[0].union(rows[1]).union(rows[2])).collect())
+
+
+def test_small_files_share_a_batch(spark, tmp_path, monkeypatch):
+    for day in (1, 2, 3, 4):
+        deliveries(spark, (day * 10, day * 10 + 10), day).coalesce(1).write.mode("append").parquet(str(tmp_path / "enrolments.parquet"))
+
+    def batches(name):
+        table = PartitionedTable(spark, str(tmp_path / name), schemas.ENROLMENTS)
+        ingest.stream_current_enrolments(ingest.read_stream(spark, str(tmp_path), "enrolments", schemas.ENROLMENTS), table,
+                                         str(tmp_path / name / "checkpoint"))
+        assert table.read().count() == 40
+        return len(VersionedTable(spark, table.path + "/log").versions())
+
+    assert batches("one") == 1
+    monkeypatch.setattr(ingest, "BATCH_BYTES", 1)                        # large files still come one by one
+    assert batches("many") == 4
