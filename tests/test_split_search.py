@@ -13,8 +13,10 @@ from scorecraft.operators.binning import supervised_cuts
 from scorecraft.operators.cleaning import distinct_counts
 from scorecraft.operators.cumulative import exact_quantiles
 from scorecraft.operators.levels import TooManyLevels, found_levels
+from scorecraft.operators.scoring import Scorer
 from scorecraft.operators.tree import fit_tree
 from scorecraft.plans.training import continuous_features
+from scorecraft.sources.model_store import FeatureSpec, StoredModel, TreeNode
 from scorecraft.sources.schemas import LabelledTable
 
 
@@ -117,3 +119,26 @@ def test_feature_roles_are_counted_once(spark):
     assert sorted(map(tuple, out.collect())) == [("0", "many"), ("0", "ten"), ("1", "many")]
     assert [r.feature for r in continuous_features(rows.where("segment = '1'"), table).collect()] == ["many"]
     assert "Aggregate" not in out._jdf.queryExecution().toString()        # jobs that join the roles do not count again
+
+
+def test_rows_find_their_leaf_in_a_tree_with_many(spark):
+    """The leaves' values are looked up by place: no chain of comparisons over all leaves."""
+    n = 256
+    model = StoredModel(1, 0.5, "label", "1", "0", features={"x": FeatureSpec("x", "continuous", 0.0, None)})
+
+    def grow(number, parent, branch, low, high):
+        """Nodes 0, 3, 6, ... over the whole numbers from ``low`` up to ``high``."""
+        leaf, middle = high - low == 1, (low + high) // 2
+        own = 3 * number - 3
+        model.nodes[own] = TreeNode(own, parent, branch, 0, None if leaf else "x", None if leaf else middle - 0.5, None, n, low)
+        if not leaf:
+            grow(2 * number, own, "left", low, middle)
+            grow(2 * number + 1, own, "right", middle, high)
+
+    grow(1, None, None, 0, n)
+    scorer = Scorer(model)
+    rows = scorer.with_tree(scorer.with_filled(spark.range(n).select(F.col("id").cast("double").alias("x"))))
+    assert sorted(map(tuple, rows.select("x", "leaf_id", "dt_proba", "segment").collect())) == [
+        (float(i), 3 * (n + i) - 3, i / n, "High" if i / n >= 0.5 else "Low") for i in range(n)]
+    plan = rows.select("segment")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("WHEN") == n                                        # one for each split, one for missing values
