@@ -21,10 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorecraft.llm.memory import lean
+from scorecraft.llm.words import slices
 
 SPACE = "▁"                       # stands for a space inside pieces
 _SEGMENT = re.compile(f"{SPACE}+[^{SPACE}]*").findall
-MOST_SEGMENTS = 300_000                # segments a worker remembers (about 60 MB); it starts afresh beyond that
+MOST_SEGMENTS = 300_000                # segments a task remembers (about 60 MB); it starts afresh beyond that
+RUN = 1 << 20                          # bytes of text that are encoded together
 LONG = 32                              # symbols beyond which a segment is merged by itself
 
 
@@ -191,29 +193,17 @@ def vocabulary(model: bytes) -> Vocabulary:
     return Vocabulary(model)
 
 
-def _some(texts: list[str | None], chars: int = 1 << 20) -> Iterator[list[str]]:
-    run, size = [], 0
-    for text in texts:
-        run.append(text or "")
-        size += len(run[-1])
-        if size >= chars:
-            yield run
-            run, size = [], 0
-    if run:
-        yield run
-
-
 @lean
 def _encode(batches: Iterator[pa.RecordBatch], model: bytes, decode: bool) -> Iterator[pa.RecordBatch]:
     words = vocabulary(model)
     for batch in batches:
-        at = 0
-        for texts in _some(batch.column(1).to_pylist()):
+        for at, some in slices(batch.column(1), RUN):                   # never a whole batch as Python texts
+            texts = [text or "" for text in some.to_pylist()]
             ids = words.encode(texts)
             back = [words.decode(x) for x in ids] if decode else [None] * len(ids)
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(ids)), pa.array(ids, pa.binary()),
                                               pa.array(back, pa.string())], ["id", "ids", "decoded"])
-            at += len(ids)
+    words.known.clear()                # idle workers wait with what they hold, and tasks take turns on all of them
 
 
 def encode_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text",

@@ -136,10 +136,19 @@ def token_labels(features: np.ndarray, bounds: np.ndarray, toxic_text: np.ndarra
     return marks[features].any(axis=1) & toxic_text[text]
 
 
+def _all_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Features of all tokens, and where each text's tokens begin and end. Texts are split a few at a time."""
+    features, counts = [], []
+    for _, some in slices(texts):
+        split = split_words(some, PLAIN)
+        features.append(token_features(split))
+        counts.append(np.diff(split.bounds))
+    return np.concatenate(features), np.concatenate([[0], np.cumsum(np.concatenate(counts))])
+
+
 def train(texts: pa.Array, toxic_text: np.ndarray, epochs: int = 12, rate: float = 0.3) -> dict[str, np.ndarray]:
     """Fit field and document score. Every fourth text serves the latter only."""
-    split = split_words(texts, PLAIN)
-    features, bounds = token_features(split), split.bounds
+    features, bounds = _all_features(texts)
     labels = token_labels(features, bounds, toxic_text)
     weights, step, bias = np.zeros(1 << BITS), np.zeros((2, 2)), -4.0
     squares, step_squares, bias_squares = np.full(1 << BITS, 1e-6), np.full((2, 2), 1e-6), 1e-6
@@ -171,7 +180,10 @@ def train(texts: pa.Array, toxic_text: np.ndarray, epochs: int = 12, rate: float
             step -= rate * slope / np.sqrt(step_squares)
             bias_squares += error.sum() ** 2
             bias -= rate * error.sum() / np.sqrt(bias_squares)
-    p, _ = marginals(emissions(features, weights, bias), bounds, step)
+    p = np.empty(len(features))
+    for i in range(0, len(toxic_text), 256):                             # some texts at a time, to keep memory low
+        own = bounds[i:i + 257]
+        p[own[0]:own[-1]], _ = marginals(emissions(features[own[0]:own[-1]], weights, bias), own - own[0], step)
     aside = np.arange(len(toxic_text)) % 4 == 3
     score = _logistic(_summary(p, bounds)[aside], toxic_text[aside].astype(float))
     return {"weights": weights.astype(np.float32), "step": step, "bias": np.array(bias), "score": score}

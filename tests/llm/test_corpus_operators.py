@@ -6,8 +6,10 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from scorecraft.llm import decontamination, fingerprints, html_text, licenses, near_duplicates, passages, pieces
@@ -187,6 +189,29 @@ def test_marginals_equal_enumeration():
     assert np.allclose(found, expected) and np.allclose(pairs, transitions)
 
 
+def test_toxicity_training_needs_little_memory_for_each_token():
+    rng = random.Random(4)
+    texts = pa.array([" ".join(prose(rng, 300) + ["vile"] * (i % 2)) for i in range(2400)])      # made up for the test
+    tracemalloc.start()
+    try:
+        toxicity.train(texts, np.arange(2400) % 2 == 1, epochs=1)
+        assert tracemalloc.get_traced_memory()[1] < 120 * 2400 * 300      # bytes
+    finally:
+        tracemalloc.stop()
+
+
+def test_encoding_leaves_no_segments_in_an_idle_worker():
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        pytest.skip("TOKENIZER_DIR is not set")
+    with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    batch = pa.RecordBatch.from_pydict({"id": [1, 2, 3], "text": ["some words", None, "and a few more"]})
+    out = [row for part in pieces._encode(iter([batch]), model=model, decode=True) for row in part.to_pylist()]
+    assert [(r["id"], r["decoded"]) for r in out] == [(1, "some words"), (2, ""), (3, "and a few more")]
+    assert not pieces.vocabulary(model).known
+
+
 def test_shared_passages_find_planted_ones(spark):
     rng = random.Random(5)
     exact, fuzzy, docs = prose(rng, 60), prose(rng, 120), {}
