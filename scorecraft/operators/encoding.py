@@ -44,6 +44,34 @@ def encoded_long(df: DataFrame, keys: list[str], features: list[str], prefix: st
     return df.select(*keys, F.inline(arr))
 
 
+def indicators_long(df: DataFrame, keys: list[str], variables: dict[str, list[tuple[str, str | None, str]]],
+                    otherwise: list[tuple[str, str | None, str]] | None = None) -> DataFrame:
+    """(keys..., variable, value) for each row and 0/1 variable of its segment.
+
+    ``variables`` lists (variable, feature, level) per segment: the value is 1 if the feature is encoded as the level,
+    else 0, as it is without a feature. Rows of other segments have the variables of ``otherwise``, or none.
+
+    The variables are one constant per segment, so the work for a row doesn't grow into an expression per variable,
+    which gives methods that are too long for the JVM to compile.
+    """
+    features = sorted({f for items in [*variables.values(), otherwise or []] for _, f, _ in items if f is not None})
+    if not any([*variables.values(), otherwise]):
+        return df.select(*keys, F.lit("").alias("variable"), F.lit(0).alias("value")).limit(0)
+
+    def constant(items: list[tuple[str, str | None, str]]):
+        return F.array(*[F.struct(F.lit(v).alias("variable"), F.lit(features.index(f) if f is not None else -1).alias("at"),
+                                  F.lit(level).cast("string").alias("level")) for v, f, level in items])
+
+    own = constant(otherwise) if otherwise else F.lit(None)
+    for segment, items in variables.items():
+        if items:
+            own = F.when(F.col("segment") == segment, constant(items)).otherwise(own)
+    encoded = F.array(*[F.col(ENCODED + f) for f in features]) if features else F.array(F.lit(None).cast("string"))
+    long = df.select(*keys, encoded.alias("_encoded"), F.explode(own).alias("_own"))
+    hit = F.get("_encoded", F.col("_own.at")) == F.col("_own.level")
+    return long.select(*keys, "_own.variable", F.coalesce(hit.cast("int"), F.lit(0)).alias("value"))
+
+
 def with_full_encodings(df: DataFrame, model: StoredModel, features: list[str]) -> DataFrame:
     """Re-express above-median encodings so that the complement is its own level (BelowMedian)."""
     cols = {}

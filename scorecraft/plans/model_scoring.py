@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scorecraft.operators.cleaning import apply_fills, labelled
-from scorecraft.operators.encoding import encoded_long
+from scorecraft.operators.encoding import encoded_long, indicators_long
 from scorecraft.operators.scoring import ENCODED, RAW_ENCODED, Cutoff, Scorer, drop_helpers
 from scorecraft.plans import common
 from scorecraft.session import fresh_path, stage_path
@@ -146,17 +146,13 @@ def union_segments(spark: SparkSession, data_dir: str) -> DataFrame:
         for t in terms:
             if t.variable != "Intercept" and t.feature is not None:
                 variables[t.variable] = (t.feature, t.level)
-    seg_vars = {seg: {t.variable for t in terms} for seg, terms in scorer.model.terms.items()}
-    items = []
-    for var, (feat, level) in sorted(variables.items()):
-        enc = F.col(ENCODED + feat) if feat in scorer.rule_features else F.lit(None).cast("string")
-        own = F.lit(False)
-        for seg, names in seg_vars.items():
-            if var in names:
-                own = own | (F.col("segment") == seg)
-        items.append(F.struct(F.lit(var).alias("variable"),
-                              F.coalesce((own & (enc == F.lit(level))).cast("int"), F.lit(0)).alias("value")))
-    return rows.select("enrolment_id", "loaded_at", "label", F.inline(F.array(*items)))
+    names = {seg: {t.variable for t in terms} for seg, terms in scorer.model.terms.items()}
+
+    def design(own: set[str]) -> list[tuple[str, str | None, str]]:
+        return [(var, feat if var in own and feat in scorer.rule_features else None, level)
+                for var, (feat, level) in sorted(variables.items())]
+
+    return indicators_long(rows, ["enrolment_id", "loaded_at", "label"], {seg: design(own) for seg, own in names.items()}, design(set()))
 
 
 # -- applicants -------------------------------------------------------------------------------

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from scorecraft.operators import evaluation as ev
 from scorecraft.operators.binning import supervised_cuts, with_median_fallback
 from scorecraft.operators.cleaning import median_fills, mode_fills
 from scorecraft.operators.cumulative import exact_quantiles, running_totals
+from scorecraft.operators.encoding import indicators_long
 from scorecraft.operators.logit import fit_l2_logit
 from scorecraft.operators.scoring import Scorer
 from scorecraft.operators.tree import fit_tree, leaf_of
@@ -322,3 +324,20 @@ def test_two_stage_wins_only_with_both_means_higher(spark, pooled, best):
     out = _recommendation(spark.createDataFrame(rows, "approach string, threshold_type string, auc double, f1 double")).first()
     assert (out.two_stage_mean_auc, out.two_stage_mean_f1) == pytest.approx((0.7, 0.7))
     assert (out.pooled_auc, out.pooled_f1, out.recommendation) == (*pooled, best)
+
+
+def test_long_indicators_and_their_compiled_size(spark, capsys):
+    rows = spark.createDataFrame([(1, "High", "a", "x"), (2, "Low", "a", None), (3, "Other", "b", "x"), (3, None, "b", "x")],
+                                 "id int, segment string, _enc__f string, _enc__g string")
+    variables = {"High": [("f_a", "f", "a"), ("g_y", "g", "y")], "Low": [("f_a", None, "a"), ("g_x", "g", "x")]}
+    out = indicators_long(rows, ["id"], variables)
+    assert sorted(map(tuple, out.collect())) == [(1, "f_a", 1), (1, "g_y", 0), (2, "f_a", 0), (2, "g_x", 0)]
+    out = indicators_long(rows, ["id"], variables, [("f_b", "f", "b")])
+    assert [tuple(r) for r in out.where("id = 3").collect()] == [(3, "f_b", 1)] * 2
+    assert indicators_long(rows, ["id"], {"High": []}).collect() == []
+
+    many = {"High": [(f"{f}_{i}", f, str(i)) for f in "fg" for i in range(200)]}
+    capsys.readouterr()
+    indicators_long(rows, ["id"], many).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert sizes and max(map(int, sizes)) < 8000                         # the JVM compiles no longer methods
