@@ -10,6 +10,11 @@
    the positions in the second document gives the best chain within reach to append to.
 4. The words around each chain are aligned between and beyond its seeds, which gives the passage's exact ends and
    the number of equal words.
+5. All seeds of a passage may stand in earlier documents of which none has the whole passage. Where a stretch has only
+   such seeds and was not found word for word, each run of words as long as the shortest passage is compared whole,
+   and linked with the first document that has it there.
+
+So documents that share a passage word for word are linked with each other or through documents that have it too.
 """
 
 from __future__ import annotations
@@ -89,7 +94,24 @@ def _runs(seeds: np.ndarray, at: np.ndarray, text: np.ndarray, words: int) -> tu
     return mix(sums[last[first] + 1] - sums[first] + length.astype(np.uint64)), first, length
 
 
+FAR = (1 << 15) - 1
+SEED = "seed bigint, id bigint, at int, length int"
+SEED_NAMES = [c.split()[0] for c in SEED.split(", ")]
+
+
+def _steps(at: np.ndarray, bounds: np.ndarray, of: np.ndarray) -> np.ndarray:
+    """For each place its distances to the ones before and after it in its text, as one negative number.
+
+    The ends of the text count as places.
+    """
+    start, end = bounds[of[at]] - 1, bounds[of[at] + 1]
+    before = at - np.maximum(np.concatenate([[-1], at[:-1]]), start) if len(at) else at
+    after = np.minimum(np.append(at[1:], np.iinfo(np.int64).max), end) - at if len(at) else at
+    return -1 - (np.minimum(before, FAR) << 15 | np.minimum(after, FAR))
+
+
 def _seeds(batches: Iterator[pa.RecordBatch], how: Sharing) -> Iterator[pa.RecordBatch]:
+    """Seeds and runs of seeds with their places; ``length`` is a run's from its first to its last seed, or a seed's steps."""
     for batch in batches:
         for offset, texts in slices(batch.column(1), 2 << 20):
             split = split_words(texts, PLAIN)
@@ -102,7 +124,7 @@ def _seeds(batches: Iterator[pa.RecordBatch], how: Sharing) -> Iterator[pa.Recor
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate([runs[at], joint]).view(np.int64)), batch.column(0).take(pa.array(offset + of[each])),
                  pa.array((each - bounds[of[each]]).astype(np.int32)),
-                 pa.array(np.concatenate([np.zeros(len(at)), length]).astype(np.int32))], ["seed", "id", "at", "length"])
+                 pa.array(np.concatenate([_steps(at, bounds, of), length]).astype(np.int32))], SEED_NAMES)
 
 
 class _Best:
@@ -166,15 +188,31 @@ def chains(x: list[int], y: list[int], size: int, reach: int) -> list[list[int]]
     return out
 
 
+def _known_stretches(ids: np.ndarray, x: np.ndarray, length: np.ndarray, how: Sharing) -> list[tuple]:
+    """Stretches (id, None, [start], [stop]) as long as a passage in which no whole seed is new: all are among ``x``."""
+    order = np.lexsort((x, ids))
+    order = order[length[order] < 0]
+    if not len(order):
+        return []
+    ids, x, steps = ids[order], x[order].astype(np.int64), -1 - length[order]
+    before, after = steps >> 15, steps & FAR
+    new = np.flatnonzero(np.concatenate([[True], (ids[1:] != ids[:-1]) | (x[:-1] + after[:-1] != x[1:])]))
+    last = np.append(new[1:], len(x)) - 1
+    start, stop = x[new] - before[new] + 1, x[last] + after[last] + how.seed_words - 1
+    return [(ids[new[i]], None, [start[i]], [stop[i]]) for i in np.flatnonzero(stop - start >= how.least_words)]
+
+
 CHAIN = "id bigint, other bigint, xs array<int>, ys array<int>"
 
 
 def _chain(batches: Iterator[pa.RecordBatch], how: Sharing) -> Iterator[pa.RecordBatch]:
-    for table in whole_groups(batches, 2):
+    """Chains of each two documents, and the known stretches of each document, without ``other``."""
+    for table in whole_groups(batches, 1):
         ids, others, x, y, length = (table.column(c).to_numpy() for c in ("id", "other", "x", "y", "length"))
         length = length.astype(np.int64)
         starts = np.append(np.flatnonzero(group_starts(table, 2)), len(ids)).tolist()
-        rows: list[tuple] = []
+        rows = _known_stretches(ids, x, length, how)
+        length = np.maximum(length, 0)
         for a, b in zip(starts, starts[1:]):
             both = x[a:b].astype(np.int64) << 32 | y[a:b]
             both = np.unique(np.concatenate([both, both + length[a:b] * ((1 << 32) + 1)]))  # first and last seed of each run
@@ -243,8 +281,16 @@ def _extend(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
     return best[1:] if len(best) == 4 and best[0] != first else (first, first, first)
 
 
+def _same(a: np.ndarray, b: np.ndarray) -> int:
+    """Equal words at the beginning of both stretches."""
+    n = min(len(a), len(b))
+    other = a[:n] != b[:n]
+    return int(other.argmax()) if other.any() else n
+
+
 PASSAGE = ("id bigint, first_word int, last_word int, other_id bigint, other_first_word int, other_last_word int, "
            "equal_words int")
+VERBATIM = ", verbatim array<int>"      # first word and end of each part that is equal word for word, in turns
 
 
 def _align(batches: Iterator[pa.RecordBatch], how: Sharing) -> Iterator[pa.RecordBatch]:
@@ -258,16 +304,62 @@ def _align(batches: Iterator[pa.RecordBatch], how: Sharing) -> Iterator[pa.Recor
             before = _extend(a[:xs[0]][::-1], b[:ys[0]][::-1])
             after = _extend(a[xs[-1] + k:], b[ys[-1] + k:])
             equal = k + before[2] + after[2]
+            ends = [xs[0] - _same(a[:xs[0]][::-1], b[:ys[0]][::-1])]
             for p, q, s, t in zip(xs, xs[1:], ys, ys[1:]):
-                equal += equal_words(a[p + k:q + k], b[s + k:t + k]) if min(q - p, t - s) >= k else min(q - p, t - s)
+                more = equal_words(a[p + k:q + k], b[s + k:t + k]) if min(q - p, t - s) >= k else min(q - p, t - s)
+                if not more == q - p == t - s:
+                    ends += [p + k + _same(a[p + k:q + k], b[s + k:t + k]), q - _same(a[p:q][::-1], b[s:t][::-1])]
+                equal += more
+            ends.append(xs[-1] + k + _same(a[xs[-1] + k:], b[ys[-1] + k:]))
             x1, x2 = xs[0] - before[0], xs[-1] + k + after[0]
             y1, y2 = ys[0] - before[1], ys[-1] + k + after[1]
             if x2 - x1 >= how.least_words and equal >= how.least_equal * max(x2 - x1, y2 - y1):
-                rows.append((i, x0 + x1, x0 + x2 - 1, other, y0 + y1, y0 + y2 - 1, equal))
+                verbatim = [x0 + e for s, t in zip(ends[::2], ends[1::2]) if t - s >= how.least_words for e in (s, t)]
+                rows.append((i, x0 + x1, x0 + x2 - 1, other, y0 + y1, y0 + y2 - 1, equal, verbatim))
         if rows:
-            kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.int32())
+            kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(zip(*rows), kinds)],
-                                             [c.split()[0] for c in PASSAGE.split(", ")])
+                                             [c.split()[0] for c in (PASSAGE + VERBATIM).split(", ")])
+
+
+def _left_over(batches: Iterator[pa.RecordBatch], how: Sharing) -> Iterator[pa.RecordBatch]:
+    """Where runs of ``least_words`` words begin that lie in a known stretch, but in no verbatim part of a passage."""
+    for batch in batches:
+        rows = []
+        for i, starts, stops, verbatim in zip(*(c.to_pylist() for c in batch.columns)):
+            base = min(starts)
+            open_ = np.zeros(max(stops) - base, dtype=bool)
+            for start, stop in zip(starts, stops):
+                open_[start - base:stop - how.least_words + 1 - base] = True
+            for start, stop in zip(verbatim[::2], verbatim[1::2]):
+                open_[max(start - base, 0):max(stop - how.least_words + 1 - base, 0)] = False
+            if open_.any():
+                rows.append((i, (np.flatnonzero(open_) + base).tolist()))
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(zip(*rows), (pa.int64(), pa.list_(pa.int32())))], ["id", "begins"])
+
+
+def _hashes_of_runs(words: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all runs of ``size`` words, each from those of two shorter runs."""
+    runs, length = words, 1
+    while length < size:
+        step = min(length, size - length)
+        runs, length = mix(runs[:-step] * np.uint64(3) + runs[step:]), length + step
+    return runs
+
+
+def _whole_runs(batches: Iterator[pa.RecordBatch], how: Sharing) -> Iterator[pa.RecordBatch]:
+    """Hashes of the wanted runs of ``least_words`` words of each text, as seeds."""
+    for batch in batches:
+        for offset, texts in slices(batch.column("text")):
+            split = split_words(texts, PLAIN)
+            runs = _hashes_of_runs(split.hashes, how.least_words)
+            begins = [np.array(b, dtype=np.int64) for b in batch.column("begins").slice(offset, len(split)).to_pylist()]
+            begins = [b[b + how.least_words <= n] for b, n in zip(begins, np.diff(split.bounds))]
+            at, of = np.concatenate(begins), np.repeat(np.arange(len(split)), [len(b) for b in begins])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(runs[split.bounds[of] + at].view(np.int64)), batch.column("id").take(pa.array(offset + of)),
+                 pa.array(at.astype(np.int32)), pa.array(np.zeros(len(at), dtype=np.int32))], SEED_NAMES)
 
 
 def hot_seeds(some: DataFrame) -> list[int]:
@@ -279,19 +371,40 @@ def hot_seeds(some: DataFrame) -> list[int]:
 def with_first(seeds: DataFrame, hot: list[int]) -> DataFrame:
     """Each place of a seed (``id``, ``at``) beside the first document that has it (``other``, ``y``).
 
-    Rows move once, to the task of their seed. Those of hot seeds stay where they are and get their seed's first
-    document from a broadcast table of under a thousand rows. Which seeds are hot decides the way only: both ways
-    give the same rows.
+    Rows move once, to the task of their seed. Those of hot seeds spread over many tasks and look their seed's first
+    document up in a constant of under a thousand entries. Which seeds are hot decides the way only: both ways give the
+    same rows.
     """
-    is_hot = F.col("seed").isin(hot)
-    so_far = Window.partitionBy("seed").orderBy("id", "at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rest = seeds.where(~is_hot).withColumns({"other": F.first("id").over(so_far), "y": F.first("at").over(so_far)})
-    heads = (seeds.where(is_hot).groupBy("seed").agg(F.min(F.struct("id", "at")).alias("head"))
-             .select("seed", F.col("head.id").alias("other"), F.col("head.at").alias("y")))
-    return (rest.unionByName(seeds.where(is_hot).join(F.broadcast(heads), "seed"))
+    spread, other, y = F.lit(0), F.first("id"), F.first("at")
+    if hot:
+        heads = seeds.where(F.col("seed").isin(hot)).groupBy("seed").agg(F.min(F.struct("id", "at")).alias("head")).collect()
+        spread = F.when(F.col("seed").isin(hot), F.pmod(F.xxhash64("id"), F.lit(HOT_SHARE))).otherwise(0)
+    so_far = Window.partitionBy("seed", "spread").orderBy("id", "at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    other, y = other.over(so_far), y.over(so_far)
+    if hot and heads:
+        head = F.expr("map(" + ", ".join(f"{r.seed}L, struct({r.head.id}L AS id, {r.head['at']} AS at)" for r in heads) + ")")[F.col("seed")]
+        other, y = F.coalesce(head["id"], other), F.coalesce(head["at"], y)
+    return (seeds.withColumn("spread", spread).withColumns({"other": other, "y": y})
             .where("id != other").select("id", "other", F.col("at").alias("x"), "y", "length"))
 
 
+def _by_whole_runs(docs: DataFrame, stretches: DataFrame, passages: DataFrame, how: Sharing) -> DataFrame:
+    """Verbatim passages in the known ``stretches`` of documents, as far as ``passages`` have no verbatim part there."""
+    known = stretches.groupBy("id").agg(F.flatten(F.collect_list("xs")).alias("starts"), F.flatten(F.collect_list("ys")).alias("stops"))
+    parts = passages.where(F.size("verbatim") > 0).groupBy("id").agg(F.flatten(F.collect_list("verbatim")).alias("verbatim"))
+    wanted = stage(known.join(parts, "id", "left").select("id", "starts", "stops", F.coalesce("verbatim", F.array().cast("array<int>")))
+                   .mapInArrow(partial(_left_over, how=how), "id bigint, begins array<int>"), "left_over")
+    runs = stage(only_with_ids(docs, wanted).join(wanted, "id").select("id", "text", "begins")
+                 .mapInArrow(partial(_whole_runs, how=how), SEED), "whole_runs")
+    matches = with_first(runs, hot_seeds(runs.where(F.pmod(F.xxhash64("id"), F.lit(HOT_SAMPLE)) == 0)))
+    # Runs that follow each other in both documents are one passage.
+    same = Window.partitionBy("id", "other", F.col("x") - F.col("y")).orderBy("x")
+    ends = [F.min("x").alias("x"), F.min("y").alias("y"), (F.max("x") - F.min("x") + how.least_words).cast("int").alias("n")]
+    found = matches.withColumn("passage", F.col("x") - F.row_number().over(same)).groupBy("id", "other", F.col("x") - F.col("y"), "passage").agg(*ends)
+    return found.select("id", F.col("x").alias("first_word"), F.expr("x + n - 1").alias("last_word"), F.col("other").alias("other_id"),
+                        F.col("y").alias("other_first_word"), F.expr("y + n - 1").alias("other_last_word"), F.col("n").alias("equal_words"))
+
+
 def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", how: Sharing = Sharing()) -> DataFrame:
     """Passages that a document shares with an earlier one (of smaller id).
 
@@ -302,17 +415,17 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     docs = (docs.select(F.col(f"`{id_col}`").cast("bigint").alias("id"), F.col(f"`{text_col}`").alias("text"))
             .where("id is not null and text is not null"))
-    seeds, some = (d.mapInArrow(partial(_seeds, how=how), "seed bigint, id bigint, at int, length int")
+    seeds, some = (d.mapInArrow(partial(_seeds, how=how), SEED)
                    for d in (docs, docs.where(F.pmod(F.xxhash64("id"), F.lit(HOT_SAMPLE)) == 0)))
     matches = with_first(seeds, hot_seeds(some))
-    found = stage(matches.repartition("id", "other").sortWithinPartitions("id", "other", "x", "y")
-                  .mapInArrow(partial(_chain, how=how), CHAIN), "chains")
+    chained = stage(matches.repartition("id").sortWithinPartitions("id", "other", "x", "y")
+                    .mapInArrow(partial(_chain, how=how), CHAIN), "chains")
 
     # Spans are widened to steps of 32 words, so that documents with the same passage ask for the same span.
     around = margin(how)
     start = lambda c: (F.floor(F.greatest(F.element_at(c, 1) - around, F.lit(0)) / 32) * 32).cast("int")
     stop = lambda c: (F.ceil((F.element_at(c, -1) + around) / 32) * 32).cast("int")
-    found = found.select("*", start("xs").alias("start"), stop("xs").alias("stop"), start("ys").alias("other_start"),
+    found = chained.where("other is not null").select("*", start("xs").alias("start"), stop("xs").alias("stop"), start("ys").alias("other_start"),
                          stop("ys").alias("other_stop")).where(f"stop - start >= {how.least_words}")
     spans = found.select("id", "start", "stop").unionAll(found.select("other", "other_start", "other_stop")).distinct()
     wanted = spans.groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
@@ -320,6 +433,7 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                   .mapInArrow(_cut_out, "id bigint, start int, stop int, words binary"), "spans")
     others = texts.select(F.col("id").alias("other"), F.col("start").alias("other_start"), F.col("stop").alias("other_stop"),
                           F.col("words").alias("other_words"))
-    out = (found.join(texts, ["id", "start", "stop"]).join(others, ["other", "other_start", "other_stop"])
-           .mapInArrow(partial(_align, how=how), PASSAGE))
-    return out.withColumnRenamed("id", id_col)
+    out = stage(found.join(texts, ["id", "start", "stop"]).join(others, ["other", "other_start", "other_stop"])
+                .mapInArrow(partial(_align, how=how), PASSAGE + VERBATIM), "passages")
+    more = _by_whole_runs(docs, chained.where("other is null"), out, how)
+    return out.drop("verbatim").unionByName(more).withColumnRenamed("id", id_col)

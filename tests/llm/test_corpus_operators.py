@@ -238,6 +238,19 @@ def test_shared_passages_whose_parts_stand_in_earlier_documents(spark):
     assert whole == {(i + 3, i + 2) for i in range(0, 400, 10)}
 
 
+def test_a_shortest_passage_of_which_every_seed_stands_in_earlier_documents(spark):
+    rng, rows = random.Random(14), []
+    for i in range(0, 400, 10):
+        passage = prose(rng, 50)
+        for k, part in enumerate((passage[:30], passage[20:], passage, passage, passage)):
+            rows.append((i + k, " ".join(prose(rng, 40) + part + prose(rng, 40))))
+    out = passages.shared_passages(frame(spark, rows)).collect()
+    assert {(r.first_word, r.last_word, r.other_first_word, r.other_last_word, r.equal_words) for r in out} == {(40, 89, 40, 89, 50)}
+    links = {(r.doc_id, r.other_id) for r in out}
+    assert {(i + 3, i + 2) for i in range(0, 400, 10)} < links and all(a // 10 == b // 10 for a, b in links)
+    assert all((i + 4, i + 2) in links or (i + 4, i + 3) in links for i in range(0, 400, 10))
+
+
 def test_edited_passages_are_found_down_to_the_least_share_of_equal_words(spark):
     rng, rows, kinds = random.Random(12), [], ((60, 0.2), (80, 0.25), (150, 0.28))
     for i in range(300):
